@@ -42,7 +42,12 @@ def _map_literal(d: dict[str, float]) -> Column:
 
 
 def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
-    """Mean adjusted polarity of the lexicon hits among ``words``; 0.0 without hits."""
+    """Mean adjusted polarity of the lexicon hits among ``words``; 0.0 without hits.
+
+    ``words`` should be a column reference (not an inline expression): it is
+    read once per token for the two preceding tokens.  The mean is folded in
+    one ``aggregate`` pass over the tokens.
+    """
     if not lexicon.polarity:
         raise ValueError("the polarity lexicon is empty")
     pol = _map_literal(lexicon.polarity)
@@ -54,21 +59,27 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
             return F.lit(False)
         return F.coalesce(tok.isin(negs), F.lit(False))
 
-    def value(tok: Column, i: Column) -> Column:
-        p0 = pol[tok]
+    def token_facts(tok: Column, i: Column) -> Column:
         prev = F.get(words, i - 1)
         if ints is None:
-            p1 = p0
-            negated = is_negator(prev)
+            f = F.lit(None).cast("double")
+            neg2 = F.lit(False)
         else:
             f = ints[prev]
-            p1 = F.when(f.isNull(), p0).otherwise(
-                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), p0 * f))
-            )
-            negated = is_negator(prev) | (f.isNotNull() & is_negator(F.get(words, i - 2)))
-        return F.when(p0.isNotNull(), F.when(negated, p1 * F.lit(-0.5)).otherwise(p1))
-
-    hits = F.filter(F.transform(words, value), lambda v: v.isNotNull())
-    n = F.size(hits)
-    total = F.aggregate(hits, F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(words.isNull() | (n == 0), F.lit(0.0)).otherwise(total / n)
+            neg2 = is_negator(F.get(words, i - 2))
+        return F.struct(pol[tok].alias("p"), f.alias("f"), is_negator(prev).alias("n1"), neg2.alias("n2"))
+
+    def value(t: Column) -> Column:
+        p, f = t["p"], t["f"]
+        p1 = F.when(f.isNull(), p).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), p * f)))
+        negated = t["n1"] | (f.isNotNull() & t["n2"])
+        return F.when(negated, p1 * F.lit(-0.5)).otherwise(p1)
+
+    facts = F.filter(F.transform(words, token_facts), lambda t: t["p"].isNotNull())
+    start = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"))
+    folded = F.aggregate(
+        facts, start,
+        lambda acc, t: F.struct((acc["s"] + value(t)).alias("s"), (acc["n"] + 1).alias("n")),
+        lambda acc: F.when(acc["n"] == 0, F.lit(0.0)).otherwise(acc["s"] / acc["n"]),
+    )
+    return F.coalesce(folded, F.lit(0.0))

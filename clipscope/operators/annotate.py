@@ -32,15 +32,26 @@ def comment_tokens(comments: DataFrame) -> DataFrame:
     )
 
 
+# Intermediate columns are materialized (and dropped again) so that the
+# cleaned text and the token array are computed once per row, however many
+# phrases or tokens read them.
+
 def with_stance(comments: DataFrame, lexicon: StanceLexicon, text_col: str = "text") -> DataFrame:
     """Adds ``stance`` from the cleaned ``text_col``."""
-    return comments.withColumn("stance", st.stance_label(tx.clean_text(F.col(text_col)), lexicon))
+    return (
+        comments.withColumn("_clean", tx.clean_text(F.col(text_col)))
+        .withColumn("stance", st.stance_label(F.col("_clean"), lexicon))
+        .drop("_clean")
+    )
 
 
 def with_sentiment(comments: DataFrame, lexicon: SentimentLexicon, text_col: str = "text") -> DataFrame:
     """Adds ``sentiment_score`` from the tokens of the cleaned ``text_col``."""
-    words = tx.tokenize(tx.clean_text(F.col(text_col)))
-    return comments.withColumn("sentiment_score", sent.sentiment_score(words, lexicon))
+    return (
+        comments.withColumn("_words", tx.tokenize(tx.clean_text(F.col(text_col))))
+        .withColumn("sentiment_score", sent.sentiment_score(F.col("_words"), lexicon))
+        .drop("_words")
+    )
 
 
 def stance_label(comments: DataFrame, lexicon: StanceLexicon) -> DataFrame:

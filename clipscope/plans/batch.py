@@ -22,7 +22,7 @@ from clipscope.operators import topics as tp
 from clipscope.operators import trends as tr
 from clipscope.operators import upsert as up
 from clipscope.sources import pages as pg
-from clipscope.sources.tables import load_sentiment_lexicon, load_stance_lexicon, read_table
+from clipscope.sources.tables import load_lexicons, load_sentiment_lexicon, load_stance_lexicon, read_table
 
 
 def _videos(spark, base_dir):
@@ -114,8 +114,8 @@ def rolling_daily_sentiment(spark: SparkSession, base_dir: str, days: int = 7) -
 
 def monthly_sentiment_by_stance(spark: SparkSession, base_dir: str) -> DataFrame:
     c = _comments(spark, base_dir).select("text", "published_at")
-    annotated = an.with_stance(an.with_sentiment(c, load_sentiment_lexicon(spark, base_dir)),
-                               load_stance_lexicon(spark, base_dir))
+    stance_lex, sentiment_lex = load_lexicons(spark, base_dir)
+    annotated = an.with_stance(an.with_sentiment(c, sentiment_lex), stance_lex)
     return tr.monthly_sentiment_by_stance(annotated)
 
 

@@ -21,7 +21,7 @@ from clipscope.operators import stance_reports as sr
 from clipscope.operators import trends as tr
 from clipscope.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA, VIDEO_SCHEMA
 from clipscope.sources import json_files as jf
-from clipscope.sources.tables import load_sentiment_lexicon, load_stance_lexicon, read_table
+from clipscope.sources.tables import load_lexicons, read_table
 
 REPORT_TABLES = ("monthly_video_volume", "monthly_stance_pivot", "daily_sentiment", "top_channels",
                  "stance_distribution")
@@ -69,7 +69,7 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     out_dir = (out_dir or paths.run_dir(spark, "analysis_report")).rstrip("/")
     tables = analysis_tables(
         read_table(spark, base_dir, "videos"), read_table(spark, base_dir, "video_comments"),
-        load_stance_lexicon(spark, base_dir), load_sentiment_lexicon(spark, base_dir),
+        *load_lexicons(spark, base_dir),
     )
     try:
         for name in REPORT_TABLES:
@@ -87,8 +87,7 @@ def annotate_comments(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write every comment with its annotations as a table and return that table."""
     path = f"{(out_dir or paths.run_dir(spark, 'annotate_comments')).rstrip('/')}/annotated_comments"
     annotated = an.annotate_comments(
-        read_table(spark, base_dir, "video_comments"),
-        load_stance_lexicon(spark, base_dir), load_sentiment_lexicon(spark, base_dir),
+        read_table(spark, base_dir, "video_comments"), *load_lexicons(spark, base_dir),
     )
     annotated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -70,22 +70,59 @@ def stance_lexicon_from_rows(rows) -> StanceLexicon:
     return StanceLexicon({k: tuple(sorted(v)) for k, v in by_label.items()})
 
 
+_LEXICON_TABLES = ("stance_phrases", "polarity_words", "intensifier_words", "negator_words")
+
+
+def _lexicon_rows(spark: SparkSession, base_dir: str) -> dict[str, list]:
+    """All four lexicon tables in one small Spark job, grouped by table."""
+    parts = [
+        read_table(spark, base_dir, "stance_phrases").select(
+            F.lit("stance_phrases").alias("t"), F.col("label").alias("a"), F.col("phrase").alias("b"),
+            F.lit(None).cast("double").alias("x")),
+        read_table(spark, base_dir, "polarity_words").select(
+            F.lit("polarity_words").alias("t"), F.col("word").alias("a"), F.lit(None).cast("string").alias("b"),
+            F.col("polarity").cast("double").alias("x")),
+        read_table(spark, base_dir, "intensifier_words").select(
+            F.lit("intensifier_words").alias("t"), F.col("word").alias("a"), F.lit(None).cast("string").alias("b"),
+            F.col("factor").cast("double").alias("x")),
+        read_table(spark, base_dir, "negator_words").select(
+            F.lit("negator_words").alias("t"), F.col("word").alias("a"), F.lit(None).cast("string").alias("b"),
+            F.lit(None).cast("double").alias("x")),
+    ]
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    rows = collect_bounded(df, "the lexicon tables", limit=4 * MAX_LEXICON_ROWS)
+    out: dict[str, list] = {t: [] for t in _LEXICON_TABLES}
+    for r in rows:
+        out[r["t"]].append(r)
+    for t, lst in out.items():
+        if len(lst) > MAX_LEXICON_ROWS:
+            raise ValueError(f"{t} has more than {MAX_LEXICON_ROWS} rows; it is too large to compile")
+    return out
+
+
+def load_lexicons(spark: SparkSession, base_dir: str) -> tuple[StanceLexicon, SentimentLexicon]:
+    """The stance and sentiment lexicons of a corpus folder, read in one job."""
+    rows = _lexicon_rows(spark, base_dir)
+    stance = stance_lexicon_from_rows([(r["a"], r["b"]) for r in rows["stance_phrases"]])
+    sentiment = SentimentLexicon(
+        polarity={r["a"]: float(r["x"]) for r in rows["polarity_words"] if r["a"] is not None and r["x"] is not None},
+        intensifiers={r["a"]: float(r["x"]) for r in rows["intensifier_words"] if r["a"] is not None and r["x"] is not None},
+        negators=tuple(sorted({r["a"] for r in rows["negator_words"] if r["a"] is not None})),
+    )
+    return stance, sentiment
+
+
 def load_stance_lexicon(spark: SparkSession, base_dir: str) -> StanceLexicon:
-    df = read_table(spark, base_dir, "stance_phrases").select("label", "phrase").distinct()
+    df = read_table(spark, base_dir, "stance_phrases").select("label", "phrase")
     return stance_lexicon_from_rows(
         [(r["label"], r["phrase"]) for r in collect_bounded(df, "stance_phrases")]
     )
 
 
 def load_sentiment_lexicon(spark: SparkSession, base_dir: str) -> SentimentLexicon:
-    pol = collect_bounded(read_table(spark, base_dir, "polarity_words"), "polarity_words")
-    ints = collect_bounded(read_table(spark, base_dir, "intensifier_words"), "intensifier_words")
-    negs = collect_bounded(read_table(spark, base_dir, "negator_words"), "negator_words")
-    return SentimentLexicon(
-        polarity={r["word"]: float(r["polarity"]) for r in pol if r["word"] is not None},
-        intensifiers={r["word"]: float(r["factor"]) for r in ints if r["word"] is not None},
-        negators=tuple(sorted({r["word"] for r in negs if r["word"] is not None})),
-    )
+    return load_lexicons(spark, base_dir)[1]
 
 
 def empty_like(spark: SparkSession, schema) -> DataFrame:
