@@ -15,6 +15,7 @@ from clipscope.functions import sentiment as sent
 from clipscope.functions import stance as st
 from clipscope.functions import text as tx
 from clipscope.sources.tables import SentimentLexicon, StanceLexicon
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, clean_sql
 
 
 def clean_comment_text(comments: DataFrame) -> DataFrame:
@@ -75,3 +76,21 @@ def annotate_comments(
         .withColumn("sentiment_score", sent.sentiment_score(F.col("words"), sentiment_lexicon))
         .withColumn("stance", st.stance_label(F.col("clean_text"), stance_lexicon))
     )
+
+
+# ---- reference SQL (DuckDB) over the corpus tables --------------------------
+
+
+CLEAN_COMMENT_TEXT_SQL = f"""
+SELECT video_id, comment_id, text, {clean_sql('text')} AS clean_text FROM video_comments
+"""
+
+STANCE_LABEL_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT video_id, comment_id, stance FROM annotated
+"""
+
+SENTIMENT_SCORE_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT video_id, comment_id, sentiment_score FROM annotated
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clipscope.functions.dates import calendar_date, hours_between, utc_instant
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, date_sql, instant_sql
 
 ENGAGEMENT_METRICS = ("view_count", "like_count", "comment_count")
 
@@ -190,3 +191,83 @@ def comment_response_lag(comments: DataFrame, videos: DataFrame) -> DataFrame:
         .where(F.col("pub").isNotNull() & F.col("first").isNotNull())
         .select("video_id", "comment_rows", hours_between(F.col("first"), F.col("pub")).alias("first_comment_hours"))
     )
+
+
+# ---- reference SQL (DuckDB) over the corpus tables --------------------------
+
+
+CORPUS_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM videos) AS video_rows, (SELECT count(*) FROM video_comments) AS comment_rows
+"""
+
+CHANNEL_INFLUENCE_SQL = """
+SELECT channel_title, CAST(sum(view_count) AS BIGINT) AS total_views, count(video_id) AS video_count
+FROM videos GROUP BY 1 ORDER BY total_views DESC, channel_title NULLS LAST
+"""
+
+TOP_CHANNELS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_views DESC, channel_title NULLS LAST) AS INTEGER) AS rank,
+       channel_title, total_views, video_count
+FROM ({CHANNEL_INFLUENCE_SQL}) ORDER BY rank LIMIT 10
+"""
+
+ENGAGEMENT_SUMMARY_SQL = """
+WITH m AS (
+  SELECT 'view_count' AS metric, view_count AS v FROM videos
+  UNION ALL SELECT 'like_count', like_count FROM videos
+  UNION ALL SELECT 'comment_count', comment_count FROM videos
+),
+names AS (SELECT * FROM (VALUES ('view_count'), ('like_count'), ('comment_count')) t(metric))
+SELECT names.metric, count(m.v) AS count, avg(m.v) AS mean,
+       CASE WHEN count(m.v) >= 2 THEN stddev_samp(m.v) END AS stddev, min(m.v) AS min,
+       CAST(quantile_disc(m.v, 0.25) AS BIGINT) AS q1, CAST(quantile_disc(m.v, 0.5) AS BIGINT) AS median,
+       CAST(quantile_disc(m.v, 0.75) AS BIGINT) AS q3, max(m.v) AS max
+FROM names LEFT JOIN m USING (metric) GROUP BY names.metric
+"""
+
+VIDEO_COMMENT_SUMMARY_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT video_id, count(*) AS comment_rows, count(DISTINCT comment_id) AS distinct_comments,
+       count(DISTINCT author) AS distinct_authors, CAST(sum(like_count) AS BIGINT) AS total_likes,
+       avg(sentiment_score) AS mean_sentiment
+FROM annotated GROUP BY video_id
+"""
+
+TOP_COMMENTERS_SQL = """
+WITH a AS (
+  SELECT author, count(DISTINCT (video_id, comment_id)) AS comment_count, count(DISTINCT video_id) AS video_count
+  FROM video_comments WHERE author IS NOT NULL GROUP BY author
+)
+SELECT CAST(row_number() OVER (ORDER BY comment_count DESC, author) AS INTEGER) AS rank, author, comment_count, video_count
+FROM a ORDER BY rank LIMIT 20
+"""
+
+TOP_LIKED_COMMENTS_PER_VIDEO_SQL = """
+WITH d AS (SELECT DISTINCT * FROM video_comments),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY like_count DESC, comment_id NULLS FIRST,
+                               author NULLS FIRST, text NULLS FIRST, published_at NULLS FIRST) AS rank
+  FROM d
+)
+SELECT video_id, CAST(rank AS INTEGER) AS rank, comment_id, author, text, like_count, published_at
+FROM r WHERE rank <= 3
+"""
+
+VIDEO_TAG_FREQUENCY_SQL = f"""
+WITH t AS (
+  SELECT video_id, CAST(year({date_sql('published_at')}) AS INTEGER) AS year, unnest(tags) AS tag FROM videos
+),
+n AS (
+  SELECT video_id, year, regexp_replace(lower(tag), '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g') AS tag
+  FROM t WHERE year IS NOT NULL
+)
+SELECT year, tag, count(DISTINCT video_id) AS video_count FROM n WHERE tag IS NOT NULL AND tag <> '' GROUP BY 1, 2
+"""
+
+COMMENT_RESPONSE_LAG_SQL = f"""
+WITH pub AS (SELECT video_id, min({instant_sql('published_at')}) AS pub FROM videos GROUP BY 1),
+first AS (SELECT video_id, count(*) AS comment_rows, min({instant_sql('published_at')}) AS first FROM video_comments GROUP BY 1)
+SELECT first.video_id, first.comment_rows,
+       (epoch_us(first.first) - epoch_us(pub.pub)) / 3600000000.0 AS first_comment_hours
+FROM first JOIN pub USING (video_id) WHERE pub.pub IS NOT NULL AND first.first IS NOT NULL
+"""

@@ -73,3 +73,18 @@ def duplicate_record_report(videos: DataFrame, comments: DataFrame) -> DataFrame
     return _duplicates(videos, "videos", ["video_id"]).unionByName(
         _duplicates(comments, "video_comments", ["video_id", "comment_id"])
     )
+
+
+# ---- reference SQL (DuckDB) over the corpus tables --------------------------
+
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT 'videos' AS table_name, (SELECT count(*) FROM videos) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM videos)) AS distinct_rows,
+       (SELECT count(DISTINCT video_id) FROM videos) AS distinct_ids,
+       (SELECT count(*) FROM (SELECT video_id FROM (SELECT DISTINCT * FROM videos) GROUP BY 1 HAVING count(*) >= 2)) AS conflicting_ids
+UNION ALL
+SELECT 'video_comments', (SELECT count(*) FROM video_comments),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM video_comments)),
+       (SELECT count(*) FROM (SELECT DISTINCT video_id, comment_id FROM video_comments)),
+       (SELECT count(*) FROM (SELECT video_id, comment_id FROM (SELECT DISTINCT * FROM video_comments) GROUP BY 1, 2 HAVING count(*) >= 2))
+"""

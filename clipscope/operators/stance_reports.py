@@ -14,6 +14,7 @@ from clipscope.functions import text as tx
 from clipscope.functions.dates import calendar_date
 from clipscope.functions.stance import matched_phrases, stance_label
 from clipscope.sources.tables import StanceLexicon
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, date_sql
 
 
 def stance_distribution(labelled: DataFrame) -> DataFrame:
@@ -71,3 +72,38 @@ def stance_by_video_year(labelled: DataFrame, videos: DataFrame) -> DataFrame:
         .groupBy("video_year", "stance")
         .agg(F.sum("n").cast("long").alias("comment_count"))
     )
+
+
+# ---- reference SQL (DuckDB) over the corpus tables --------------------------
+
+
+STANCE_DISTRIBUTION_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT stance, count(*) AS comment_count FROM annotated GROUP BY 1
+"""
+
+DOMINANT_STANCE_SQL = STANCE_DISTRIBUTION_SQL + "ORDER BY comment_count DESC, stance LIMIT 1\n"
+
+STANCE_PHRASE_HITS_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+lex AS (SELECT DISTINCT label, phrase FROM stance_phrases)
+SELECT lex.label, lex.phrase,
+       count(a._rid) AS comment_rows,
+       count(a._rid) FILTER (WHERE a.stance = lex.label) AS decisive_rows
+FROM lex LEFT JOIN annotated a ON contains(a._clean, lex.phrase)
+GROUP BY lex.label, lex.phrase
+"""
+
+CHANNEL_STANCE_PROFILE_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+ch AS (SELECT video_id, min(channel_id) AS channel_id FROM videos GROUP BY 1)
+SELECT ch.channel_id, a.stance, count(*) AS comment_count
+FROM annotated a LEFT JOIN ch USING (video_id) GROUP BY 1, 2
+"""
+
+STANCE_BY_VIDEO_YEAR_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+vy AS (SELECT video_id, CAST(year(min({date_sql('published_at')})) AS INTEGER) AS video_year FROM videos GROUP BY 1)
+SELECT vy.video_year, a.stance, count(*) AS comment_count
+FROM annotated a LEFT JOIN vy USING (video_id) GROUP BY 1, 2
+"""

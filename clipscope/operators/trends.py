@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clipscope.functions.dates import calendar_date
 from clipscope.functions.stance import NEUTRAL
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, COMMENT_MONTH, date_sql
 
 
 def with_comment_month(df: DataFrame, ts_col: str = "published_at") -> DataFrame:
@@ -153,3 +154,65 @@ def monthly_sentiment_by_stance(annotated: DataFrame) -> DataFrame:
             F.avg("sentiment_score").alias("mean_sentiment"),
         )
     )
+
+
+# ---- reference SQL (DuckDB) over the corpus tables --------------------------
+
+
+MONTHLY_VIDEO_VOLUME_SQL = f"""
+SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS video_count
+FROM (SELECT {date_sql('published_at')} AS d FROM videos)
+GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
+"""
+
+CHRONOLOGICAL_PREVIEW_SQL = MONTHLY_VIDEO_VOLUME_SQL + "LIMIT 5\n"
+
+MONTHLY_STANCE_COUNTS_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT {COMMENT_MONTH}, stance, count(*) AS comment_count FROM annotated GROUP BY 1, 2, 3
+"""
+
+DAILY_SENTIMENT_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT {date_sql('published_at')} AS date, avg(sentiment_score) AS sentiment_score, count(*) AS comment_rows
+FROM annotated GROUP BY 1 ORDER BY 1 NULLS FIRST
+"""
+
+ROLLING_DAILY_SENTIMENT_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+d AS (SELECT {date_sql('published_at')} AS date, sentiment_score FROM annotated),
+days AS (SELECT DISTINCT date FROM d WHERE date IS NOT NULL)
+SELECT days.date, count(*) AS window_rows, avg(d.sentiment_score) AS rolling_sentiment
+FROM days JOIN d ON d.date BETWEEN days.date - INTERVAL 6 DAY AND days.date
+GROUP BY days.date
+"""
+
+MONTHLY_SENTIMENT_BY_STANCE_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}
+SELECT {COMMENT_MONTH}, stance, count(*) AS comment_rows, avg(sentiment_score) AS mean_sentiment
+FROM annotated GROUP BY 1, 2, 3
+"""
+
+_LABELS = "(SELECT DISTINCT label AS stance FROM stance_phrases UNION SELECT 'Neutral')"
+
+STANCE_MONTH_OVER_MONTH_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+m AS (SELECT {COMMENT_MONTH}, stance FROM annotated),
+counts AS (SELECT year, month, stance, count(*) AS n FROM m WHERE year IS NOT NULL GROUP BY 1, 2, 3),
+months AS (SELECT DISTINCT year, month FROM counts),
+grid AS (SELECT months.year, months.month, l.stance FROM months CROSS JOIN {_LABELS} l)
+SELECT g.year, g.month, g.stance, coalesce(cur.n, 0) AS comment_count, coalesce(prev.n, 0) AS previous_count,
+       coalesce(cur.n, 0) - coalesce(prev.n, 0) AS change
+FROM grid g
+LEFT JOIN counts cur ON cur.year = g.year AND cur.month = g.month AND cur.stance = g.stance
+LEFT JOIN counts prev ON prev.year * 12 + prev.month = g.year * 12 + g.month - 1 AND prev.stance = g.stance
+"""
+
+YEARLY_STANCE_SHARE_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+y AS (SELECT CAST(year({date_sql('published_at')}) AS INTEGER) AS year, stance FROM annotated),
+counts AS (SELECT year, stance, count(*) AS n FROM y WHERE year IS NOT NULL GROUP BY 1, 2),
+totals AS (SELECT year, sum(n) AS total FROM counts GROUP BY 1)
+SELECT t.year, l.stance, coalesce(c.n, 0) AS comment_count, coalesce(c.n, 0) / t.total AS share
+FROM totals t CROSS JOIN {_LABELS} l LEFT JOIN counts c ON c.year = t.year AND c.stance = l.stance
+"""
