@@ -60,6 +60,7 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
         return F.coalesce(tok.isin(negs), F.lit(False))
 
     def token_facts(tok: Column, i: Column) -> Column:
+        # Only lexicon hits need their neighbours looked at.
         prev = F.get(words, i - 1)
         if ints is None:
             f = F.lit(None).cast("double")
@@ -67,7 +68,8 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
         else:
             f = ints[prev]
             neg2 = is_negator(F.get(words, i - 2))
-        return F.struct(pol[tok].alias("p"), f.alias("f"), is_negator(prev).alias("n1"), neg2.alias("n2"))
+        p = pol[tok]
+        return F.when(p.isNotNull(), F.struct(p.alias("p"), f.alias("f"), is_negator(prev).alias("n1"), neg2.alias("n2")))
 
     def value(t: Column) -> Column:
         p, f = t["p"], t["f"]
@@ -75,7 +77,7 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
         negated = t["n1"] | (f.isNotNull() & t["n2"])
         return F.when(negated, p1 * F.lit(-0.5)).otherwise(p1)
 
-    facts = F.filter(F.transform(words, token_facts), lambda t: t["p"].isNotNull())
+    facts = F.filter(F.transform(words, token_facts), lambda t: t.isNotNull())
     start = F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n"))
     folded = F.aggregate(
         facts, start,

@@ -50,28 +50,38 @@ def phrase_score(clean: Column, phrases) -> Column:
     return total
 
 
-def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
-    """The winning label of ``clean`` text, or ``Neutral``."""
-    labels = lexicon.labels
-    if not labels:
-        return F.lit(NEUTRAL)
-    scores = {label: phrase_score(clean, lexicon.phrases[label]) for label in labels}
+def label_from_scores(scores: dict[str, Column]) -> Column:
+    """The label with the strictly highest positive score, else NULL.
+
+    ``scores`` maps each label to its score; pass column references when the
+    scores are materialized, so each is computed once.
+    """
+    labels = sorted(scores)
     if len(labels) == 1:
         (label,) = labels
-        winner = F.when(scores[label] > 0, F.lit(label))
-    else:
-        best = F.greatest(*scores.values())
-        n_best = None
-        for s in scores.values():
-            hit = F.when(s == best, 1).otherwise(0)
-            n_best = hit if n_best is None else n_best + hit
-        pick = F.coalesce(*[F.when(scores[label] == best, F.lit(label)) for label in labels])
-        winner = F.when((best > 0) & (n_best == 1), pick)
+        return F.when(scores[label] > 0, F.lit(label))
+    best = F.greatest(*[scores[label] for label in labels])
+    n_best = None
+    for label in labels:
+        hit = F.when(scores[label] == best, 1).otherwise(0)
+        n_best = hit if n_best is None else n_best + hit
+    pick = F.coalesce(*[F.when(scores[label] == best, F.lit(label)) for label in labels])
+    return F.when((best > 0) & (n_best == 1), pick)
+
+
+def stance_from_scores(clean: Column, scores: dict[str, Column]) -> Column:
+    if not scores:
+        return F.lit(NEUTRAL)
     return F.when(clean.isNull() | (clean == ""), F.lit(NEUTRAL)).otherwise(
-        F.coalesce(winner, F.lit(NEUTRAL))
+        F.coalesce(label_from_scores(scores), F.lit(NEUTRAL))
     )
 
 
+def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
+    """The winning label of ``clean`` text, or ``Neutral``, as one expression."""
+    return stance_from_scores(clean, {label: phrase_score(clean, lexicon.phrases[label]) for label in lexicon.labels})
+
+
 def matched_phrases(clean: Column, lexicon: StanceLexicon) -> Column:
     """Array of ``struct(label, phrase)`` for every lexicon phrase found in ``clean``."""
     pairs = lexicon.pairs()

@@ -38,12 +38,20 @@ def comment_tokens(comments: DataFrame) -> DataFrame:
 # phrases or tokens read them.
 
 def with_stance(comments: DataFrame, lexicon: StanceLexicon, text_col: str = "text") -> DataFrame:
-    """Adds ``stance`` from the cleaned ``text_col``."""
-    return (
-        comments.withColumn("_clean", tx.clean_text(F.col(text_col)))
-        .withColumn("stance", st.stance_label(F.col("_clean"), lexicon))
-        .drop("_clean")
+    """Adds ``stance`` from the cleaned ``text_col``.
+
+    The cleaned text and each label's score are materialized first, so the
+    decision reads each score once.
+    """
+    score_cols = {label: f"_score_{i}" for i, label in enumerate(lexicon.labels)}
+    df = comments.withColumn("_clean", tx.clean_text(F.col(text_col)))
+    df = df.select("*", *[
+        st.phrase_score(F.col("_clean"), lexicon.phrases[label]).alias(c) for label, c in score_cols.items()
+    ])
+    df = df.withColumn(
+        "stance", st.stance_from_scores(F.col("_clean"), {label: F.col(c) for label, c in score_cols.items()})
     )
+    return df.drop("_clean", *score_cols.values())
 
 
 def with_sentiment(comments: DataFrame, lexicon: SentimentLexicon, text_col: str = "text") -> DataFrame:

@@ -22,7 +22,7 @@ from clipscope.operators import topics as tp
 from clipscope.operators import trends as tr
 from clipscope.operators import upsert as up
 from clipscope.sources import pages as pg
-from clipscope.sources.tables import load_lexicons, load_sentiment_lexicon, load_stance_lexicon, read_table
+from clipscope.sources.tables import load_lexicons, load_sentiment_lexicon, load_stance_lexicon, read_table, spread
 
 
 def _videos(spark, base_dir):
@@ -33,32 +33,44 @@ def _comments(spark, base_dir):
     return read_table(spark, base_dir, "video_comments")
 
 
+def _text_rows(spark, base_dir, cols):
+    """Comment columns for per-row text work, spread over the cluster's cores."""
+    return spread(_comments(spark, base_dir).select(*cols))
+
+
+def _pages(spark, base_dir, name):
+    """A landed-page table, spread for JSON parsing."""
+    return spread(read_table(spark, base_dir, name))
+
+
 def _labelled(spark, base_dir, cols=("video_id", "comment_id", "text", "published_at")):
     lex = load_stance_lexicon(spark, base_dir)
-    return an.with_stance(_comments(spark, base_dir).select(*cols), lex), lex
+    return an.with_stance(_text_rows(spark, base_dir, cols), lex), lex
 
 
 def _scored(spark, base_dir, cols=("video_id", "comment_id", "text", "published_at")):
     lex = load_sentiment_lexicon(spark, base_dir)
-    return an.with_sentiment(_comments(spark, base_dir).select(*cols), lex)
+    return an.with_sentiment(_text_rows(spark, base_dir, cols), lex)
 
 
 # ---- text and labels -------------------------------------------------------
 
 def clean_comment_text(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.clean_comment_text(_comments(spark, base_dir))
+    return an.clean_comment_text(_text_rows(spark, base_dir, ["video_id", "comment_id", "text"]))
 
 
 def comment_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.comment_tokens(_comments(spark, base_dir))
+    return an.comment_tokens(_text_rows(spark, base_dir, ["video_id", "comment_id", "text"]))
 
 
 def stance_label(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.stance_label(_comments(spark, base_dir), load_stance_lexicon(spark, base_dir))
+    return an.stance_label(_text_rows(spark, base_dir, ["video_id", "comment_id", "text"]),
+                           load_stance_lexicon(spark, base_dir))
 
 
 def sentiment_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return an.sentiment_score(_comments(spark, base_dir), load_sentiment_lexicon(spark, base_dir))
+    return an.sentiment_score(_text_rows(spark, base_dir, ["video_id", "comment_id", "text"]),
+                              load_sentiment_lexicon(spark, base_dir))
 
 
 # ---- counts over time --------------------------------------------------------
@@ -113,7 +125,7 @@ def rolling_daily_sentiment(spark: SparkSession, base_dir: str, days: int = 7) -
 
 
 def monthly_sentiment_by_stance(spark: SparkSession, base_dir: str) -> DataFrame:
-    c = _comments(spark, base_dir).select("text", "published_at")
+    c = _text_rows(spark, base_dir, ["text", "published_at"])
     stance_lex, sentiment_lex = load_lexicons(spark, base_dir)
     annotated = an.with_stance(an.with_sentiment(c, sentiment_lex), stance_lex)
     return tr.monthly_sentiment_by_stance(annotated)
@@ -121,7 +133,7 @@ def monthly_sentiment_by_stance(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stance_phrase_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     lex = load_stance_lexicon(spark, base_dir)
-    return sr.stance_phrase_hits(_comments(spark, base_dir).select("text"), lex,
+    return sr.stance_phrase_hits(_text_rows(spark, base_dir, ["text"]), lex,
                                  read_table(spark, base_dir, "stance_phrases"))
 
 
@@ -194,7 +206,7 @@ def sampled_stance_distribution(spark: SparkSession, base_dir: str, fraction: fl
 
 
 def _docs(spark, base_dir, cols=("video_id", "comment_id")):
-    c = _comments(spark, base_dir)
+    c = _text_rows(spark, base_dir, [*cols, "text"])
     words = tx.remove_stop_words(tx.tokenize(tx.clean_text(F.col("text"))))
     return c.select(*cols, words.alias("filtered_words"))
 
@@ -202,7 +214,7 @@ def _docs(spark, base_dir, cols=("video_id", "comment_id")):
 def approx_term_frequencies(spark: SparkSession, base_dir: str, eps: float = 0.001) -> DataFrame:
     docs = _docs(spark, base_dir, cols=())
     tokens = docs.select(F.explode("filtered_words").alias("term"))
-    return sk.approx_term_frequencies(tokens, vocabulary(spark, base_dir), eps)
+    return sk.approx_term_frequencies(tokens, _bounded_vocabulary(spark, base_dir), eps)
 
 
 # ---- quality -----------------------------------------------------------------------
@@ -251,35 +263,35 @@ def query_overlap(spark: SparkSession, base_dir: str, query_a: str = OVERLAP_QUE
 
 
 def append_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    landed = pg.flatten_video_details(read_table(spark, base_dir, "detail_pages")).drop("page_id", "position")
+    landed = pg.flatten_video_details(_pages(spark, base_dir, "detail_pages")).drop("page_id", "position")
     return sel.append_batches(_videos(spark, base_dir), landed)
 
 
 # ---- landed pages ----------------------------------------------------------------------
 
 def flatten_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pg.flatten_search_pages(read_table(spark, base_dir, "search_pages"))
+    return pg.flatten_search_pages(_pages(spark, base_dir, "search_pages"))
 
 
 def flatten_video_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pg.flatten_video_details(read_table(spark, base_dir, "detail_pages"))
+    return pg.flatten_video_details(_pages(spark, base_dir, "detail_pages"))
 
 
 def flatten_comment_threads(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pg.flatten_comment_threads(read_table(spark, base_dir, "thread_pages"))
+    return pg.flatten_comment_threads(_pages(spark, base_dir, "thread_pages"))
 
 
 def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pg.quarantine_bad_pages(
-        read_table(spark, base_dir, "search_pages"),
-        read_table(spark, base_dir, "detail_pages"),
-        read_table(spark, base_dir, "thread_pages"),
+        _pages(spark, base_dir, "search_pages"),
+        _pages(spark, base_dir, "detail_pages"),
+        _pages(spark, base_dir, "thread_pages"),
     )
 
 
 def disabled_comment_videos(spark: SparkSession, base_dir: str) -> DataFrame:
     """Thread requests refused with 403 that never got a parsed 200 page."""
-    parsed = pg.parse_pages(read_table(spark, base_dir, "thread_pages"), "thread")
+    parsed = pg.parse_pages(_pages(spark, base_dir, "thread_pages"), "thread")
     per_request = parsed.groupBy("run_id", "request_key").agg(
         F.count_if(F.col("status") == 403).alias("refusals"),
         F.min(F.when(F.col("status") == 403, F.col("landed_at"))).alias("first_refused_at"),
@@ -291,7 +303,7 @@ def disabled_comment_videos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _detail_items(spark, base_dir):
-    return pg.detail_items_from(pg.parsed_only(read_table(spark, base_dir, "detail_pages"), "detail")).where(
+    return pg.detail_items_from(pg.parsed_only(_pages(spark, base_dir, "detail_pages"), "detail")).where(
         F.col("item_reason").isNull()
     )
 
@@ -307,13 +319,20 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return tp.vocabulary(_docs(spark, base_dir, cols=()))
 
 
+def _bounded_vocabulary(spark, base_dir):
+    """The vocabulary computed once and kept as a small local table."""
+    rows = vocabulary(spark, base_dir).collect()
+    return spark.createDataFrame(rows, "term_index int, term string, total_count bigint, doc_count bigint")
+
+
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tp.term_counts(_docs(spark, base_dir), vocabulary(spark, base_dir))
+    return tp.term_counts(_docs(spark, base_dir), _bounded_vocabulary(spark, base_dir))
 
 
 def idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tp.idf_weights(_docs(spark, base_dir, cols=()), vocabulary(spark, base_dir))
+    return tp.idf_weights(_comments(spark, base_dir), vocabulary(spark, base_dir))
 
 
 def tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tp.tfidf(term_counts(spark, base_dir), idf_weights(spark, base_dir))
+    vocab = _bounded_vocabulary(spark, base_dir)
+    return tp.tfidf(tp.term_counts(_docs(spark, base_dir), vocab), tp.idf_weights(_comments(spark, base_dir), vocab))

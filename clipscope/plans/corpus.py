@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clipscope import paths
 from clipscope.schemas import VIDEO_COLUMNS
 from clipscope.sources import pages as pg
-from clipscope.sources.tables import read_table
+from clipscope.sources.tables import read_table, spread
 
 HITS_PER_YEAR = 50
 COMMENTS_PER_VIDEO = 800
@@ -76,9 +76,9 @@ def collect_corpus(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     """Build the corpus from the page tables of ``base_dir``; returns the written comments table."""
     out_dir = out_dir or paths.run_dir(spark, "collect_corpus")
     parts = corpus_parts(
-        read_table(spark, base_dir, "search_pages"),
-        read_table(spark, base_dir, "detail_pages"),
-        read_table(spark, base_dir, "thread_pages"),
+        spread(read_table(spark, base_dir, "search_pages")),
+        spread(read_table(spark, base_dir, "detail_pages")),
+        spread(read_table(spark, base_dir, "thread_pages")),
     )
     build_corpus(parts, out_dir)
     return spark.read.parquet(f"{out_dir.rstrip('/')}/comments")
@@ -115,7 +115,7 @@ def run_collection_summary_of(search: DataFrame, detail: DataFrame, thread: Data
 
 def run_collection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_collection_summary_of(
-        read_table(spark, base_dir, "search_pages"),
-        read_table(spark, base_dir, "detail_pages"),
-        read_table(spark, base_dir, "thread_pages"),
+        spread(read_table(spark, base_dir, "search_pages")),
+        spread(read_table(spark, base_dir, "detail_pages")),
+        spread(read_table(spark, base_dir, "thread_pages")),
     )

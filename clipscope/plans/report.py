@@ -21,7 +21,7 @@ from clipscope.operators import stance_reports as sr
 from clipscope.operators import trends as tr
 from clipscope.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA, VIDEO_SCHEMA
 from clipscope.sources import json_files as jf
-from clipscope.sources.tables import load_lexicons, read_table
+from clipscope.sources.tables import load_lexicons, read_table, spread
 
 REPORT_TABLES = ("monthly_video_volume", "monthly_stance_pivot", "daily_sentiment", "top_channels",
                  "stance_distribution")
@@ -68,7 +68,8 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     """Write the report's tables below ``out_dir`` and return its headline facts."""
     out_dir = (out_dir or paths.run_dir(spark, "analysis_report")).rstrip("/")
     tables = analysis_tables(
-        read_table(spark, base_dir, "videos"), read_table(spark, base_dir, "video_comments"),
+        read_table(spark, base_dir, "videos"),
+        spread(read_table(spark, base_dir, "video_comments").select("text", "published_at")),
         *load_lexicons(spark, base_dir),
     )
     try:
@@ -87,7 +88,7 @@ def annotate_comments(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Write every comment with its annotations as a table and return that table."""
     path = f"{(out_dir or paths.run_dir(spark, 'annotate_comments')).rstrip('/')}/annotated_comments"
     annotated = an.annotate_comments(
-        read_table(spark, base_dir, "video_comments"), *load_lexicons(spark, base_dir),
+        spread(read_table(spark, base_dir, "video_comments")), *load_lexicons(spark, base_dir),
     )
     annotated.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

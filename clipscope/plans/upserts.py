@@ -17,7 +17,7 @@ from clipscope.operators import upsert as up
 from clipscope.schemas import COMMENT_COLUMNS, VIDEO_COLUMNS
 from clipscope.sources import pages as pg
 from clipscope.sources import store
-from clipscope.sources.tables import read_table
+from clipscope.sources.tables import read_table, spread
 
 
 def _saved(spark, table_dir, base_dir, name):
@@ -29,7 +29,7 @@ def upsert_video_records(spark: SparkSession, base_dir: str, table_dir: str | No
     """Merge landed detail items into the saved videos; returns the new current table."""
     table_dir = table_dir or paths.dataset_dir(spark, base_dir, "videos")
     saved = _saved(spark, table_dir, base_dir, "videos").select(*VIDEO_COLUMNS)
-    items = pg.detail_items_from(pg.parsed_only(read_table(spark, base_dir, "detail_pages"), "detail")).where(
+    items = pg.detail_items_from(pg.parsed_only(spread(read_table(spark, base_dir, "detail_pages")), "detail")).where(
         F.col("item_reason").isNull()
     )
     path = store.replace_table(up.merge_video_records(saved, items), table_dir)
@@ -40,6 +40,6 @@ def upsert_comment_records(spark: SparkSession, base_dir: str, table_dir: str |
     """Merge landed thread items into the saved comments; returns the new current table."""
     table_dir = table_dir or paths.dataset_dir(spark, base_dir, "video_comments")
     saved = _saved(spark, table_dir, base_dir, "video_comments").select(*COMMENT_COLUMNS)
-    items = pg.comment_items_from(pg.parsed_only(read_table(spark, base_dir, "thread_pages"), "thread"))
+    items = pg.comment_items_from(pg.parsed_only(spread(read_table(spark, base_dir, "thread_pages")), "thread"))
     path = store.replace_table(up.merge_comment_records(saved, items), table_dir)
     return spark.read.parquet(path)

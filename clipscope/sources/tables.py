@@ -23,6 +23,29 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread ``df`` over at least ``min_partitions`` tasks when it arrives as fewer.
+
+    A table stored as a few unsplittable files (one Parquet row group each)
+    scans as a few tasks, which would leave the per-row text work of a job on
+    a few cores.  Large inputs already scan as many splits and pass through
+    unchanged; the default minimum is the cluster's default parallelism.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_spread(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
+    """Read a table (optionally only ``columns``) spread over the cluster's parallelism."""
+    df = read_table(spark, base_dir, name)
+    if columns is not None:
+        df = df.select(*columns)
+    return spread(df)
+
+
 def table_glob(base_dir: str, name: str) -> str:
     """A path pattern for a table that also works for streaming file sources."""
     return f"{base_dir.rstrip('/')}/{name}.parque[t]"
