@@ -71,3 +71,29 @@ annotated AS (
 """
 
 COMMENT_MONTH = f"CAST(year({date_sql('published_at')}) AS INTEGER) AS year, CAST(month({date_sql('published_at')}) AS INTEGER) AS month"
+
+
+def json_object_sql(col: str) -> str:
+    """The body is one complete JSON object."""
+    return f"coalesce(CASE WHEN json_valid({col}) THEN json_type({col}) = 'OBJECT' END, false)"
+
+
+def items_array_sql(col: str) -> str:
+    """The body is a JSON object holding an ``items`` array."""
+    return f"coalesce(CASE WHEN json_valid({col}) THEN json_type({col}, '$.items') = 'ARRAY' END, false)"
+
+
+def page_items_sql(table: str) -> str:
+    """One row per element of ``items`` of every parsed page (status 200, JSON object)."""
+    return f"""
+SELECT page_id, run_id, request_key, page_no, landed_at,
+       CAST(generate_subscripts(json_extract(body, '$.items[*]'), 1) AS INTEGER) AS position,
+       unnest(json_extract(body, '$.items[*]')) AS item
+FROM {table}
+WHERE status = 200 AND {json_object_sql('body')} AND {items_array_sql('body')}
+"""
+
+
+def counter_sql(expr: str) -> str:
+    """A base-10 integer string as BIGINT, 0 otherwise."""
+    return f"coalesce(CASE WHEN regexp_matches({expr}, '^[+-]?[0-9]+$') THEN TRY_CAST({expr} AS BIGINT) END, 0)"

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clipscope.functions.dates import calendar_date
+from clipscope.functions.sql_fragments import date_sql
+from clipscope.schemas import COMMENT_SCHEMA, VIDEO_SCHEMA
 
 _DATE_COLUMNS = ("published_at",)
 
@@ -88,3 +90,28 @@ SELECT 'video_comments', (SELECT count(*) FROM video_comments),
        (SELECT count(*) FROM (SELECT DISTINCT video_id, comment_id FROM video_comments)),
        (SELECT count(*) FROM (SELECT video_id, comment_id FROM (SELECT DISTINCT * FROM video_comments) GROUP BY 1, 2 HAVING count(*) >= 2))
 """
+
+
+def _quality_sql(table: str, schema: T.StructType) -> str:
+    parts = []
+    for f in schema.fields:
+        c = f.name
+        if isinstance(f.dataType, T.StringType):
+            empty = f"count(*) FILTER (WHERE {c} = '')"
+        elif isinstance(f.dataType, T.ArrayType):
+            empty = f"count(*) FILTER (WHERE len({c}) = 0)"
+        else:
+            empty = "0"
+        bad = (f"count(*) FILTER (WHERE {c} IS NOT NULL AND {c} <> '' AND {date_sql(c)} IS NULL)"
+               if c in _DATE_COLUMNS else "0")
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, CAST({empty} AS BIGINT) AS empty_rows, "
+            f"CAST({bad} AS BIGINT) AS unreadable_rows FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+CORPUS_QUALITY_REPORT_SQL = (
+    _quality_sql("videos", VIDEO_SCHEMA) + "\nUNION ALL\n" + _quality_sql("video_comments", COMMENT_SCHEMA) + "\n"
+)

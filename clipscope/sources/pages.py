@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clipscope.functions.sql_fragments import counter_sql, items_array_sql, json_object_sql, page_items_sql
 from clipscope.schemas import (
     DETAIL_BODY_SCHEMA,
     SEARCH_BODY_SCHEMA,
@@ -195,3 +196,81 @@ def comment_items_from(parsed: DataFrame) -> DataFrame:
 def flatten_comment_threads(pages: DataFrame) -> DataFrame:
     """One row per top-level comment of every parsed thread page."""
     return comment_items_from(parsed_only(pages, "thread")).drop("landed_at")
+
+
+# ---- reference SQL (DuckDB) over the page tables -----------------------------
+
+QUARANTINE_BAD_PAGES_SQL = f"""
+WITH p AS (
+  SELECT 'search' AS source, * FROM search_pages
+  UNION ALL SELECT 'detail', * FROM detail_pages
+  UNION ALL SELECT 'thread', * FROM thread_pages
+),
+r AS (
+  SELECT *, CASE
+      WHEN source = 'thread' AND status = 403 THEN 'comments_disabled'
+      WHEN status <> 200 THEN 'http_' || CAST(status AS VARCHAR)
+      WHEN NOT {json_object_sql('body')} THEN 'unparsable'
+      WHEN NOT {items_array_sql('body')} THEN 'no_items'
+    END AS first_reason
+  FROM p
+),
+s AS (
+  SELECT *, CASE
+      WHEN first_reason IS NULL AND row_number() OVER (
+        PARTITION BY source, run_id, request_key, page_no, first_reason IS NULL
+        ORDER BY landed_at DESC, page_id DESC) > 1 THEN 'superseded'
+      ELSE first_reason END AS reason
+  FROM r
+)
+SELECT source, page_id, run_id, request_key, page_no, status, reason FROM s WHERE reason IS NOT NULL
+"""
+
+FLATTEN_SEARCH_PAGES_SQL = f"""
+WITH it AS ({page_items_sql('search_pages')})
+SELECT page_id, run_id, regexp_extract(request_key, '(?s)^(.*)/[^/]*$', 1) AS query,
+       TRY_CAST(regexp_extract(request_key, '([^/]*)$', 1) AS INTEGER) AS window_year, page_no, position,
+       json_extract_string(item, '$.id.videoId') AS video_id,
+       json_extract_string(item, '$.snippet.title') AS title,
+       json_extract_string(item, '$.snippet.description') AS description,
+       json_extract_string(item, '$.snippet.publishedAt') AS published_at,
+       json_extract_string(item, '$.snippet.channelId') AS channel_id,
+       json_extract_string(item, '$.snippet.channelTitle') AS channel_title
+FROM it
+"""
+
+FLATTEN_VIDEO_DETAILS_SQL = f"""
+WITH it AS ({page_items_sql('detail_pages')})
+SELECT page_id, position, json_extract_string(item, '$.id') AS video_id,
+       json_extract_string(item, '$.snippet.title') AS title,
+       json_extract_string(item, '$.snippet.description') AS description,
+       json_extract_string(item, '$.snippet.publishedAt') AS published_at,
+       json_extract_string(item, '$.snippet.channelId') AS channel_id,
+       json_extract_string(item, '$.snippet.channelTitle') AS channel_title,
+       coalesce(json_extract_string(item, '$.snippet.tags[*]'), []) AS tags,
+       {counter_sql("json_extract_string(item, '$.statistics.viewCount')")} AS view_count,
+       {counter_sql("json_extract_string(item, '$.statistics.likeCount')")} AS like_count,
+       {counter_sql("json_extract_string(item, '$.statistics.commentCount')")} AS comment_count,
+       json_extract_string(item, '$.contentDetails.duration') AS duration,
+       json_extract_string(item, '$.contentDetails.definition') AS definition
+FROM it
+WHERE json_extract_string(item, '$.id') IS NOT NULL AND json_type(item, '$.contentDetails') = 'OBJECT'
+"""
+
+FLATTEN_COMMENT_THREADS_SQL = f"""
+WITH it AS ({page_items_sql('thread_pages')})
+SELECT page_id, run_id, page_no, position, request_key AS video_id,
+       json_extract_string(item, '$.id') AS comment_id,
+       json_extract_string(item, '$.snippet.topLevelComment.snippet.authorDisplayName') AS author,
+       json_extract_string(item, '$.snippet.topLevelComment.snippet.textDisplay') AS text,
+       TRY_CAST(json_extract(item, '$.snippet.topLevelComment.snippet.likeCount') AS BIGINT) AS like_count,
+       json_extract_string(item, '$.snippet.topLevelComment.snippet.publishedAt') AS published_at
+FROM it
+"""
+
+DISABLED_COMMENT_VIDEOS_SQL = f"""
+SELECT run_id, request_key AS video_id, count(*) FILTER (WHERE status = 403) AS refusals,
+       min(landed_at) FILTER (WHERE status = 403) AS first_refused_at
+FROM thread_pages GROUP BY run_id, request_key
+HAVING count(*) FILTER (WHERE status = 403) > 0 AND NOT bool_or(status = 200 AND {json_object_sql('body')})
+"""
