@@ -158,7 +158,8 @@ def detail_items_from(parsed: DataFrame) -> DataFrame:
         _counter(F.col("item.statistics.commentCount")).alias("comment_count"),
         F.col("item.contentDetails.duration").alias("duration"),
         F.col("item.contentDetails.definition").alias("definition"),
-        F.col("item.statistics.viewCount").rlike(r"^[+-]?[0-9]+$").alias("has_view_count"),
+        (F.col("item.statistics.viewCount").rlike(r"^[+-]?[0-9]+$")
+         & F.col("item.statistics.viewCount").try_cast("long").isNotNull()).alias("has_view_count"),
         reason.alias("item_reason"),
     )
 
@@ -274,3 +275,179 @@ SELECT run_id, request_key AS video_id, count(*) FILTER (WHERE status = 403) AS
 FROM thread_pages GROUP BY run_id, request_key
 HAVING count(*) FILTER (WHERE status = 403) > 0 AND NOT bool_or(status = 200 AND {json_object_sql('body')})
 """
+
+
+def counted_pages_sql(table: str, source: str) -> str:
+    """Page rows that are usable and the newest landing of their (run, request, page)."""
+    disabled = "status = 403 OR " if source == "thread" else ""
+    return f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, request_key, page_no ORDER BY landed_at DESC, page_id DESC) AS _rn
+  FROM {table}
+  WHERE NOT ({disabled}status <> 200) AND {json_object_sql('body')} AND {items_array_sql('body')}
+) WHERE _rn = 1
+"""
+
+
+def _items_of(pages_sql: str) -> str:
+    return f"""
+SELECT page_id, run_id, request_key, page_no, landed_at,
+       CAST(generate_subscripts(json_extract(body, '$.items[*]'), 1) AS INTEGER) AS position,
+       unnest(json_extract(body, '$.items[*]')) AS item
+FROM ({pages_sql})
+"""
+
+
+_DETAIL_COLUMNS_SQL = f"""
+       json_extract_string(item, '$.id') AS video_id,
+       json_extract_string(item, '$.snippet.title') AS title,
+       json_extract_string(item, '$.snippet.description') AS description,
+       json_extract_string(item, '$.snippet.publishedAt') AS published_at,
+       json_extract_string(item, '$.snippet.channelId') AS channel_id,
+       json_extract_string(item, '$.snippet.channelTitle') AS channel_title,
+       coalesce(json_extract_string(item, '$.snippet.tags[*]'), []) AS tags,
+       {counter_sql("json_extract_string(item, '$.statistics.viewCount')")} AS view_count,
+       {counter_sql("json_extract_string(item, '$.statistics.likeCount')")} AS like_count,
+       {counter_sql("json_extract_string(item, '$.statistics.commentCount')")} AS comment_count,
+       json_extract_string(item, '$.contentDetails.duration') AS duration,
+       json_extract_string(item, '$.contentDetails.definition') AS definition"""
+
+_ACCEPTED_ITEM_SQL = "json_extract_string(item, '$.id') IS NOT NULL AND json_type(item, '$.contentDetails') = 'OBJECT'"
+
+def detail_item_columns_sql() -> str:
+    return _DETAIL_COLUMNS_SQL
+
+
+def accepted_detail_item_sql() -> str:
+    return _ACCEPTED_ITEM_SQL
+
+
+def comment_item_columns_sql() -> str:
+    return _COMMENT_ITEM_COLUMNS_SQL
+
+
+_VIDEO_LIST = ("video_id, title, description, published_at, channel_id, channel_title, tags, view_count, "
+               "like_count, comment_count, duration, definition")
+
+VIEW_COUNT_GROWTH_SQL = f"""
+WITH it AS ({page_items_sql('detail_pages')}),
+d AS (
+  SELECT json_extract_string(item, '$.id') AS video_id, page_id, position, landed_at,
+         json_extract_string(item, '$.statistics.viewCount') AS vc
+  FROM it WHERE {_ACCEPTED_ITEM_SQL}
+),
+l AS (
+  SELECT video_id, TRY_CAST(vc AS BIGINT) AS latest_views,
+         row_number() OVER (PARTITION BY video_id ORDER BY landed_at DESC, page_id DESC, position DESC) AS rn
+  FROM d WHERE regexp_matches(vc, '^[+-]?[0-9]+$') AND TRY_CAST(vc AS BIGINT) IS NOT NULL
+),
+s AS (SELECT video_id, max(view_count) AS saved_views FROM videos GROUP BY 1)
+SELECT s.video_id, s.saved_views, l.latest_views, l.latest_views - s.saved_views AS growth
+FROM s JOIN l USING (video_id) WHERE l.rn = 1
+"""
+
+APPEND_BATCHES_SQL = f"""
+SELECT {_VIDEO_LIST} FROM videos
+UNION ALL
+SELECT {_VIDEO_LIST} FROM ({FLATTEN_VIDEO_DETAILS_SQL})
+"""
+
+UPSERT_VIDEO_RECORDS_SQL = f"""
+WITH it AS ({page_items_sql('detail_pages')}),
+items AS (SELECT landed_at, page_id, position, {_DETAIL_COLUMNS_SQL} FROM it WHERE {_ACCEPTED_ITEM_SQL}),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY landed_at DESC, page_id DESC, position DESC) AS rn
+    FROM items) WHERE rn = 1
+),
+saved AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY view_count DESC, like_count DESC, comment_count DESC,
+        title NULLS FIRST, description NULLS FIRST, published_at NULLS FIRST, channel_id NULLS FIRST,
+        channel_title NULLS FIRST, tags NULLS FIRST, duration NULLS FIRST, definition NULLS FIRST) AS rn
+    FROM videos) WHERE rn = 1 AND video_id NOT IN (SELECT video_id FROM newest)
+)
+SELECT {_VIDEO_LIST} FROM newest UNION ALL SELECT {_VIDEO_LIST} FROM saved
+"""
+
+_COMMENT_ITEM_COLUMNS_SQL = """
+       request_key AS video_id, json_extract_string(item, '$.id') AS comment_id,
+       json_extract_string(item, '$.snippet.topLevelComment.snippet.authorDisplayName') AS author,
+       json_extract_string(item, '$.snippet.topLevelComment.snippet.textDisplay') AS text,
+       TRY_CAST(json_extract(item, '$.snippet.topLevelComment.snippet.likeCount') AS BIGINT) AS like_count,
+       json_extract_string(item, '$.snippet.topLevelComment.snippet.publishedAt') AS published_at"""
+
+UPSERT_COMMENT_RECORDS_SQL = f"""
+WITH it AS ({page_items_sql('thread_pages')}),
+items AS (SELECT landed_at, page_id, position, {_COMMENT_ITEM_COLUMNS_SQL} FROM it),
+newest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, comment_id ORDER BY landed_at DESC, page_id DESC, position DESC) AS rn
+    FROM items) WHERE rn = 1
+),
+saved AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id, comment_id ORDER BY like_count DESC,
+        author NULLS FIRST, text NULLS FIRST, published_at NULLS FIRST) AS rn
+    FROM video_comments) v
+  WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM newest n WHERE n.video_id = v.video_id AND n.comment_id = v.comment_id)
+)
+SELECT video_id, comment_id, author, text, like_count, published_at FROM newest
+UNION ALL SELECT video_id, comment_id, author, text, like_count, published_at FROM saved
+"""
+
+_CORPUS_CTES = f"""
+search_items AS ({_items_of(counted_pages_sql('search_pages', 'search'))}),
+hits AS (
+  SELECT run_id, TRY_CAST(substr(regexp_extract(request_key, '([^/]*)$', 1), 1, 4) AS INTEGER) AS year,
+         page_no, position, page_id, json_extract_string(item, '$.id.videoId') AS video_id
+  FROM search_items
+),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, year ORDER BY page_no, position, page_id) AS rn FROM hits
+  ) WHERE rn <= 50
+),
+selected AS (SELECT DISTINCT run_id, video_id FROM kept WHERE video_id IS NOT NULL),
+thread_items AS ({_items_of(counted_pages_sql('thread_pages', 'thread'))}),
+comments AS (
+  SELECT * FROM (
+    SELECT t.run_id, t.page_no, t.position, t.page_id, {_COMMENT_ITEM_COLUMNS_SQL},
+           row_number() OVER (PARTITION BY t.run_id, t.request_key ORDER BY t.page_no, t.position, t.page_id) AS rn
+    FROM thread_items t JOIN selected s ON s.run_id = t.run_id AND s.video_id = t.request_key
+  ) WHERE rn <= 800
+)
+"""
+
+COLLECT_CORPUS_SQL = f"""
+WITH {_CORPUS_CTES}
+SELECT run_id, video_id, comment_id, author, text, like_count, published_at FROM comments
+"""
+
+RUN_COLLECTION_SUMMARY_SQL = f"""
+WITH {_CORPUS_CTES},
+landed AS (SELECT run_id FROM search_pages UNION ALL SELECT run_id FROM detail_pages UNION ALL SELECT run_id FROM thread_pages),
+rejected AS (SELECT run_id FROM ({QUARANTINE_BAD_PAGES_SQL})),
+detail_items AS ({_items_of(counted_pages_sql('detail_pages', 'detail'))}),
+detailed AS (
+  SELECT DISTINCT d.run_id, json_extract_string(d.item, '$.id') AS video_id
+  FROM detail_items d JOIN selected s ON s.run_id = d.run_id AND s.video_id = json_extract_string(d.item, '$.id')
+  WHERE {_ACCEPTED_ITEM_SQL}
+),
+counted_threads AS ({counted_pages_sql('thread_pages', 'thread')}),
+refused AS (
+  SELECT DISTINCT s.run_id, s.video_id FROM selected s
+  JOIN thread_pages t ON t.run_id = s.run_id AND t.request_key = s.video_id AND t.status = 403
+  WHERE NOT EXISTS (SELECT 1 FROM counted_threads c WHERE c.run_id = s.run_id AND c.request_key = s.video_id)
+),
+runs AS (SELECT DISTINCT run_id FROM landed)
+SELECT r.run_id,
+       (SELECT count(*) FROM landed x WHERE x.run_id = r.run_id) AS pages_landed,
+       (SELECT count(*) FROM rejected x WHERE x.run_id = r.run_id) AS pages_rejected,
+       (SELECT count(*) FROM kept x WHERE x.run_id = r.run_id) AS hits_kept,
+       (SELECT count(*) FROM selected x WHERE x.run_id = r.run_id) AS selected_videos,
+       (SELECT count(*) FROM detailed x WHERE x.run_id = r.run_id) AS detailed_videos,
+       (SELECT count(*) FROM comments x WHERE x.run_id = r.run_id) AS comments_kept,
+       (SELECT count(*) FROM refused x WHERE x.run_id = r.run_id) AS comments_disabled_videos
+FROM runs r
+"""

@@ -20,11 +20,13 @@ from pyspark.sql import types as T
 
 from clipscope import paths
 from clipscope.functions.dates import utc_instant
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, instant_sql, json_object_sql, page_items_sql
 from clipscope.functions.stance import stance_label
 from clipscope.functions.text import clean_text
-from clipscope.operators.trends import with_comment_month
+from clipscope.operators.trends import MONTHLY_STANCE_COUNTS_SQL, with_comment_month
 from clipscope.schemas import COMMENT_SCHEMA, PAGE_SCHEMA, VIDEO_COLUMNS, VIDEO_SCHEMA
 from clipscope.sources import pages as pg
+from clipscope.sources.pages import accepted_detail_item_sql, comment_item_columns_sql, detail_item_columns_sql
 from clipscope.sources.tables import load_stance_lexicon, table_glob
 from clipscope.streaming.sinks import latest_by_key, latest_epoch, run_to_end
 
@@ -220,3 +222,72 @@ def stream_landing_health(spark: SparkSession, base_dir: str, sink_dir: str | No
         T.StructField("unparsable", T.LongType()),
     ])
     return latest_by_key(spark, sink_dir, schema, ["source", "hour_start", "status"])
+
+
+# ---- reference SQL (DuckDB): the final result once every row has streamed in --
+
+_NEWEST_THREAD_ITEMS_SQL = f"""
+WITH it AS ({page_items_sql('thread_pages')}),
+items AS (SELECT landed_at, page_id, position, {comment_item_columns_sql()} FROM it)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id, comment_id ORDER BY landed_at DESC, page_id DESC, position DESC) AS rn
+  FROM items) WHERE rn = 1
+"""
+
+STREAM_THREAD_INGEST_SQL = f"""
+SELECT video_id, comment_id, author, text, like_count, published_at, page_id, landed_at
+FROM ({_NEWEST_THREAD_ITEMS_SQL})
+"""
+
+STREAM_HOURLY_COMMENT_VOLUME_SQL = f"""
+SELECT video_id, date_trunc('hour', ts) AS window_start, count(*) AS comment_count
+FROM (SELECT video_id, {instant_sql('published_at')} AS ts FROM ({_NEWEST_THREAD_ITEMS_SQL}))
+WHERE ts IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_DETAIL_UPSERT_SQL = f"""
+WITH it AS ({page_items_sql('detail_pages')}),
+items AS (SELECT landed_at, page_id, position, {detail_item_columns_sql()} FROM it WHERE {accepted_detail_item_sql()})
+SELECT video_id, title, description, published_at, channel_id, channel_title, tags, view_count, like_count,
+       comment_count, duration, definition, landed_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY landed_at DESC, page_id DESC, position DESC) AS rn
+  FROM items) WHERE rn = 1
+"""
+
+STREAM_MONTHLY_STANCE_COUNTS_SQL = MONTHLY_STANCE_COUNTS_SQL
+
+STREAM_SLIDING_STANCE_COUNTS_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+t AS (SELECT {instant_sql('published_at')} AS ts, stance FROM annotated),
+win7 AS (SELECT date_trunc('day', ts) - to_days(k) AS window_start, stance FROM t, range(7) r(k) WHERE ts IS NOT NULL)
+SELECT window_start, stance, count(*) AS comment_count FROM win7 GROUP BY 1, 2
+"""
+
+STREAM_AUTHOR_SESSIONS_SQL = f"""
+WITH t AS (
+  SELECT author, video_id, {instant_sql('published_at')} AS ts FROM video_comments
+),
+o AS (
+  SELECT *, lag(ts) OVER (PARTITION BY author ORDER BY ts) AS prev FROM t WHERE author IS NOT NULL AND ts IS NOT NULL
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+            OVER (PARTITION BY author ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid
+  FROM o
+)
+SELECT author, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS comment_rows,
+       count(DISTINCT video_id) AS video_count
+FROM s GROUP BY author, sid
+"""
+
+STREAM_LANDING_HEALTH_SQL = f"""
+WITH p AS (
+  SELECT 'search' AS source, landed_at, status, body FROM search_pages
+  UNION ALL SELECT 'detail', landed_at, status, body FROM detail_pages
+  UNION ALL SELECT 'thread', landed_at, status, body FROM thread_pages
+)
+SELECT source, date_trunc('hour', landed_at) AS hour_start, status, count(*) AS pages,
+       count(*) FILTER (WHERE status = 200 AND NOT {json_object_sql('body')}) AS unparsable
+FROM p GROUP BY 1, 2, 3
+"""
