@@ -97,3 +97,57 @@ WHERE status = 200 AND {json_object_sql('body')} AND {items_array_sql('body')}
 def counter_sql(expr: str) -> str:
     """A base-10 integer string as BIGINT, 0 otherwise."""
     return f"coalesce(CASE WHEN regexp_matches({expr}, '^[+-]?[0-9]+$') THEN TRY_CAST({expr} AS BIGINT) END, 0)"
+
+
+# Spark ML's default English stop-word list (StopWordsRemover, "english"),
+# in its own order; stated here so reference SQL can filter tokens the same way.
+ENGLISH_STOP_WORDS = (
+    "i", "me", "my", "myself", "we", "our", "ours", "ourselves", "you", "your", "yours", "yourself",
+    "yourselves", "he", "him", "his", "himself", "she", "her", "hers", "herself", "it", "its", "itself",
+    "they", "them", "their", "theirs", "themselves", "what", "which", "who", "whom", "this", "that",
+    "these", "those", "am", "is", "are", "was", "were", "be", "been", "being", "have", "has", "had",
+    "having", "do", "does", "did", "doing", "a", "an", "the", "and", "but", "if", "or", "because", "as",
+    "until", "while", "of", "at", "by", "for", "with", "about", "against", "between", "into", "through",
+    "during", "before", "after", "above", "below", "to", "from", "up", "down", "in", "out", "on", "off",
+    "over", "under", "again", "further", "then", "once", "here", "there", "when", "where", "why", "how",
+    "all", "any", "both", "each", "few", "more", "most", "other", "some", "such", "no", "nor", "not",
+    "only", "own", "same", "so", "than", "too", "very", "s", "t", "can", "will", "just", "don", "should",
+    "now", "i'll", "you'll", "he'll", "she'll", "we'll", "they'll", "i'd", "you'd", "he'd", "she'd",
+    "we'd", "they'd", "i'm", "you're", "he's", "she's", "it's", "we're", "they're", "i've", "we've",
+    "you've", "they've", "isn't", "aren't", "wasn't", "weren't", "haven't", "hasn't", "hadn't", "don't",
+    "doesn't", "didn't", "won't", "wouldn't", "shan't", "shouldn't", "mustn't", "can't", "couldn't",
+    "cannot", "could", "here's", "how's", "let's", "ought", "that's", "there's", "what's", "when's",
+    "where's", "who's", "why's", "would",
+)
+
+_STOP_LIST_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+# Comment documents: every comment row with its id, tokens and stop-word-free tokens.
+DOCUMENTS_CTE = f"""
+docs AS (
+  SELECT *, list_filter(words, lambda x: NOT list_contains({_STOP_LIST_SQL}, x)) AS filtered_words
+  FROM (
+    SELECT *, coalesce(regexp_extract_all({clean_sql('text')}, '[a-z]+'), []) AS words,
+           row_number() OVER () AS _doc
+    FROM video_comments
+  )
+),
+doc_terms AS (SELECT _doc, unnest(filtered_words) AS term FROM docs),
+term_stats AS (
+  SELECT term, count(*) AS total_count, count(DISTINCT _doc) AS doc_count FROM doc_terms GROUP BY term
+),
+vocab AS (
+  SELECT CAST(row_number() OVER (ORDER BY total_count DESC, term) - 1 AS INTEGER) AS term_index, term,
+         total_count, doc_count
+  FROM term_stats WHERE doc_count >= 2 ORDER BY total_count DESC, term LIMIT 5000
+),
+counts AS (
+  SELECT d.video_id, d.comment_id, v.term_index, v.term, count(*) AS count
+  FROM doc_terms t JOIN docs d USING (_doc) JOIN vocab v USING (term)
+  GROUP BY d._doc, d.video_id, d.comment_id, v.term_index, v.term
+),
+idf AS (
+  SELECT term_index, term, doc_count, ln(((SELECT count(*) FROM video_comments) + 1.0) / (doc_count + 1.0)) AS idf
+  FROM vocab
+)
+"""

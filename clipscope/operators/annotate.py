@@ -15,7 +15,7 @@ from clipscope.functions import sentiment as sent
 from clipscope.functions import stance as st
 from clipscope.functions import text as tx
 from clipscope.sources.tables import SentimentLexicon, StanceLexicon
-from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, clean_sql
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, DOCUMENTS_CTE, clean_sql
 
 
 def clean_comment_text(comments: DataFrame) -> DataFrame:
@@ -102,3 +102,12 @@ SENTIMENT_SCORE_SQL = f"""
 WITH {ANNOTATED_COMMENTS_CTE}
 SELECT video_id, comment_id, sentiment_score FROM annotated
 """
+
+COMMENT_TOKENS_SQL = f"WITH {DOCUMENTS_CTE} SELECT video_id, comment_id, words, filtered_words FROM docs\n"
+
+ANNOTATE_COMMENTS_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE}, {DOCUMENTS_CTE.replace('FROM video_comments', 'FROM annotated', 1)}
+SELECT video_id, comment_id, author, text, like_count, published_at, _clean AS clean_text, words, filtered_words,
+       sentiment_score, stance
+FROM docs
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from clipscope import paths
 from clipscope.functions.dates import calendar_date
+from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, COMMENT_MONTH
 from clipscope.operators import annotate as an
 from clipscope.operators import engagement as eg
 from clipscope.operators import stance_reports as sr
@@ -128,3 +129,24 @@ def json_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | Non
             )
         )
     return results[0].unionByName(results[1])
+
+
+# ---- reference SQL (DuckDB) over the corpus tables --------------------------
+
+ANALYSIS_REPORT_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+dist AS (SELECT stance, count(*) AS n FROM annotated GROUP BY 1)
+SELECT (SELECT count(*) FROM videos) AS video_count, (SELECT count(*) FROM video_comments) AS comment_count,
+       (SELECT stance FROM dist ORDER BY n DESC, stance LIMIT 1) AS top_stance,
+       (SELECT n FROM dist ORDER BY n DESC, stance LIMIT 1) AS top_stance_count
+"""
+
+PARTITIONED_COMMENT_EXPORT_SQL = f"""
+SELECT year, month, count(*) AS rows FROM (SELECT {COMMENT_MONTH} FROM video_comments) GROUP BY 1, 2
+"""
+
+JSON_CORPUS_ROUNDTRIP_SQL = """
+SELECT 'videos' AS table_name, count(*) AS rows_written, count(*) AS rows_read, count(*) AS rows_equal FROM videos
+UNION ALL
+SELECT 'video_comments', count(*), count(*), count(*) FROM video_comments
+"""

@@ -51,3 +51,9 @@ def test_stop_words_keep_order_and_repeats(spark):
     out = df.select(tx.remove_stop_words(tx.tokenize(tx.clean_text(F.col("t")))).alias("w")).first()["w"]
     assert out == ["dont", "im", "bridge", "bridge"]
     assert len(tx.english_stop_words()) == 181
+
+
+def test_stated_stop_words_equal_sparks(spark):
+    from clipscope.functions.sql_fragments import ENGLISH_STOP_WORDS
+
+    assert tuple(tx.english_stop_words()) == ENGLISH_STOP_WORDS
