@@ -63,3 +63,32 @@ def test_sentiment_scores_are_bounded(spark):
 def test_empty_polarity_lexicon_is_an_error():
     with pytest.raises(ValueError):
         sentiment_score(F.col("w"), SentimentLexicon(polarity={}))
+
+
+def test_batched_scoring_equals_compiled(spark):
+    import random
+
+    from clipscope.functions.sentiment import sentiment_score_batched
+
+    rng = random.Random(5)
+    vocab = ["good", "great", "excellent", "bad", "awful", "very", "not", "no", "dont", "bridge", "tunnel", "x"]
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) for _ in range(400)] + [None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn(
+        "w", tx.tokenize(tx.clean_text(F.col("t")))
+    )
+    out = df.select(sentiment_score(F.col("w"), LEX).alias("a"), sentiment_score_batched(F.col("w"), LEX).alias("b"))
+    for r in out.collect():
+        assert r["a"] == pytest.approx(r["b"], abs=1e-12)
+
+
+def test_large_lexicons_use_the_batched_path(spark):
+    def word(i):
+        return "filler" + "".join(chr(97 + (i // 26 ** k) % 26) for k in range(2))
+
+    big = SentimentLexicon(
+        polarity={**LEX.polarity, **{word(i): 0.1 for i in range(400)}},
+        intensifiers=LEX.intensifiers,
+        negators=LEX.negators,
+    )
+    got = _scores(spark, ["very good", "not very excellent", f"{word(7)} bad", ""], big)
+    assert got == pytest.approx([0.78, -0.5, -0.25, 0.0])
