@@ -12,6 +12,9 @@ whole-stage code generation with no join, shuffle or Python worker.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,11 @@ NEWS_TOPIC_PRESET = StanceLexicon({
 # one expression per phrase, which keeps generated code small.
 _INLINE_PHRASES = 64
 
+# Above this many phrases in all, texts are matched against an Aho-Corasick
+# automaton in Arrow batches: one pass over each text instead of one
+# substring search per phrase (``stance_label_batched``).
+MAX_COMPILED_PHRASES = 256
+
 
 def phrase_score(clean: Column, phrases) -> Column:
     """How many of ``phrases`` occur in ``clean`` (each counted once)."""
@@ -79,6 +87,8 @@ def stance_from_scores(clean: Column, scores: dict[str, Column]) -> Column:
 
 def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
     """The winning label of ``clean`` text, or ``Neutral``, as one expression."""
+    if len(lexicon.pairs()) > MAX_COMPILED_PHRASES:
+        return stance_label_batched(clean, lexicon)
     return stance_from_scores(clean, {label: phrase_score(clean, lexicon.phrases[label]) for label in lexicon.labels})
 
 
@@ -91,3 +101,47 @@ def matched_phrases(clean: Column, lexicon: StanceLexicon) -> Column:
         F.struct(F.lit(label).alias("label"), F.lit(p).alias("phrase")) for label, p in pairs
     ])
     return F.filter(arr, lambda e: F.coalesce(F.instr(clean, e["phrase"]) > 0, F.lit(False)))
+
+
+def stance_label_batched(clean: Column, lexicon: StanceLexicon) -> Column:
+    """The same label computed in Arrow batches with a multi-phrase automaton."""
+    from pyspark.sql.functions import pandas_udf
+
+    labels = lexicon.labels
+    pairs = [(labels.index(label), phrase) for label, phrase in lexicon.pairs()]
+    neutral = NEUTRAL
+
+    # Defined here so that it is shipped to Python workers with the job.
+    @pandas_udf("string")
+    def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            import ahocorasick
+        except ImportError:
+            ahocorasick = None
+        if ahocorasick is not None:
+            automaton = ahocorasick.Automaton()
+            for key, (li, phrase) in enumerate(pairs):
+                automaton.add_word(phrase, (li, key))
+            automaton.make_automaton()
+
+            def found(text):
+                return {hit for _, hit in automaton.iter(text)}
+        else:
+            def found(text):
+                return {(li, key) for key, (li, phrase) in enumerate(pairs) if phrase in text}
+
+        def decide(text):
+            if text is None or text == "":
+                return neutral
+            scores = [0] * len(labels)
+            for li, _ in found(text):
+                scores[li] += 1
+            best = max(scores)
+            if best > 0 and scores.count(best) == 1:
+                return labels[scores.index(best)]
+            return neutral
+
+        for batch in batches:
+            yield pd.Series([decide(t) for t in batch], dtype=object)
+
+    return label(clean)

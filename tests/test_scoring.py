@@ -92,3 +92,17 @@ def test_large_lexicons_use_the_batched_path(spark):
     )
     got = _scores(spark, ["very good", "not very excellent", f"{word(7)} bad", ""], big)
     assert got == pytest.approx([0.78, -0.5, -0.25, 0.0])
+
+
+def test_batched_stance_equals_compiled(spark):
+    import random
+
+    from clipscope.functions.stance import stance_label_batched
+
+    rng = random.Random(9)
+    lex = StanceLexicon({"A": ("bore", "dig it", "tunnel"), "B": ("span", "bridge now", "toll free"), "C": ("ferry",)})
+    vocab = ["bore", "bored", "dig", "it", "span", "spans", "bridge", "now", "toll", "free", "ferry", "x", "tunnel"]
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 10))) for _ in range(400)] + [None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t")))
+    out = df.select(stance_label(F.col("c"), lex).alias("a"), stance_label_batched(F.col("c"), lex).alias("b"))
+    assert all(r["a"] == r["b"] for r in out.collect())
