@@ -125,8 +125,35 @@ def _lexicon_rows(spark: SparkSession, base_dir: str) -> dict[str, list]:
     return out
 
 
+_LEXICON_CACHE: dict = {}
+
+
+def _lexicon_version(spark: SparkSession, base_dir: str) -> tuple:
+    """The lexicon tables' paths and modification times, so a changed table is read again."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stamps = []
+    for t in _LEXICON_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{t}.parquet")
+        fs = path.getFileSystem(conf)
+        st = fs.getFileStatus(path)
+        stamps.append((t, st.getModificationTime(), st.getLen()))
+    return tuple(stamps)
+
+
 def load_lexicons(spark: SparkSession, base_dir: str) -> tuple[StanceLexicon, SentimentLexicon]:
-    """The stance and sentiment lexicons of a corpus folder, read in one job."""
+    """The stance and sentiment lexicons of a corpus folder, read in one job.
+
+    Lexicons are small reference tables that many jobs of a session read; they
+    are kept per session and folder until a table's files change.
+    """
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), _lexicon_version(spark, base_dir))
+    if key not in _LEXICON_CACHE:
+        _LEXICON_CACHE[key] = _read_lexicons(spark, base_dir)
+    return _LEXICON_CACHE[key]
+
+
+def _read_lexicons(spark: SparkSession, base_dir: str) -> tuple[StanceLexicon, SentimentLexicon]:
     rows = _lexicon_rows(spark, base_dir)
     stance = stance_lexicon_from_rows([(r["a"], r["b"]) for r in rows["stance_phrases"]])
     sentiment = SentimentLexicon(
@@ -138,10 +165,7 @@ def load_lexicons(spark: SparkSession, base_dir: str) -> tuple[StanceLexicon, Se
 
 
 def load_stance_lexicon(spark: SparkSession, base_dir: str) -> StanceLexicon:
-    df = read_table(spark, base_dir, "stance_phrases").select("label", "phrase")
-    return stance_lexicon_from_rows(
-        [(r["label"], r["phrase"]) for r in collect_bounded(df, "stance_phrases")]
-    )
+    return load_lexicons(spark, base_dir)[0]
 
 
 def load_sentiment_lexicon(spark: SparkSession, base_dir: str) -> SentimentLexicon:
