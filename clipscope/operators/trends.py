@@ -216,3 +216,12 @@ totals AS (SELECT year, sum(n) AS total FROM counts GROUP BY 1)
 SELECT t.year, l.stance, coalesce(c.n, 0) AS comment_count, coalesce(c.n, 0) / t.total AS share
 FROM totals t CROSS JOIN {_LABELS} l LEFT JOIN counts c ON c.year = t.year AND c.stance = l.stance
 """
+
+STANCE_TREND_SERIES_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+m AS (SELECT {COMMENT_MONTH}, stance FROM annotated)
+SELECT make_date(year, month, 1) AS month_start,
+       count(*) FILTER (WHERE stance = 'Pro-Bridge') AS "Pro-Bridge",
+       count(*) FILTER (WHERE stance = 'Pro-Tunnel') AS "Pro-Tunnel"
+FROM m WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
+"""

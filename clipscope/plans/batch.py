@@ -106,6 +106,12 @@ def monthly_stance_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.monthly_stance_pivot(labelled, lex.labels)
 
 
+def stance_trend_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The non-neutral stance counts keyed by the first day of each comment month."""
+    labelled, lex = _labelled(spark, base_dir, cols=("text", "published_at"))
+    return tr.stance_trend_series(tr.monthly_stance_pivot(labelled, lex.labels), lex.labels)
+
+
 def stance_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled, lex = _labelled(spark, base_dir, cols=("text", "published_at"))
     return tr.stance_month_over_month(labelled, lex.labels)
