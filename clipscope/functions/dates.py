@@ -36,7 +36,3 @@ def utc_instant(s: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in hours, as a double."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(3_600_000_000.0)
-
-
-def with_year_month(df, date_col: str = "date"):
-    return df.withColumn("year", F.year(date_col)).withColumn("month", F.month(date_col))

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from clipscope.schemas import COMMENT_COLUMNS, VIDEO_COLUMNS
 
-_FAR = 1 << 62
-
-
 def _page_priority() -> list:
     # Newest landing first, then larger page id, then later position.
     return [

@@ -43,10 +43,3 @@ def dataset_dir(spark: SparkSession, base_dir: str, name: str) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job (streaming sinks, checkpoints, exports)."""
     return f"{output_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point SparkContext checkpoints at the shared folder if they are not set yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{output_root(spark)}/checkpoints")

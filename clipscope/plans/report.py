@@ -80,9 +80,15 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     finally:
         for df in tables["_persisted"]:
             df.unpersist()
-    return report_facts(
+    facts = report_facts(
         spark.read.parquet(f"{out_dir}/video_count"), spark.read.parquet(f"{out_dir}/stance_distribution")
     )
+    return _settled(facts)
+
+
+def _settled(df: DataFrame) -> DataFrame:
+    """A small result held as a local table, so a later run over the same folder cannot remove its files."""
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
 def annotate_comments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +116,8 @@ def partitioned_comment_export(spark: SparkSession, base_dir: str, out_dir: str
     schema = T.StructType(COMMENT_SCHEMA.fields + [T.StructField("year", T.IntegerType()),
                                                     T.StructField("month", T.IntegerType())])
     back = jf.read_partitioned_json(spark, path, schema)
-    return back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per year and month written: bounded by the calendar, not by the data.
+    return _settled(back.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows")))
 
 
 def json_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -128,7 +135,7 @@ def json_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | Non
                 "rows_read", equal.agg(F.count(F.lit(1))).scalar().alias("rows_equal"),
             )
         )
-    return results[0].unionByName(results[1])
+    return _settled(results[0].unionByName(results[1]))
 
 
 # ---- reference SQL (DuckDB) over the corpus tables --------------------------

@@ -170,11 +170,3 @@ def load_stance_lexicon(spark: SparkSession, base_dir: str) -> StanceLexicon:
 
 def load_sentiment_lexicon(spark: SparkSession, base_dir: str) -> SentimentLexicon:
     return load_lexicons(spark, base_dir)[1]
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_source(df: DataFrame, source: str) -> DataFrame:
-    return df.withColumn("source", F.lit(source))
