@@ -28,7 +28,7 @@ from clipscope.schemas import COMMENT_SCHEMA, PAGE_SCHEMA, VIDEO_COLUMNS, VIDEO_
 from clipscope.sources import pages as pg
 from clipscope.sources.pages import accepted_detail_item_sql, comment_item_columns_sql, detail_item_columns_sql
 from clipscope.sources.tables import load_stance_lexicon, table_glob
-from clipscope.streaming.sinks import latest_by_key, latest_epoch, run_to_end
+from clipscope.streaming.sinks import latest_by_group, latest_by_key, run_to_end
 
 FILES_PER_TRIGGER = 1
 
@@ -172,31 +172,74 @@ def stream_sliding_stance_counts(spark: SparkSession, base_dir: str, sink_dir: s
     return latest_by_key(spark, sink_dir, schema, ["window_start", "stance"])
 
 
-def stream_author_sessions(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
-                           checkpoint_dir: str | None = None, gap: str = "30 minutes") -> DataFrame:
-    """Each author's activity sessions: comments less than ``gap`` apart share a session.
+SESSION_SCHEMA = T.StructType([
+    T.StructField("author", T.StringType()), T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("comment_rows", T.LongType()),
+    T.StructField("video_count", T.LongType()),
+])
+
+_SESSION_STATE = T.StructType([
+    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("lasts", T.ArrayType(T.LongType())),
+    T.StructField("rows", T.ArrayType(T.LongType())), T.StructField("videos", T.ArrayType(T.ArrayType(T.StringType()))),
+])
 
-    Session windows merge when a late comment bridges two sessions, so the
-    job keeps the complete session table (``complete`` mode).
+
+def stream_author_sessions(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
+                           checkpoint_dir: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Each author's activity sessions: comments less than ``gap_minutes`` apart share a session.
+
+    A stateful operator keeps, per author, a summary of each session (first
+    and last instant, rows, videos).  New comments of a micro-batch, late ones
+    included, are merged into those sessions, which may join two sessions
+    into one; the author's updated sessions then replace the earlier ones in
+    the sink.  Only authors seen in a batch are touched.
     """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
     sink_dir, checkpoint_dir = _dirs(spark, "stream_author_sessions", sink_dir, checkpoint_dir)
+    gap = gap_minutes * 60_000_000
     c = read_stream(spark, base_dir, "video_comments", COMMENT_SCHEMA).withColumn(
-        "ts", utc_instant(F.col("published_at"))
+        "ts", F.unix_micros(utc_instant(F.col("published_at")))
     )
-    sessions = (
-        c.where(F.col("ts").isNotNull() & F.col("author").isNotNull())
-        .groupBy("author", F.session_window("ts", gap).alias("s"))
-        .agg(F.count(F.lit(1)).alias("comment_rows"), F.size(F.collect_set("video_id")).cast("long").alias("video_count"))
-        .select("author", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                "comment_rows", "video_count")
+    events = c.where(F.col("ts").isNotNull() & F.col("author").isNotNull()).select("author", "ts", "video_id")
+
+    # Defined here so that it is shipped to Python workers with the job.
+    def merge_sessions(key, batches, state):
+        import pandas as pd
+
+        (author,) = key
+        sessions = []
+        if state.exists:
+            starts, lasts, rows, videos = state.get
+            sessions = [(s, l, r, set(v)) for s, l, r, v in zip(starts, lasts, rows, videos)]
+        for pdf in batches:
+            for ts, vid in zip(pdf["ts"].tolist(), pdf["video_id"].tolist()):
+                sessions.append((ts, ts, 1, {vid} if vid is not None else set()))
+        sessions.sort(key=lambda x: (x[0], x[1]))
+        merged = []
+        for s, l, r, v in sessions:
+            if merged and s - merged[-1][1] < gap:
+                ms, ml, mr, mv = merged[-1]
+                merged[-1] = (ms, max(ml, l), mr + r, mv | v)
+            else:
+                merged.append((s, l, r, set(v)))
+        state.update((
+            [m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged],
+            [sorted(m[3]) for m in merged],
+        ))
+        yield pd.DataFrame({
+            "author": [author] * len(merged),
+            "session_start": pd.to_datetime([m[0] for m in merged], unit="us", utc=True),
+            "session_end": pd.to_datetime([m[1] + gap for m in merged], unit="us", utc=True),
+            "comment_rows": [m[2] for m in merged],
+            "video_count": [len(m[3]) for m in merged],
+        })
+
+    sessions = events.groupBy("author").applyInPandasWithState(
+        merge_sessions, SESSION_SCHEMA, _SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    run_to_end(sessions, "complete", sink_dir, checkpoint_dir)
-    schema = T.StructType([
-        T.StructField("author", T.StringType()), T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()), T.StructField("comment_rows", T.LongType()),
-        T.StructField("video_count", T.LongType()),
-    ])
-    return latest_epoch(spark, sink_dir, schema)
+    run_to_end(sessions, "update", sink_dir, checkpoint_dir)
+    return latest_by_group(spark, sink_dir, SESSION_SCHEMA, ["author"])
 
 
 def stream_landing_health(spark: SparkSession, base_dir: str, sink_dir: str | None = None,

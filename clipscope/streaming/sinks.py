@@ -60,3 +60,16 @@ def latest_epoch(spark: SparkSession, path: str, schema) -> DataFrame:
     df = _read(spark, path, schema)
     newest = df.agg(F.max("epoch")).scalar()
     return df.where(F.col("epoch") == newest).drop("epoch")
+
+
+def latest_by_group(spark: SparkSession, path: str, schema, group_keys) -> DataFrame:
+    """Per group, all rows written by the newest epoch that wrote that group.
+
+    For sinks that replace a group's whole set of rows at once (for example
+    all sessions of one author).
+    """
+    from pyspark.sql import Window
+
+    df = _read(spark, path, schema)
+    newest = F.max("epoch").over(Window.partitionBy(*group_keys))
+    return df.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).drop("_newest", "epoch")

@@ -59,9 +59,10 @@ def test_thread_ingest_newest_landing_wins_across_restarts(spark, scratch):
 COMMENTS = [
     ("v1", "c1", "@a", "tunnel now", 0, "2020-01-01T10:00:00Z"),
     ("v1", "c2", "@a", "bridge", 0, "2020-01-01T10:29:59Z"),
-    ("v2", "c3", "@a", "x", 0, "2020-01-01T10:59:59Z"),
-    ("v1", "c4", "@a", "y", 0, "2020-01-01T11:29:59Z"),
+    ("v2", "c3", "@a", "x", 0, "2020-01-01T10:59:58Z"),
+    ("v1", "c4", "@a", "y", 0, "2020-01-01T11:29:57Z"),
     ("v1", "c5", "@b", "z", 0, "2020-01-03T00:00:00.5Z"),
+    ("v1", "c8", "@b", "z", 0, "2020-01-03T00:30:00.5Z"),
     ("v1", "c6", None, "z", 0, "2020-01-03T00:00:00Z"),
     ("v1", "c7", "@b", "z", 0, "junk"),
     ("v1", "c7", "@b", "z", 0, "junk"),
@@ -78,10 +79,11 @@ def _lexicons(spark, base):
 def test_author_sessions_merge_late_bridging_comment(spark, scratch):
     base = os.path.join(scratch, "in")
     # The bridging comment c3 arrives last and joins the two earlier sessions.
-    _land(spark, base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[0, 1], [3, 4, 5, 6, 7], [2]])
+    _land(spark, base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[0, 1], [3, 4, 5, 6, 7, 8], [2]])
     out = sj.stream_author_sessions(spark, base, f"{scratch}/s", f"{scratch}/ck").orderBy("author", "session_start").collect()
-    assert [(r["author"], r["comment_rows"], r["video_count"]) for r in out] == [("@a", 4, 2), ("@b", 1, 1)]
-    assert out[0]["session_end"] - out[0]["session_start"] == dt.timedelta(minutes=30, seconds=5399)
+    # @b's comments are exactly 30 minutes apart, so they are two sessions.
+    assert [(r["author"], r["comment_rows"], r["video_count"]) for r in out] == [("@a", 4, 2), ("@b", 1, 1), ("@b", 1, 1)]
+    assert out[0]["session_end"] - out[0]["session_start"] == dt.timedelta(minutes=30, seconds=5397)
 
 
 def test_monthly_and_sliding_counts_match_batch(spark, scratch):
@@ -94,7 +96,19 @@ def test_monthly_and_sliding_counts_match_batch(spark, scratch):
     assert sorted(streamed.collect(), key=repr) == sorted(batch.monthly_stance_counts(spark, base).collect(), key=repr)
     sliding = sj.stream_sliding_stance_counts(spark, base, f"{scratch}/w", f"{scratch}/wck")
     rows = sliding.collect()
-    assert sum(r["comment_count"] for r in rows) == 7 * 6
+    assert sum(r["comment_count"] for r in rows) == 7 * 7
     starts = {r["window_start"] for r in rows}
     assert min(starts) == dt.datetime(2019, 12, 26) and all(s.hour == 0 for s in starts)
     assert sliding.where(F.col("stance") == "Pro-Tunnel").agg(F.sum("comment_count")).first()[0] == 7
+
+
+def test_author_sessions_resume_after_restart(spark, scratch):
+    one_base = os.path.join(scratch, "one")
+    _land(spark, one_base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[0, 1], [3, 4, 5, 6, 7, 8], [2]])
+    one = sj.stream_author_sessions(spark, one_base, f"{scratch}/a", f"{scratch}/ack").collect()
+    two_base = os.path.join(scratch, "two")
+    _land(spark, two_base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[0, 1]])
+    sj.stream_author_sessions(spark, two_base, f"{scratch}/b", f"{scratch}/bck")
+    _land(spark, two_base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[3, 4, 5, 6, 7, 8], [2]])
+    two = sj.stream_author_sessions(spark, two_base, f"{scratch}/b", f"{scratch}/bck").collect()
+    assert sorted(one, key=repr) == sorted(two, key=repr)
