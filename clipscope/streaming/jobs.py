@@ -28,7 +28,7 @@ from clipscope.schemas import COMMENT_SCHEMA, PAGE_SCHEMA, VIDEO_COLUMNS, VIDEO_
 from clipscope.sources import pages as pg
 from clipscope.sources.pages import accepted_detail_item_sql, comment_item_columns_sql, detail_item_columns_sql
 from clipscope.sources.tables import load_stance_lexicon, table_glob
-from clipscope.streaming.sinks import latest_by_group, latest_by_key, run_to_end
+from clipscope.streaming.sinks import compact, latest_by_group, latest_by_key, run_to_end
 
 FILES_PER_TRIGGER = 1
 
@@ -74,6 +74,7 @@ def ingest_threads(spark: SparkSession, base_dir: str, sink_dir: str, checkpoint
     values = ["author", "text", "like_count", "published_at"]
     table = _newest_landing(items, ["video_id", "comment_id"], values)
     run_to_end(table, "update", f"{sink_dir}/comments", f"{checkpoint_dir}/comments")
+    compact(spark, f"{sink_dir}/comments", INGESTED_COMMENT_SCHEMA, ["video_id", "comment_id"])
     bad = parsed.where(F.col("reason").isNotNull()).select(
         F.lit("thread").alias("source"), "page_id", "run_id", "request_key", "page_no", "status", "reason", "landed_at"
     )
@@ -125,6 +126,7 @@ def stream_detail_upsert(spark: SparkSession, base_dir: str, sink_dir: str | Non
     items = pg.detail_items_from(parsed.where(F.col("parsed"))).where(F.col("item_reason").isNull())
     table = _newest_landing(items, ["video_id"], VIDEO_COLUMNS[1:])
     run_to_end(table, "update", f"{sink_dir}/videos", f"{checkpoint_dir}/videos")
+    compact(spark, f"{sink_dir}/videos", UPSERTED_VIDEO_SCHEMA, ["video_id"])
     return latest_by_key(spark, f"{sink_dir}/videos", UPSERTED_VIDEO_SCHEMA, ["video_id"]).select(
         *VIDEO_COLUMNS, "landed_at"
     )

@@ -7,6 +7,9 @@ checkpoint this makes a stop and restart equal to one uninterrupted run.
 
 * ``update`` mode outputs only keys whose aggregate changed; the current
   table is, per key, the row of the newest epoch (``latest_by_key``).
+  ``compact`` writes the current table as a snapshot once many epochs have
+  accumulated; readers then read the newest snapshot and only the epochs
+  after it.
 * ``complete`` mode outputs the whole result; the current table is the
   newest epoch (``latest_epoch``).
 """
@@ -40,11 +43,54 @@ def run_to_end(stream: DataFrame, mode: str, sink_path: str, checkpoint: str, na
     q.awaitTermination()
 
 
+SNAPSHOTS = "_snapshots"
+
+
+def _epochs(spark: SparkSession, folder: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("epoch="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[len("epoch="):]))
+    return sorted(out)
+
+
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.sql import types as T
 
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(full).parquet(path)
+    path = path.rstrip("/")
+    snaps = _epochs(spark, f"{path}/{SNAPSHOTS}")
+    if not snaps:
+        return spark.read.schema(full).parquet(path)
+    snap = snaps[-1]
+    base = spark.read.schema(T.StructType(list(schema.fields))).parquet(f"{path}/{SNAPSHOTS}/epoch={snap}")
+    later = spark.read.schema(full).parquet(path).where(F.col("epoch") > snap)
+    return base.withColumn("epoch", F.lit(snap).cast("long")).unionByName(later)
+
+
+def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20) -> bool:
+    """Snapshot the current table when ``min_epochs`` epochs have landed since the last snapshot.
+
+    The snapshot is written under the epoch it covers; a failed snapshot has
+    no success marker and is ignored.  Returns whether a snapshot was written.
+    """
+    path = path.rstrip("/")
+    epochs = _epochs(spark, path)
+    snaps = _epochs(spark, f"{path}/{SNAPSHOTS}")
+    last = snaps[-1] if snaps else -1
+    pending = [e for e in epochs if e > last]
+    if len(pending) < min_epochs:
+        return False
+    current = latest_by_key(spark, path, schema, keys)
+    current.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/epoch={pending[-1]}")
+    return True
 
 
 def latest_by_key(spark: SparkSession, path: str, schema, keys) -> DataFrame:

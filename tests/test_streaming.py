@@ -112,3 +112,17 @@ def test_author_sessions_resume_after_restart(spark, scratch):
     _land(spark, two_base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[3, 4, 5, 6, 7, 8], [2]])
     two = sj.stream_author_sessions(spark, two_base, f"{scratch}/b", f"{scratch}/bck").collect()
     assert sorted(one, key=repr) == sorted(two, key=repr)
+
+
+def test_compaction_keeps_the_current_table(spark, scratch):
+    from clipscope.streaming import sinks
+
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    path = f"{scratch}/sink"
+    for epoch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):
+        sinks.epoch_writer(path)(spark.createDataFrame(rows, schema), epoch)
+        if epoch == 2:
+            assert sinks.compact(spark, path, schema, ["k"], min_epochs=3)
+            assert not sinks.compact(spark, path, schema, ["k"], min_epochs=3)
+    got = {r["k"]: r["v"] for r in sinks.latest_by_key(spark, path, schema, ["k"]).collect()}
+    assert got == {"a": 2, "b": 4, "c": 3}
