@@ -209,32 +209,39 @@ def stream_author_sessions(spark: SparkSession, base_dir: str, sink_dir: str | N
     def merge_sessions(key, batches, state):
         import pandas as pd
 
+        def sweep(items):
+            # items sorted by start: join neighbours closer than the gap.
+            merged = []
+            for s, l, r, v in items:
+                if merged and s - merged[-1][1] < gap:
+                    ms, ml, mr, mv = merged[-1]
+                    merged[-1] = (ms, max(ml, l), mr + r, mv | v)
+                else:
+                    merged.append((s, l, r, set(v)))
+            return merged
+
         (author,) = key
         sessions = []
         if state.exists:
             starts, lasts, rows, videos = state.get
             sessions = [(s, l, r, set(v)) for s, l, r, v in zip(starts, lasts, rows, videos)]
         for pdf in batches:
-            for ts, vid in zip(pdf["ts"].tolist(), pdf["video_id"].tolist()):
-                sessions.append((ts, ts, 1, {vid} if vid is not None else set()))
-        sessions.sort(key=lambda x: (x[0], x[1]))
-        merged = []
-        for s, l, r, v in sessions:
-            if merged and s - merged[-1][1] < gap:
-                ms, ml, mr, mv = merged[-1]
-                merged[-1] = (ms, max(ml, l), mr + r, mv | v)
-            else:
-                merged.append((s, l, r, set(v)))
+            # Each Arrow chunk is folded in as it arrives, so memory follows the
+            # number of sessions, not the number of comments of a busy author.
+            chunk = pdf.sort_values("ts")
+            items = [(ts, ts, 1, {vid} if vid is not None else set())
+                     for ts, vid in zip(chunk["ts"].tolist(), chunk["video_id"].tolist())]
+            sessions = sweep(sorted(sessions + sweep(items), key=lambda x: (x[0], x[1])))
         state.update((
-            [m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged],
-            [sorted(m[3]) for m in merged],
+            [m[0] for m in sessions], [m[1] for m in sessions], [m[2] for m in sessions],
+            [sorted(m[3]) for m in sessions],
         ))
         yield pd.DataFrame({
-            "author": [author] * len(merged),
-            "session_start": pd.to_datetime([m[0] for m in merged], unit="us", utc=True),
-            "session_end": pd.to_datetime([m[1] + gap for m in merged], unit="us", utc=True),
-            "comment_rows": [m[2] for m in merged],
-            "video_count": [len(m[3]) for m in merged],
+            "author": [author] * len(sessions),
+            "session_start": pd.to_datetime([m[0] for m in sessions], unit="us", utc=True),
+            "session_end": pd.to_datetime([m[1] + gap for m in sessions], unit="us", utc=True),
+            "comment_rows": [m[2] for m in sessions],
+            "video_count": [len(m[3]) for m in sessions],
         })
 
     sessions = events.groupBy("author").applyInPandasWithState(

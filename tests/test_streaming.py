@@ -126,3 +126,17 @@ def test_compaction_keeps_the_current_table(spark, scratch):
             assert not sinks.compact(spark, path, schema, ["k"], min_epochs=3)
     got = {r["k"]: r["v"] for r in sinks.latest_by_key(spark, path, schema, ["k"]).collect()}
     assert got == {"a": 2, "b": 4, "c": 3}
+
+
+def test_author_sessions_do_not_depend_on_chunk_size(spark, scratch):
+    base = os.path.join(scratch, "in")
+    _land(spark, base, "video_comments", COMMENTS, COMMENT_SCHEMA, [[0, 1, 2, 3, 4, 5, 6, 7, 8]])
+    whole = sj.stream_author_sessions(spark, base, f"{scratch}/a", f"{scratch}/ack").collect()
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        small = sj.stream_author_sessions(spark, base, f"{scratch}/b", f"{scratch}/bck").collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    assert sorted(whole, key=repr) == sorted(small, key=repr)
+    assert sum(r["comment_rows"] for r in whole) == 6
