@@ -22,9 +22,8 @@ from clipscope.sources.tables import StanceLexicon
 
 NEUTRAL = "Neutral"
 
-# Phrase lists of the original news-topic pipeline, kept as a preset so its
-# labels can be reproduced: the first list is "Pro-Palestine", the second
-# "Pro-Israel".
+# A preset for a news-topic debate, usable in place of a lexicon table: the
+# first list is "Pro-Palestine", the second "Pro-Israel".
 NEWS_TOPIC_PRESET = StanceLexicon({
     "Pro-Palestine": (
         "free palestine", "gaza", "genocide", "occupation", "apartheid", "save palestine",
