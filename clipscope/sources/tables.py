@@ -96,27 +96,29 @@ def stance_lexicon_from_rows(rows) -> StanceLexicon:
 _LEXICON_TABLES = ("stance_phrases", "polarity_words", "intensifier_words", "negator_words")
 
 
-def _lexicon_rows(spark: SparkSession, base_dir: str) -> dict[str, list]:
-    """All four lexicon tables in one small Spark job, grouped by table."""
-    parts = [
-        read_table(spark, base_dir, "stance_phrases").select(
-            F.lit("stance_phrases").alias("t"), F.col("label").alias("a"), F.col("phrase").alias("b"),
-            F.lit(None).cast("double").alias("x")),
-        read_table(spark, base_dir, "polarity_words").select(
-            F.lit("polarity_words").alias("t"), F.col("word").alias("a"), F.lit(None).cast("string").alias("b"),
-            F.col("polarity").cast("double").alias("x")),
-        read_table(spark, base_dir, "intensifier_words").select(
-            F.lit("intensifier_words").alias("t"), F.col("word").alias("a"), F.lit(None).cast("string").alias("b"),
-            F.col("factor").cast("double").alias("x")),
-        read_table(spark, base_dir, "negator_words").select(
-            F.lit("negator_words").alias("t"), F.col("word").alias("a"), F.lit(None).cast("string").alias("b"),
-            F.lit(None).cast("double").alias("x")),
-    ]
+def _lexicon_rows(spark: SparkSession, base_dir: str, present) -> dict[str, list]:
+    """The lexicon tables that exist, in one small Spark job, grouped by table."""
+    def one(t: str, a: str, b: str | None, x: str | None) -> DataFrame:
+        return read_table(spark, base_dir, t).select(
+            F.lit(t).alias("t"), F.col(a).alias("a"),
+            (F.col(b) if b else F.lit(None).cast("string")).alias("b"),
+            (F.col(x).cast("double") if x else F.lit(None).cast("double")).alias("x"),
+        )
+
+    columns = {
+        "stance_phrases": ("label", "phrase", None),
+        "polarity_words": ("word", None, "polarity"),
+        "intensifier_words": ("word", None, "factor"),
+        "negator_words": ("word", None, None),
+    }
+    out: dict[str, list] = {t: [] for t in _LEXICON_TABLES}
+    parts = [one(t, *columns[t]) for t in _LEXICON_TABLES if t in present]
+    if not parts:
+        return out
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
     rows = collect_bounded(df, "the lexicon tables", limit=4 * MAX_LEXICON_ROWS)
-    out: dict[str, list] = {t: [] for t in _LEXICON_TABLES}
     for r in rows:
         out[r["t"]].append(r)
     for t, lst in out.items():
@@ -136,6 +138,9 @@ def _lexicon_version(spark: SparkSession, base_dir: str) -> tuple:
     for t in _LEXICON_TABLES:
         path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{t}.parquet")
         fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            stamps.append((t, None, None))
+            continue
         st = fs.getFileStatus(path)
         stamps.append((t, st.getModificationTime(), st.getLen()))
     return tuple(stamps)
@@ -145,16 +150,19 @@ def load_lexicons(spark: SparkSession, base_dir: str) -> tuple[StanceLexicon, Se
     """The stance and sentiment lexicons of a corpus folder, read in one job.
 
     Lexicons are small reference tables that many jobs of a session read; they
-    are kept per session and folder until a table's files change.
+    are kept per session and folder until a table's files change.  A missing
+    lexicon table counts as empty.
     """
-    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), _lexicon_version(spark, base_dir))
+    version = _lexicon_version(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), version)
     if key not in _LEXICON_CACHE:
-        _LEXICON_CACHE[key] = _read_lexicons(spark, base_dir)
+        present = {t for t, stamp, _ in version if stamp is not None}
+        _LEXICON_CACHE[key] = _read_lexicons(spark, base_dir, present)
     return _LEXICON_CACHE[key]
 
 
-def _read_lexicons(spark: SparkSession, base_dir: str) -> tuple[StanceLexicon, SentimentLexicon]:
-    rows = _lexicon_rows(spark, base_dir)
+def _read_lexicons(spark: SparkSession, base_dir: str, present) -> tuple[StanceLexicon, SentimentLexicon]:
+    rows = _lexicon_rows(spark, base_dir, present)
     stance = stance_lexicon_from_rows([(r["a"], r["b"]) for r in rows["stance_phrases"]])
     sentiment = SentimentLexicon(
         polarity={r["a"]: float(r["x"]) for r in rows["polarity_words"] if r["a"] is not None and r["x"] is not None},

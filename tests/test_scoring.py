@@ -106,3 +106,16 @@ def test_batched_stance_equals_compiled(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t")))
     out = df.select(stance_label(F.col("c"), lex).alias("a"), stance_label_batched(F.col("c"), lex).alias("b"))
     assert all(r["a"] == r["b"] for r in out.collect())
+
+
+def test_missing_lexicon_tables_count_as_empty(spark, scratch):
+    from clipscope.plans import batch
+
+    base = f"{scratch}/only_stance"
+    spark.createDataFrame([("Pro-Tunnel", "tunnel")], "label string, phrase string").write.parquet(f"{base}/stance_phrases.parquet")
+    spark.createDataFrame([("v", "c", "a", "Tunnel!", 0, "2020-01-01T00:00:00Z")],
+                          "video_id string, comment_id string, author string, text string, like_count bigint, "
+                          "published_at string").write.parquet(f"{base}/video_comments.parquet")
+    assert [r["stance"] for r in batch.stance_label(spark, base).collect()] == ["Pro-Tunnel"]
+    with pytest.raises(ValueError):
+        batch.sentiment_score(spark, base)
