@@ -8,6 +8,7 @@ change are keyword arguments with the defaults the reports use.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from clipscope.operators import topics as tp
 from clipscope.operators import trends as tr
 from clipscope.operators import upsert as up
 from clipscope.sources import pages as pg
-from clipscope.sources.tables import load_lexicons, load_sentiment_lexicon, load_stance_lexicon, read_table, spread
+from clipscope.sources.tables import load_lexicons, load_sentiment_lexicon, load_stance_lexicon, read_table, settle, spread
 
 
 def _videos(spark, base_dir):
@@ -218,9 +219,16 @@ def _docs(spark, base_dir, cols=("video_id", "comment_id")):
 
 
 def approx_term_frequencies(spark: SparkSession, base_dir: str, eps: float = 0.001) -> DataFrame:
-    docs = _docs(spark, base_dir, cols=())
-    tokens = docs.select(F.explode("filtered_words").alias("term"))
-    return sk.approx_term_frequencies(tokens, _bounded_vocabulary(spark, base_dir), eps)
+    """Count-min estimates of every vocabulary term; text is tokenized once for both passes."""
+    docs = _docs(spark, base_dir, cols=()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vocab = spark.createDataFrame(tp.vocabulary(docs).collect(),
+                                      "term_index int, term string, total_count bigint, doc_count bigint")
+        tokens = docs.select(F.explode("filtered_words").alias("term"))
+        # One row per vocabulary term: at most the vocabulary size.
+        return settle(sk.approx_term_frequencies(tokens, vocab, eps), "term estimates", tp.VOCAB_SIZE)
+    finally:
+        docs.unpersist()
 
 
 # ---- quality -----------------------------------------------------------------------

@@ -22,7 +22,7 @@ from clipscope.operators import stance_reports as sr
 from clipscope.operators import trends as tr
 from clipscope.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA, VIDEO_SCHEMA
 from clipscope.sources import json_files as jf
-from clipscope.sources.tables import load_lexicons, read_table, spread
+from clipscope.sources.tables import load_lexicons, read_table, settle, spread
 
 REPORT_TABLES = ("monthly_video_volume", "monthly_stance_pivot", "daily_sentiment", "top_channels",
                  "stance_distribution")
@@ -88,7 +88,8 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def _settled(df: DataFrame) -> DataFrame:
     """A small result held as a local table, so a later run over the same folder cannot remove its files."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+    # Facts are one row, round-trip results two, export counts one per written month.
+    return settle(df, "a job summary", 100_000)
 
 
 def annotate_comments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -59,6 +59,15 @@ def collect_bounded(df: DataFrame, what: str, limit: int = MAX_LEXICON_ROWS) ->
     return rows
 
 
+def settle(df: DataFrame, what: str, limit: int) -> DataFrame:
+    """Hold a result with a known bound (at most ``limit`` rows) as a local table.
+
+    Used for small results computed from cached inputs, so the inputs can be
+    released, and for results whose files a later run may replace.
+    """
+    return df.sparkSession.createDataFrame(collect_bounded(df, what, limit), df.schema)
+
+
 @dataclass(frozen=True)
 class StanceLexicon:
     """Stance labels and their phrases, each phrase listed once per label."""
