@@ -225,3 +225,13 @@ SELECT make_date(year, month, 1) AS month_start,
        count(*) FILTER (WHERE stance = 'Pro-Tunnel') AS "Pro-Tunnel"
 FROM m WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month
 """
+
+MONTHLY_STANCE_PIVOT_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+m AS (SELECT {COMMENT_MONTH}, stance FROM annotated)
+SELECT year, month,
+       count(*) FILTER (WHERE stance = 'Neutral') AS "Neutral",
+       count(*) FILTER (WHERE stance = 'Pro-Bridge') AS "Pro-Bridge",
+       count(*) FILTER (WHERE stance = 'Pro-Tunnel') AS "Pro-Tunnel"
+FROM m GROUP BY year, month ORDER BY year NULLS FIRST, month NULLS FIRST
+"""
