@@ -18,7 +18,6 @@ from clipscope.functions.dates import calendar_date
 from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, COMMENT_MONTH
 from clipscope.operators import annotate as an
 from clipscope.operators import engagement as eg
-from clipscope.operators import stance_reports as sr
 from clipscope.operators import trends as tr
 from clipscope.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA, VIDEO_SCHEMA
 from clipscope.sources import json_files as jf
@@ -47,21 +46,54 @@ def report_facts(video_count: DataFrame, distribution: DataFrame) -> DataFrame:
 
 
 def analysis_tables(videos: DataFrame, comments: DataFrame, stance_lexicon, sentiment_lexicon) -> dict[str, DataFrame]:
-    """The report's side tables, from narrow persisted copies of both inputs."""
-    narrow_c = an.with_stance(
-        an.with_sentiment(comments.select("text", "published_at"), sentiment_lexicon), stance_lexicon
-    ).select("published_at", "stance", "sentiment_score").persist(StorageLevel.MEMORY_AND_DISK)
-    narrow_v = videos.select("published_at", "channel_title", "view_count", "video_id").persist(
-        StorageLevel.MEMORY_AND_DISK
+    """The report's side tables, from one aggregate of each input at a small grain.
+
+    Comments are reduced in one pass to (day, stance) counts and score sums,
+    and videos to (year, month, channel) counts and view sums; every side
+    table is derived from those small aggregates, which are the only data
+    kept in memory.
+    """
+    labelled = an.with_stance(an.with_sentiment(comments.select("text", "published_at"), sentiment_lexicon),
+                              stance_lexicon)
+    day_stance = (
+        labelled.select(calendar_date(F.col("published_at")).alias("date"), "stance", "sentiment_score")
+        .groupBy("date", "stance")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("sentiment_score").alias("s"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    month_channel = (
+        videos.select(calendar_date(F.col("published_at")).alias("d"), "channel_title", "view_count", "video_id")
+        .groupBy(F.year("d").alias("year"), F.month("d").alias("month"), "channel_title")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("view_count").alias("views"), F.count("video_id").alias("ids"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    labels = tr.stance_columns(stance_lexicon.labels)
+    pivot = (
+        day_stance.groupBy(F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(*[F.coalesce(F.sum(F.when(F.col("stance") == F.lit(c), F.col("n"))), F.lit(0)).cast("long").alias(c)
+               for c in labels])
+        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
+    )
+    daily = (
+        day_stance.groupBy("date")
+        .agg((F.sum("s") / F.sum("n")).alias("sentiment_score"), F.sum("n").cast("long").alias("comment_rows"))
+        .orderBy(F.col("date").asc_nulls_first())
+    )
+    volume = (
+        month_channel.groupBy("year", "month").agg(F.sum("n").cast("long").alias("video_count"))
+        .orderBy(F.col("year").asc_nulls_first(), F.col("month").asc_nulls_first())
+    )
+    influence = month_channel.groupBy("channel_title").agg(
+        F.sum("views").cast("long").alias("total_views"), F.sum("ids").cast("long").alias("video_count")
     )
     return {
-        "monthly_video_volume": tr.monthly_video_volume(narrow_v),
-        "monthly_stance_pivot": tr.monthly_stance_pivot(narrow_c, stance_lexicon.labels),
-        "daily_sentiment": tr.daily_sentiment(narrow_c),
-        "top_channels": eg.top_channels(eg.channel_influence(narrow_v), 10),
-        "stance_distribution": sr.stance_distribution(narrow_c),
-        "_video_count": narrow_v.agg(F.count(F.lit(1)).alias("video_count")),
-        "_persisted": [narrow_c, narrow_v],
+        "monthly_video_volume": volume,
+        "monthly_stance_pivot": pivot,
+        "daily_sentiment": daily,
+        "top_channels": eg.top_channels(influence, 10),
+        "stance_distribution": day_stance.groupBy("stance").agg(F.sum("n").cast("long").alias("comment_count")),
+        "_video_count": month_channel.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("video_count")),
+        "_persisted": [day_stance, month_channel],
     }
 
 

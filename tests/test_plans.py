@@ -1,6 +1,5 @@
 """Physical-plan properties that keep the jobs fast at scale."""
 
-from pyspark.sql import functions as F
 
 from clipscope.operators import annotate as an
 from clipscope.operators import engagement as eg

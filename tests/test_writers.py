@@ -52,8 +52,10 @@ def test_report_side_tables_equal_the_queries(spark, odd, scratch):
                       ("daily_sentiment", batch.daily_sentiment),
                       ("top_channels", batch.top_channels),
                       ("stance_distribution", batch.stance_distribution)]:
-        written = spark.read.parquet(f"{scratch}/r/{name}")
-        assert sorted(written.collect(), key=repr) == sorted(job(spark, odd).collect(), key=repr), name
+        written = _rounded(spark.read.parquet(f"{scratch}/r/{name}"))
+        assert written == _rounded(job(spark, odd)), name
+        assert [f.simpleString() for f in spark.read.parquet(f"{scratch}/r/{name}").schema.fields] == [
+            f.simpleString() for f in job(spark, odd).schema.fields], name
     dist = batch.dominant_stance(spark, odd).first()
     assert (facts["top_stance"], facts["top_stance_count"]) == (dist["stance"], dist["comment_count"])
 
@@ -72,3 +74,7 @@ def test_project_rename_and_fill_zero(spark):
     out = sel.fill_zero(sel.project_rename(df, {"y": "year", "first": "a", "second": F.col("b") * 2, "s": "s"}),
                         ["first", "second"]).collect()
     assert [tuple(r) for r in out] == [(2020, 0, 0, "x"), (None, 3, 2, None)]
+
+
+def _rounded(df):
+    return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
