@@ -1,9 +1,10 @@
 """The analysis report and the jobs that write whole tables.
 
-``analysis_report`` scans each input table once: it persists a narrow
-annotated copy of the comments (date, stance, score) and a narrow copy of the
-videos, writes the tables behind the report's charts, and returns its
-headline facts computed from the written tables.
+``analysis_report`` scans each input table once: comments are reduced to
+(day, stance) counts and score sums and videos to (year, month, channel)
+counts and view sums, every table behind the report's charts is derived
+from those small aggregates, and the headline facts are computed from the
+written tables.
 """
 
 from __future__ import annotations
