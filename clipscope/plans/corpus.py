@@ -63,12 +63,20 @@ def corpus_parts(search: DataFrame, detail: DataFrame, thread: DataFrame,
 
 
 def build_corpus(parts: CorpusParts, out_dir: str) -> dict[str, int]:
-    """Write quarantine, videos and comments tables below ``out_dir``; returns records written per table."""
+    """Write quarantine, videos and comments tables below ``out_dir``.
+
+    Returns the records written per table and also writes them as the
+    ``record_counts`` table (table_name, records) beside the outputs.
+    """
+    out_dir = out_dir.rstrip("/")
     counts = {}
+    spark = parts.comments.sparkSession
     for name, df in (("quarantine", parts.quarantine), ("videos", parts.videos), ("comments", parts.comments)):
-        path = f"{out_dir.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = df.sparkSession.read.parquet(path).count()
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        counts[name] = spark.read.parquet(f"{out_dir}/{name}").count()
+    spark.createDataFrame(sorted(counts.items()), "table_name string, records bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/record_counts")
     return counts
 
 

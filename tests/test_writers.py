@@ -78,3 +78,13 @@ def test_project_rename_and_fill_zero(spark):
 
 def _rounded(df):
     return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
+
+
+def test_corpus_build_reports_records_written(spark, odd, scratch):
+    from clipscope.plans import corpus
+
+    comments = corpus.collect_corpus(spark, odd, out_dir=f"{scratch}/c")
+    counts = {r["table_name"]: r["records"] for r in spark.read.parquet(f"{scratch}/c/record_counts").collect()}
+    assert counts["comments"] == comments.count()
+    assert counts["videos"] == spark.read.parquet(f"{scratch}/c/videos").count()
+    assert counts["quarantine"] == spark.read.parquet(f"{scratch}/c/quarantine").count() > 0
