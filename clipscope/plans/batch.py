@@ -12,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipscope import paths
 from clipscope.functions import text as tx
 from clipscope.operators import annotate as an
 from clipscope.operators import engagement as eg
@@ -287,8 +288,15 @@ def flatten_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return pg.flatten_search_pages(_pages(spark, base_dir, "search_pages"))
 
 
-def flatten_video_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pg.flatten_video_details(_pages(spark, base_dir, "detail_pages"))
+def flatten_video_details(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Accepted detail items as video records; rejected items go to a quarantine table with a reason.
+
+    The quarantine table is replaced on every run over the same input folder.
+    """
+    pages = _pages(spark, base_dir, "detail_pages")
+    target = quarantine_dir or paths.dataset_dir(spark, base_dir, "detail_item_quarantine")
+    pg.rejected_detail_items(pages).write.mode("overwrite").parquet(target)
+    return pg.flatten_video_details(pages)
 
 
 def flatten_comment_threads(spark: SparkSession, base_dir: str) -> DataFrame:

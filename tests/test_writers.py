@@ -88,3 +88,14 @@ def test_corpus_build_reports_records_written(spark, odd, scratch):
     assert counts["comments"] == comments.count()
     assert counts["videos"] == spark.read.parquet(f"{scratch}/c/videos").count()
     assert counts["quarantine"] == spark.read.parquet(f"{scratch}/c/quarantine").count() > 0
+
+
+def test_detail_flattening_quarantines_rejected_items(spark, odd, scratch):
+    from clipscope.sources import pages
+
+    out = batch.flatten_video_details(spark, odd, quarantine_dir=f"{scratch}/q")
+    rejected = spark.read.parquet(f"{scratch}/q")
+    expected = pages.rejected_detail_items(spark.read.parquet(f"{odd}/detail_pages.parquet"))
+    assert sorted(rejected.collect()) == sorted(expected.collect())
+    assert set(r["reason"] for r in rejected.collect()) <= {"missing_id", "missing_content_details", "null_item"}
+    assert out.count() > 0
