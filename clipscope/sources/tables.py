@@ -24,18 +24,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` tasks when it arrives as fewer.
+    """Spread ``df`` over the cluster when it arrives as far fewer tasks than there are cores.
 
     A table stored as a few unsplittable files (one Parquet row group each)
     scans as a few tasks, which would leave the per-row text work of a job on
-    a few cores.  Large inputs already scan as many splits and pass through
-    unchanged; the default minimum is the cluster's default parallelism.
+    a few cores.  Only scans with fewer than half the default parallelism are
+    redistributed (round-robin, carrying just the selected columns); inputs
+    that already scan as many splits pass through without a shuffle.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    parallelism = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > parallelism:
         return df
-    return df.repartition(target)
+    return df.repartition(parallelism)
 
 
 def read_spread(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:

@@ -60,3 +60,12 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
 
 def _rows(df):
     return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
+
+
+def test_spread_only_redistributes_few_split_inputs(spark):
+    from clipscope.sources.tables import spread
+
+    few = spark.range(100).coalesce(1)
+    assert spread(few, 8).rdd.getNumPartitions() == 8
+    many = spark.range(100).repartition(6)
+    assert spread(many, 8) is many
