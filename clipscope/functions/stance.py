@@ -94,6 +94,8 @@ def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
 def matched_phrases(clean: Column, lexicon: StanceLexicon) -> Column:
     """Array of ``struct(label, phrase)`` for every lexicon phrase found in ``clean``."""
     pairs = lexicon.pairs()
+    if len(pairs) > MAX_COMPILED_PHRASES:
+        return matched_phrases_batched(clean, lexicon)
     if not pairs:
         return F.array().cast("array<struct<label:string,phrase:string>>")
     arr = F.array(*[
@@ -144,3 +146,37 @@ def stance_label_batched(clean: Column, lexicon: StanceLexicon) -> Column:
             yield pd.Series([decide(t) for t in batch], dtype=object)
 
     return label(clean)
+
+
+def matched_phrases_batched(clean: Column, lexicon: StanceLexicon) -> Column:
+    """The same matches found in Arrow batches with a multi-phrase automaton, in lexicon order."""
+    from pyspark.sql.functions import pandas_udf
+
+    pairs = lexicon.pairs()
+
+    # Defined here so that it is shipped to Python workers with the job.
+    @pandas_udf("array<struct<label:string,phrase:string>>")
+    def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        try:
+            import ahocorasick
+        except ImportError:
+            ahocorasick = None
+        if ahocorasick is not None:
+            automaton = ahocorasick.Automaton()
+            for key, (_, phrase) in enumerate(pairs):
+                automaton.add_word(phrase, key)
+            automaton.make_automaton()
+
+            def found(text):
+                return sorted({key for _, key in automaton.iter(text)})
+        else:
+            def found(text):
+                return [key for key, (_, phrase) in enumerate(pairs) if phrase in text]
+
+        for batch in batches:
+            yield pd.Series([
+                [] if t is None else [{"label": pairs[k][0], "phrase": pairs[k][1]} for k in found(t)]
+                for t in batch
+            ], dtype=object)
+
+    return matches(clean)

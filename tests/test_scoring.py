@@ -119,3 +119,14 @@ def test_missing_lexicon_tables_count_as_empty(spark, scratch):
     assert [r["stance"] for r in batch.stance_label(spark, base).collect()] == ["Pro-Tunnel"]
     with pytest.raises(ValueError):
         batch.sentiment_score(spark, base)
+
+
+def test_batched_phrase_matches_equal_compiled(spark):
+    from clipscope.functions.stance import matched_phrases, matched_phrases_batched
+
+    lex = StanceLexicon({"A": ("bore", "dig it"), "B": ("span", "toll free")})
+    texts = ["bored span", "dig it toll free bore", "", None, "nothing here", "spanspan"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t")))
+    out = df.select(matched_phrases(F.col("c"), lex).alias("a"), matched_phrases_batched(F.col("c"), lex).alias("b"))
+    for r in out.collect():
+        assert [tuple(x) for x in (r["a"] or [])] == [tuple(x) for x in (r["b"] or [])]

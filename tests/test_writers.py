@@ -99,3 +99,19 @@ def test_detail_flattening_quarantines_rejected_items(spark, odd, scratch):
     assert sorted(rejected.collect()) == sorted(expected.collect())
     assert set(r["reason"] for r in rejected.collect()) <= {"missing_id", "missing_content_details", "null_item"}
     assert out.count() > 0
+
+
+def test_keyword_window_search_rules(spark):
+    rows = [
+        ("a", "Harbour CROSSING news", None, "2019-06-01T00:00:00Z"),
+        ("b", "harbour", "the crossing", "2019-12-31T23:59:59Z"),
+        ("c", None, "harbourcrossing", "2019-01-01T00:00:00.000Z"),
+        ("d", "harbour crossing", "", "2020-01-01T00:00:00Z"),
+        ("e", "harbour crossing", "", "2019-06-01 10:00"),
+        ("f", "harbour", None, "2019-06-01T00:00:00Z"),
+        ("g", "harbour crossing", None, None),
+    ]
+    df = sel.conform_video_schema(spark.createDataFrame(rows, "video_id string, title string, description string, published_at string"))
+    got = sorted(r["video_id"] for r in sel.keyword_window_search(
+        df, "Harbour  Crossing", "2019-01-01T00:00:00Z", "2019-12-31T23:59:59Z").collect())
+    assert got == ["a", "b", "c"]
