@@ -67,3 +67,43 @@ def test_term_estimates_are_one_sided_and_bounded(spark, folder):
     for term, n in vocab.items():
         assert n == total[term]
         assert n <= est[term] <= n + 0.001 * tokens
+
+
+def test_sample_is_a_one_percent_bernoulli_sample(spark, data_root):
+    import math
+
+    folder = os.path.join(data_root, "sf0.1")
+    exact = {r["stance"]: r["comment_count"] for r in batch.stance_distribution(spark, folder).collect()}
+    n = sum(exact.values())
+    got = batch.sampled_stance_distribution(spark, folder).collect()
+    sampled = sum(r["sampled_rows"] for r in got)
+    assert abs(sampled - 0.01 * n) <= 4 * math.sqrt(n * 0.01 * 0.99)
+    for r in got:
+        assert r["estimated_count"] == pytest.approx(r["sampled_rows"] / 0.01)
+        assert abs(r["estimated_count"] - exact[r["stance"]]) <= 4 * math.sqrt(99 * exact[r["stance"]])
+
+
+def test_document_topic_mix_laws(spark, data_root):
+    from clipscope.plans import topic_jobs
+
+    folder = os.path.join(data_root, "odd")
+    mix = topic_jobs.document_topic_mix(spark, folder)
+    docs = topic_jobs.comment_documents(spark, folder)
+    vocab = {r["term"] for r in batch.vocabulary(spark, folder).collect()}
+    words = [r["filtered_words"] for r in docs.collect()]
+    weights = [r["topic_weights"] for r in mix.collect()]
+    assert len(weights) == len(words) == read_table(spark, folder, "video_comments").count()
+    seen = {}
+    for w in weights:
+        assert len(w) == 5 and all(0.0 <= x <= 1.0 for x in w)
+        assert sum(w) == pytest.approx(1.0, abs=1e-6) or sum(w) == 0.0
+    for toks, w in zip(words, weights):
+        has_term = any(t in vocab for t in toks)
+        assert (sum(w) > 0) == has_term
+    # Equal documents get equal mixes: score documents keeping their tokens.
+    tm, cached = topic_jobs.fit_comment_topics(spark, folder)
+    cached.unpersist()
+    by_doc = defaultdict(set)
+    for r in tm.topic_mix(docs).select("filtered_words", "topic_weights").collect():
+        by_doc[tuple(r["filtered_words"])].add(tuple(round(x, 9) for x in r["topic_weights"]))
+    assert all(len(v) == 1 for v in by_doc.values())
