@@ -24,6 +24,7 @@ from clipscope.operators import topics as tp
 from clipscope.operators import trends as tr
 from clipscope.operators import upsert as up
 from clipscope.sources import pages as pg
+from clipscope.sources import store
 from clipscope.sources.tables import load_lexicons, load_sentiment_lexicon, load_stance_lexicon, read_table, settle, spread
 
 
@@ -291,11 +292,11 @@ def flatten_search_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def flatten_video_details(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Accepted detail items as video records; rejected items go to a quarantine table with a reason.
 
-    The quarantine table is replaced on every run over the same input folder.
+    Each run writes the quarantine as a new generation of its folder.
     """
     pages = _pages(spark, base_dir, "detail_pages")
     target = quarantine_dir or paths.dataset_dir(spark, base_dir, "detail_item_quarantine")
-    pg.rejected_detail_items(pages).write.mode("overwrite").parquet(target)
+    store.replace_table(pg.rejected_detail_items(pages), target)
     return pg.flatten_video_details(pages)
 
 

@@ -72,10 +72,10 @@ def build_corpus(parts: CorpusParts, out_dir: str) -> dict[str, int]:
     counts = {}
     spark = parts.comments.sparkSession
     for name, df in (("quarantine", parts.quarantine), ("videos", parts.videos), ("comments", parts.comments)):
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
         counts[name] = spark.read.parquet(f"{out_dir}/{name}").count()
     spark.createDataFrame(sorted(counts.items()), "table_name string, records bigint").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(f"{out_dir}/record_counts")
     return counts
 

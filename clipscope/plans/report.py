@@ -22,6 +22,7 @@ from clipscope.operators import engagement as eg
 from clipscope.operators import trends as tr
 from clipscope.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA, VIDEO_SCHEMA
 from clipscope.sources import json_files as jf
+from clipscope.sources import store
 from clipscope.sources.tables import load_lexicons, read_table, settle, spread
 
 REPORT_TABLES = ("monthly_video_volume", "monthly_stance_pivot", "daily_sentiment", "top_channels",
@@ -108,8 +109,8 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     )
     try:
         for name in REPORT_TABLES:
-            tables[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        tables["_video_count"].write.mode("overwrite").parquet(f"{out_dir}/video_count")
+            tables[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        tables["_video_count"].write.mode("errorifexists").parquet(f"{out_dir}/video_count")
     finally:
         for df in tables["_persisted"]:
             df.unpersist()
@@ -131,17 +132,19 @@ def annotate_comments(spark: SparkSession, base_dir: str, out_dir: str | None =
     annotated = an.annotate_comments(
         spread(read_table(spark, base_dir, "video_comments")), *load_lexicons(spark, base_dir),
     )
-    annotated.write.mode("overwrite").parquet(path)
+    annotated.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
 def partitioned_comment_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export comments as JSON partitioned by comment year and month; returns rows per partition.
 
-    The export folder is stable for an input folder, so a re-run replaces the
-    earlier export.  The counts are read back from what was written.
+    Each run writes a new generation of the export folder (stable for an
+    input folder), which replaces the earlier export for readers of the
+    newest finished generation; nothing earlier is removed.  The counts are
+    read back from what was written.
     """
-    path = out_dir or paths.dataset_dir(spark, base_dir, "comment_export")
+    path = store.next_generation_path(spark, out_dir or paths.dataset_dir(spark, base_dir, "comment_export"))
     comments = read_table(spark, base_dir, "video_comments").select(*COMMENT_COLUMNS)
     d = calendar_date(F.col("published_at"))
     jf.write_partitioned_json(
@@ -155,8 +158,12 @@ def partitioned_comment_export(spark: SparkSession, base_dir: str, out_dir: str
 
 
 def json_corpus_roundtrip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save videos and comments as JSON arrays, read them back with declared schemas, and compare."""
-    out_dir = (out_dir or paths.dataset_dir(spark, base_dir, "json_corpus")).rstrip("/")
+    """Save videos and comments as JSON arrays, read them back with declared schemas, and compare.
+
+    Each run writes a new generation of the folder, replacing the earlier
+    files for readers of the newest finished generation.
+    """
+    out_dir = store.next_generation_path(spark, out_dir or paths.dataset_dir(spark, base_dir, "json_corpus"))
     results = []
     for name, schema in (("videos", VIDEO_SCHEMA), ("video_comments", COMMENT_SCHEMA)):
         written = read_table(spark, base_dir, name).select(*[f.name for f in schema.fields])

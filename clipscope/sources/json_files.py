@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 
 def write_json_array(df: DataFrame, path: str) -> int:
-    """Write ``df`` as pretty-printed JSON arrays (one per part file), overwriting; returns rows written."""
+    """Write ``df`` as pretty-printed JSON arrays (one per part file) into a new folder; returns rows written."""
     # Defined here so that it is shipped to Python workers with the job.
     def _wrap_as_array(batches):
         """Turn a partition's JSON objects into the lines of one JSON array."""
@@ -44,7 +44,7 @@ def write_json_array(df: DataFrame, path: str) -> int:
         F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"pretty": "true", "ignoreNullFields": "false"}).alias("json")
     )
     lines = objects.mapInPandas(_wrap_as_array, "value string")
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
     return int(obs.get.get("rows", 0))
 
 
@@ -54,8 +54,8 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def write_partitioned_json(df: DataFrame, path: str, partition_cols) -> None:
-    """Write JSON records partitioned by ``partition_cols``, replacing an earlier export at ``path``."""
-    df.write.mode("overwrite").partitionBy(*partition_cols).json(path)
+    """Write JSON records partitioned by ``partition_cols`` into a new folder ``path``."""
+    df.write.mode("errorifexists").partitionBy(*partition_cols).json(path)
 
 
 def read_partitioned_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

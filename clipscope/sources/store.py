@@ -3,8 +3,9 @@
 A table folder holds numbered generations ``gen=000001``, ``gen=000002``...
 Each replacement writes the next generation; Spark's committer marks a
 finished write with ``_SUCCESS``.  Readers take the newest finished
-generation, so a write that fails half-way is never seen and simply re-runs.
-Older generations are left for the caller's retention policy.
+generation, so a write that fails half-way is never seen; a re-run writes
+the next number.  Nothing is ever removed: older and unfinished generations
+are left for the caller's retention policy.
 """
 
 from __future__ import annotations
@@ -42,11 +43,22 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(path) if path else None
 
 
+def _all_generations(spark: SparkSession, table_dir: str) -> list[int]:
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return []
+    return sorted(int(st.getPath().getName()[4:]) for st in fs.listStatus(p)
+                  if st.isDirectory() and st.getPath().getName().startswith("gen="))
+
+
+def next_generation_path(spark: SparkSession, table_dir: str) -> str:
+    """The folder for a new generation, numbered after every existing one."""
+    gens = _all_generations(spark, table_dir)
+    return f"{table_dir.rstrip('/')}/gen={(gens[-1] + 1) if gens else 1:06d}"
+
+
 def replace_table(df: DataFrame, table_dir: str) -> str:
     """Write ``df`` as the next generation of ``table_dir`` and return its path."""
-    spark = df.sparkSession
-    gens = finished_generations(spark, table_dir)
-    nxt = (gens[-1] + 1) if gens else 1
-    path = f"{table_dir.rstrip('/')}/gen={nxt:06d}"
-    df.write.mode("overwrite").parquet(path)
+    path = next_generation_path(df.sparkSession, table_dir)
+    df.write.mode("errorifexists").parquet(path)
     return path

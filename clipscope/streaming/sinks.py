@@ -1,8 +1,9 @@
 """Restart-safe sinks for streaming aggregates.
 
 ``foreachBatch`` writes each micro-batch's output into its own folder
-``epoch=<batch id>``, replacing that folder if the batch is replayed after a
-failure, so every batch lands exactly once.  Together with the query's
+``epoch=<batch id>``.  A batch replayed after a failure whose folder already
+finished is skipped, and readers read only finished folders, so every batch
+lands exactly once and nothing is ever removed.  Together with the query's
 checkpoint this makes a stop and restart equal to one uninterrupted run.
 
 * ``update`` mode outputs only keys whose aggregate changed; the current
@@ -20,11 +21,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _finished(spark: SparkSession, folder: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def epoch_writer(path: str):
     path = path.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
+        target = f"{path}/epoch={epoch_id}"
+        if _finished(batch.sparkSession, target):
+            return
+        # An unfinished earlier attempt left only hidden temporary files.
+        batch.write.mode("append").parquet(target)
 
     return write
 
@@ -67,12 +78,20 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
     path = path.rstrip("/")
     snaps = _epochs(spark, f"{path}/{SNAPSHOTS}")
-    if not snaps:
-        return spark.read.schema(full).parquet(path)
-    snap = snaps[-1]
-    base = spark.read.schema(T.StructType(list(schema.fields))).parquet(f"{path}/{SNAPSHOTS}/epoch={snap}")
-    later = spark.read.schema(full).parquet(path).where(F.col("epoch") > snap)
-    return base.withColumn("epoch", F.lit(snap).cast("long")).unionByName(later)
+    snap = snaps[-1] if snaps else -1
+    later = [e for e in _epochs(spark, path) if e > snap]
+    parts = []
+    if snaps:
+        base = spark.read.schema(T.StructType(list(schema.fields))).parquet(f"{path}/{SNAPSHOTS}/epoch={snap}")
+        parts.append(base.withColumn("epoch", F.lit(snap).cast("long")))
+    if later:
+        parts.append(spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/epoch={e}" for e in later]))
+    if not parts:
+        return spark.createDataFrame([], full)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20) -> bool:
@@ -88,8 +107,12 @@ def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20)
     pending = [e for e in epochs if e > last]
     if len(pending) < min_epochs:
         return False
-    current = latest_by_key(spark, path, schema, keys)
-    current.write.mode("overwrite").parquet(f"{path}/{SNAPSHOTS}/epoch={pending[-1]}")
+    target = f"{path}/{SNAPSHOTS}/epoch={pending[-1]}"
+    jvm = spark.sparkContext._jvm
+    tp = jvm.org.apache.hadoop.fs.Path(target)
+    if tp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(tp):
+        return False
+    latest_by_key(spark, path, schema, keys).write.mode("errorifexists").parquet(target)
     return True
 
 

@@ -29,11 +29,14 @@ def test_json_array_round_trip_keeps_every_character(spark, scratch):
             assert text.startswith("[") and text.rstrip().endswith("]")
 
 
-def test_json_array_overwrites(spark, scratch):
+def test_json_array_never_writes_over_files(spark, scratch):
+    import pytest
+
     df = spark.createDataFrame(ODD_COMMENTS, COMMENT_SCHEMA)
     jf.write_json_array(df, f"{scratch}/c")
-    jf.write_json_array(df.limit(2), f"{scratch}/c")
-    assert jf.read_json_array(spark, f"{scratch}/c", COMMENT_SCHEMA).count() == 2
+    with pytest.raises(Exception):
+        jf.write_json_array(df.limit(2), f"{scratch}/c")
+    assert jf.read_json_array(spark, f"{scratch}/c", COMMENT_SCHEMA).count() == len(ODD_COMMENTS)
 
 
 def test_export_replaces_earlier_export(spark, odd, scratch):
@@ -93,8 +96,10 @@ def test_corpus_build_reports_records_written(spark, odd, scratch):
 def test_detail_flattening_quarantines_rejected_items(spark, odd, scratch):
     from clipscope.sources import pages
 
+    from clipscope.sources import store
+
     out = batch.flatten_video_details(spark, odd, quarantine_dir=f"{scratch}/q")
-    rejected = spark.read.parquet(f"{scratch}/q")
+    rejected = store.read_current(spark, f"{scratch}/q")
     expected = pages.rejected_detail_items(spark.read.parquet(f"{odd}/detail_pages.parquet"))
     assert sorted(rejected.collect()) == sorted(expected.collect())
     assert set(r["reason"] for r in rejected.collect()) <= {"missing_id", "missing_content_details", "null_item"}
