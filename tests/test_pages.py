@@ -23,6 +23,7 @@ def _search_body(ids, token=None):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up pages for the test, including deliberately broken bodies.
     good = _search_body(["a", "b"])
     rows = [
         _page(1, "q/2019", 1, 200, good, 0),

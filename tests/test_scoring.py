@@ -19,6 +19,7 @@ def _labels(spark, texts, lexicon):
 
 
 def test_stance_rule_cases(spark):
+    # Made-up comment texts for the test.
     cases = [
         ("Free Palestine!", "Pro-Palestine"),
         ("Free-Palestine", "Neutral"),

@@ -18,6 +18,7 @@ def _thread_page(pid, vid, page_no, comments, minutes, status=200):
     return (pid, 1, vid, page_no, status, T0 + dt.timedelta(minutes=minutes), json.dumps({"items": items}))
 
 
+# Made-up landed pages for the test; page 5 has a deliberately cut-off body.
 PAGES = [
     _thread_page(1, "v1", 1, [("c1", "@a", "first", 1, "2020-01-01T10:00:00Z"),
                              ("c2", "@b", "second", 0, "2020-01-01T10:20:00Z")], 0),
@@ -56,6 +57,7 @@ def test_thread_ingest_newest_landing_wins_across_restarts(spark, scratch):
     assert sorted(two.collect()) == sorted(one.collect()) == sorted(again.collect())
 
 
+# Made-up comments for the test.
 COMMENTS = [
     ("v1", "c1", "@a", "tunnel now", 0, "2020-01-01T10:00:00Z"),
     ("v1", "c2", "@a", "bridge", 0, "2020-01-01T10:29:59Z"),

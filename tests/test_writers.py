@@ -107,6 +107,7 @@ def test_detail_flattening_quarantines_rejected_items(spark, odd, scratch):
 
 
 def test_keyword_window_search_rules(spark):
+    # Made-up video records for the test.
     rows = [
         ("a", "Harbour CROSSING news", None, "2019-06-01T00:00:00Z"),
         ("b", "harbour", "the crossing", "2019-12-31T23:59:59Z"),
