@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipscope.llm.shipping import ship_package
 from clipscope.llm.words import text_slices
 
 #: Distinct chunks whose ids one Python worker keeps; beyond that it starts afresh.
@@ -235,6 +236,7 @@ def encode_column(text: str | Column, path: str) -> Column:
     ``path`` names a tokenizer file that the driver can read; its content
     travels with the job.
     """
+    ship_package()
     definition = _read(path)
 
     @F.arrow_udf("array<int>")
@@ -254,6 +256,7 @@ def decode_column(ids: str | Column, path: str) -> Column:
     That is what a tokenizer file without a decoder defines.  A null or empty
     list gives an empty text.
     """
+    ship_package()
     definition = _read(path)
     if json.loads(definition).get("decoder"):
         raise ValueError("this tokenizer file defines a decoder of its own")
