@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipscope.llm import bpe, toxicity
 from clipscope.llm.html_text import extract_main_text
+from clipscope.llm.near_duplicates import near_duplicate_groups
 from clipscope.llm.sharding import write_shards
 from clipscope.llm.token_files import ids_crc32, read_documents, write_token_files
 from clipscope.llm.warc import read_records, write_archives
@@ -70,3 +71,10 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
         "score", toxicity.toxicity_score("text", train_toxicity(spark, base_dir)))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 85 % the same; one of each group is kept."""
+    groups = near_duplicate_groups(_table(spark, base_dir, "documents"), run_dir(spark, "near-duplicates"), words=3, percent=85)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))

@@ -181,7 +181,7 @@ def _fit_machine(landmarks: list[str], insults: list[str], rivals: list[str],
     marks = Landmarks(landmarks)
     x = marks.values([_parts(w)[0] for w in insults + rivals])
     y = np.array([1.0] * len(insults) + [-1.0] * len(rivals))
-    cost = np.array([10.0 * bad[w] for w in insults] + [10.0 * (1 + math.log(good[w])) for w in rivals])
+    cost = np.array([10.0 * math.sqrt(bad[w]) for w in insults] + [30.0 * (1 + math.log(good[w])) for w in rivals])
     values, vectors = np.linalg.eigh(marks.values(landmarks))
     keep = values > 1e-3
     root = vectors[:, keep] / np.sqrt(values[keep])  # Nyström map: kernel values -> coordinates
