@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipscope.llm import bpe, toxicity
+from clipscope.llm.contamination import find_items
 from clipscope.llm.html_text import extract_main_text
 from clipscope.llm.near_duplicates import near_duplicate_groups
+from clipscope.llm.nearest_vectors import nearest
+from clipscope.llm.repeated_passages import delete_repeated_passages
 from clipscope.llm.sharding import write_shards
 from clipscope.llm.token_files import ids_crc32, read_documents, write_token_files
 from clipscope.llm.warc import read_records, write_archives
@@ -78,3 +81,18 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     groups = near_duplicate_groups(_table(spark, base_dir, "documents"), run_dir(spark, "near-duplicates"), words=3, percent=85)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     return groups.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that earlier text has."""
+    return delete_repeated_passages(_table(spark, base_dir, "documents"), run_dir(spark, "repeated-passages"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The benchmark items that documents hold, with the passage and its similarity."""
+    return find_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return nearest(_table(spark, base_dir, "embeddings"), "id % 20 = 0")
