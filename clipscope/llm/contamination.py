@@ -146,8 +146,8 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = 0.8) -> Da
     to them in passes of bounded size.
     """
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", "text")
-    known = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    rows = docs.select("doc_id", F.lower("text").alias("text"))
+    known = items.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     passes = max(1, -(-known.count() // ITEMS_PER_PASS))
     parts = [known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == i) for i in range(passes)]
     found = reduce(DataFrame.union, [_search(rows, part, similarity) for part in parts])

@@ -100,6 +100,7 @@ def repeated_spans(own: np.ndarray, runs: list[dict], least: int) -> list[tuple[
 
 def _without_runs(texts: pa.Array, runs: pa.Array, least: int) -> pa.Array:
     out: list[str | None] = []
+    gone: list[int] = []
     for a, b in text_slices(texts):
         words = split_words(texts[a:b])
         for i, (text, own) in enumerate(zip(texts[a:b].to_pylist(), runs[a:b].to_pylist(), strict=True)):
@@ -112,12 +113,15 @@ def _without_runs(texts: pa.Array, runs: pa.Array, least: int) -> pa.Array:
                     at = start[end] if end < len(start) else len(raw)
                 text = b"".join([*kept, raw[at:]]).decode().strip()
             out.append(text)
-    return pa.array(out, pa.string())
+            gone.append(sum(end - begin for begin, end in spans))
+    return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(gone, pa.int32())], ["text", "cut_words"])
 
 
 def delete_repeated_passages(docs: DataFrame, folder: str, least: int = LEAST_WORDS) -> DataFrame:
     """``docs`` with every run of at least ``least`` words that repeats earlier text cut out of ``text``.
 
+    ``cut_words`` says how many words went; a column of this name in ``docs`` is replaced.
+
     Earlier means a smaller ``doc_id`` (null ids first), or further up in the same text.  Words are
     compared without regard to letter case and white space.  The first occurrence
     stays, and so do all other rows, columns and texts; a copy of a whole document is left
@@ -147,10 +151,10 @@ def delete_repeated_passages(docs: DataFrame, folder: str, least: int = LEAST_WO
     same = [runs[c].eqNullSafe(beside[c]) for c in wanted.columns]
     by_doc = (runs.join(beside, same).groupBy(runs["doc_id"].alias("_id"), runs["version"].alias("_version"))
               .agg(F.collect_list(F.struct(runs["begin"], runs["end"], beside["beside"])).alias("_runs")))
-    cut = F.arrow_udf(lambda t, r: _without_runs(t, r, least), "string")
+    cut = F.arrow_udf(lambda t, r: _without_runs(t, r, least), "struct<text:string,cut_words:int>")
     joined = docs.join(by_doc, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
     return joined.withColumn("_cut", cut(docs["text"], F.col("_runs"))).select(
-        *(F.col("_cut").alias("text") if c == "text" else docs[c] for c in docs.columns))
+        *(F.col("_cut.text") if c == "text" else docs[c] for c in docs.columns if c != "cut_words"), "_cut.cut_words")
 
 
 def _joined(places: str):
