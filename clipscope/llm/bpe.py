@@ -22,12 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clipscope.llm.shipping import ship_package
 from clipscope.llm.words import text_slices
 
-#: Distinct chunks whose ids one Python worker keeps; beyond that it starts afresh.
-KEPT_CHUNKS = 400_000
+#: Distinct chunks whose ids one Python worker keeps; beyond that it forgets.
+KEPT_CHUNKS = 250_000
+_AT_ONCE = 20_000
 
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -183,19 +185,28 @@ class PairIndexBpe:
 
 
 class ChunkIds:
-    """Ids of whole texts from the ids of their chunks, which are worked out once and kept."""
+    """Ids of whole texts from the ids of their chunks, which are worked out once and kept.
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], most: int = KEPT_CHUNKS):
-        self._encode, self._most, self._known = encode_chunks, most, {}
+    When ``most`` chunks are kept, they become the older half; of these, only
+    chunks that are met again stay.
+    """
+
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], most: int = KEPT_CHUNKS // 2):
+        self._encode, self._most = encode_chunks, most
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [split_chunks(t) if t else [] for t in texts]
-        new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > self._most:
-            self._known = {}
-            new = set().union(*split)
-        new = sorted(new)
-        self._known.update(zip(new, self._encode(new), strict=True))
+        if len(self._known) > self._most:
+            self._known, self._older = {}, self._known
+        wanted = set().union(*split).difference(self._known)
+        again = wanted.intersection(self._older)
+        self._known.update((c, self._older[c]) for c in again)
+        new = sorted(wanted.difference(again))
+        for at in range(0, len(new), _AT_ONCE):
+            part = new[at: at + _AT_ONCE]
+            self._known.update(zip(part, self._encode(part), strict=True))
         known = self._known.__getitem__
         return [b"".join(map(known, chunks)) for chunks in split]
 
@@ -263,13 +274,12 @@ def decode_column(ids: str | Column, path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = per_worker(token_strings, definition).__getitem__
+        token = per_worker(token_strings, definition)
         for lists in batches:
             lists = lists.fill_null([])
-            cuts = lists.offsets.to_pylist()
-            flat = lists.values
-            yield pa.array([" ".join(map(token, flat[a:b].to_pylist()))
-                            for a, b in zip(cuts[:-1], cuts[1:], strict=True)], pa.string())
+            cuts, flat = lists.offsets.to_pylist(), lists.values.to_numpy().astype("<i4")
+            rows = [flat[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+            yield pa.array(join_tokens(token, rows), pa.string())
 
     return decode(ids)
 
@@ -279,14 +289,37 @@ def _read(path: str) -> str:
         return f.read()
 
 
+def join_tokens(token: list[str], rows: list[bytes]) -> list[str]:
+    """The tokens of each id list, joined by one space."""
+    return [" ".join(map(token.__getitem__, np.frombuffer(r, "<i4").tolist())) for r in rows]
+
+
 def encode_and_decode(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` and ``decoded_text`` for every whole text.
 
     Columns of these names in ``docs`` are replaced.  Rows stay where they are:
-    there is no shuffle, and a lost task encodes its own rows again.
+    there is no shuffle, and a lost task encodes its own rows again.  The ids are
+    decoded where they are made, as ``decode_column`` does it.
     """
-    return (docs.withColumn("token_ids", encode_column(F.col(text), path))
-            .withColumn("decoded_text", decode_column(F.col("token_ids"), path)))
+    ship_package(docs.sparkSession)
+    definition = _read(path)
+    if json.loads(definition).get("decoder"):
+        raise ValueError("this tokenizer file defines a decoder of its own")
+    kept = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("token_ids", "decoded_text")])
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, token = per_worker(pair_index_ids, definition), per_worker(token_strings, definition)
+        for batch in batches:
+            texts = batch.column(text)
+            for a, b in text_slices(texts, 1 << 20):
+                rows = ids.encode(texts[a:b].to_pylist())
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([*part.columns, id_lists(rows), pa.array(join_tokens(token, rows), pa.string())],
+                                                 [*part.schema.names, "token_ids", "decoded_text"])
+
+    schema = T.StructType([*kept.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())),
+                           T.StructField("decoded_text", T.StringType())])
+    return kept.mapInArrow(code, schema)
 
 
 def token_digests(docs: DataFrame, path: str) -> DataFrame:

@@ -143,7 +143,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         encoder, shard, files = per_worker(library_ids, definition), None, []
         for batch in batches:
             keys, texts = batch.column("doc_id"), batch.column("text")
-            for a, b in text_slices(texts):
+            for a, b in text_slices(texts, 1 << 20):
                 shard = shard or ShardWriter(target, dtype)
                 shard.add(keys[a:b].to_pylist(), [r + end for r in encoder.encode(texts[a:b].to_pylist())])
                 if shard.n_ids >= ids_per_file:
