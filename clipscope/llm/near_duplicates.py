@@ -108,8 +108,7 @@ def _confirm(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
             (x, fx), (y, fy) = (shingles(split_words(t[i:j]), words) for t in (a, b))
             for k in range(j - i):
                 one, two = np.unique(x[fx[k]: fx[k + 1]]), np.unique(y[fy[k]: fy[k + 1]])
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                out.append(both > 0 and 100 * both >= percent * (len(one) + len(two) - both))
+                out.append(_alike(one, two, percent))
         return pa.array(out, pa.bool_())
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -136,7 +135,7 @@ def near_duplicate_groups(docs: DataFrame, folder: str, words: int = 5, percent:
 
     keys = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
                        lambda i: F.xxhash64(i, F.substring("registers", i * 2 * BAND + 1, F.lit(2 * BAND))))
-    banded = sets.select("id", F.explode(keys).alias("band"))
+    banded = sets.select("id", F.posexplode(keys).alias("part", "band"))
     order = F.struct(F.xxhash64("id"), "id")
     buckets = banded.groupBy("band").agg(F.min(order).alias("low"), F.max(order).alias("high")).where("low.id <> high.id")
     buckets = buckets.select("band", F.array("low.id", "high.id").alias("centres"))
@@ -153,8 +152,7 @@ def near_duplicate_groups(docs: DataFrame, folder: str, words: int = 5, percent:
     links = settled(_confirm(candidates, docs, words, percent), f"{folder}/links-to-centres")
     groups = connected_components(links, f"{folder}/groups")
 
-    rest = _unlinked_candidates(sets, banded, groups, least, f"{folder}/rest")
-    more = settled(_confirm(rest, docs, words, percent), f"{folder}/links-between-groups")
+    more = _links_between_groups(docs, sets, banded, groups, words, percent, folder)
     if not more.isEmpty():
         groups = connected_components(links.union(more), f"{folder}/all-groups")
 
@@ -165,27 +163,58 @@ def near_duplicate_groups(docs: DataFrame, folder: str, words: int = 5, percent:
     return labelled.select("doc_id", "n_shingles", F.when(empty_or_unnamed, F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
 
 
-def _unlinked_candidates(sets: DataFrame, banded: DataFrame, groups: DataFrame, least: float, folder: str) -> DataFrame:
-    """Likely pairs that share a band but no group yet.
+def _links_between_groups(docs: DataFrame, sets: DataFrame, banded: DataFrame, groups: DataFrame,
+                          words: int, percent: int, folder: str) -> DataFrame:
+    """Links between documents that share a band but no group yet.
 
-    In each bucket the members outside its largest group are compared with all others, in blocks.
+    In each bucket the members outside its largest group are compared with all
+    others, in blocks.  A pair is looked at in its first common band only, and one
+    link from a document to a group is enough.
     """
+    least = _slack(percent / 100)
     labelled = banded.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     shares = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = (shares.groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("groups"))
              .where("groups > 1").select("band", F.col("top.component").alias("largest")))
-    rows = settled(labelled.join(mixed, "band").join(sets, "id"), folder)
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = settled(labelled.join(mixed, "band").join(sets, "id"), f"{folder}/mixed-buckets")
+    rows = rows.join(texts, "id")
 
     def compare(outside: pa.Table, every: pa.Table) -> pa.Table:
         found_a, found_b = [], []
         if outside.num_rows and every.num_rows:
             x, y = _matrix(outside["registers"]), _matrix(every["registers"])
+            bands_x, bands_y = x.view(np.uint64), y.view(np.uint64)
             ids, groups_y, n_y = (every[c].to_numpy() for c in ("id", "component", "n_shingles"))
+            part = outside["part"][0].as_py()
+            one, two = _SetsOf(outside["text"], words), _SetsOf(every["text"], words)
             for i, (own, group, n) in enumerate(zip(*(outside[c].to_pylist() for c in ("id", "component", "n_shingles")), strict=True)):
-                hits = may_reach(least, (x[i] > y).sum(axis=1), (x[i] < y).sum(axis=1), np.float64(n), n_y) & (groups_y != group)
-                found_a += [own] * int(hits.sum())
-                found_b += ids[hits].tolist()
+                likely = may_reach(least, (x[i] > y).sum(axis=1), (x[i] < y).sum(axis=1), np.float64(n), n_y) & (groups_y != group)
+                likely &= ~(bands_x[i, :part] == bands_y[:, :part]).any(axis=1)
+                hits, linked = np.flatnonzero(likely), set()
+                for j in hits[np.argsort(-(x[i] == y[hits]).sum(axis=1), kind="stable")].tolist():
+                    if groups_y[j] not in linked and _alike(one[i], two[j], percent):
+                        linked.add(groups_y[j])
+                        found_a.append(own)
+                        found_b.append(int(ids[j]))
         return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
-    pairs = compare_blocks(rows.where("component <> largest"), rows, "band", "id", compare, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = compare_blocks(rows.where("component <> largest"), rows, "band", "id", compare, "a long, b long", 256, 1024)
+    return settled(found, f"{folder}/links-between-groups")
+
+
+class _SetsOf:
+    """Shingle sets of a column's texts, made when first asked for."""
+
+    def __init__(self, texts: pa.ChunkedArray, words: int):
+        self._texts, self._words, self._made = texts.combine_chunks(), words, {}
+
+    def __getitem__(self, i: int) -> np.ndarray:
+        if i not in self._made:
+            self._made[i] = np.unique(shingles(split_words(self._texts[i: i + 1]), self._words)[0])
+        return self._made[i]
+
+
+def _alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
+    both = len(np.intersect1d(one, two, assume_unique=True))
+    return both > 0 and 100 * both >= percent * (len(one) + len(two) - both)
