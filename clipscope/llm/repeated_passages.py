@@ -71,14 +71,14 @@ def find_lines(docs: DataFrame) -> DataFrame:
 def _surroundings(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
     """Hashes of the ``WINDOW - 1`` words before and after a run of each text (0 beyond the text)."""
     out = []
-    for a, b in text_slices(texts):
+    for a, b in text_slices(texts, 1 << 20):
         words = split_words(texts[a:b])
         for i, (begin, end) in enumerate(zip(begins[a:b].to_pylist(), ends[a:b].to_pylist(), strict=True)):
             own = words.hash[words.first[i]: words.first[i + 1]]
             padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), own, np.zeros(WINDOW - 1, np.uint64)])
             out.append(np.concatenate([padded[begin: begin + WINDOW - 1],
-                                       padded[end + WINDOW - 1: end + 2 * WINDOW - 2]]).view(np.int64))
-    return pa.array(out, pa.list_(pa.int64()))
+                                       padded[end + WINDOW - 1: end + 2 * WINDOW - 2]]).tobytes())
+    return pa.array(out, pa.binary())
 
 
 def repeated_spans(own: np.ndarray, runs: list[dict], least: int) -> list[tuple[int, int]]:
@@ -87,7 +87,7 @@ def repeated_spans(own: np.ndarray, runs: list[dict], least: int) -> list[tuple[
     n = WINDOW - 1
     for run in runs:
         begin, end = run["begin"], run["end"]
-        beside = np.array(run["beside"], np.int64).view(np.uint64)
+        beside = np.frombuffer(run["beside"], np.uint64)
         back = forth = 0
         while back < min(n, begin) and own[begin - back - 1] == beside[n - back - 1]:
             back += 1
@@ -101,7 +101,7 @@ def repeated_spans(own: np.ndarray, runs: list[dict], least: int) -> list[tuple[
 def _without_runs(texts: pa.Array, runs: pa.Array, least: int) -> pa.Array:
     out: list[str | None] = []
     gone: list[int] = []
-    for a, b in text_slices(texts):
+    for a, b in text_slices(texts, 1 << 20):
         words = split_words(texts[a:b])
         for i, (text, own) in enumerate(zip(texts[a:b].to_pylist(), runs[a:b].to_pylist(), strict=True)):
             lo, hi = words.first[i], words.first[i + 1]
@@ -146,7 +146,7 @@ def delete_repeated_passages(docs: DataFrame, folder: str, least: int = LEAST_WO
 
     wanted = runs.select("from_id", "from_version", "from_begin", "from_end").distinct()
     beside = wanted.join(named, F.col("from_id").eqNullSafe(F.col("doc_id")) & (F.col("from_version") == F.col("version")))
-    beside = beside.select(*wanted.columns, F.arrow_udf(_surroundings, "array<long>")("text", "from_begin", "from_end").alias("beside"))
+    beside = beside.select(*wanted.columns, F.arrow_udf(_surroundings, "binary")("text", "from_begin", "from_end").alias("beside"))
     beside = settled(beside.dropDuplicates(wanted.columns), f"{folder}/beside")
     same = [runs[c].eqNullSafe(beside[c]) for c in wanted.columns]
     by_doc = (runs.join(beside, same).groupBy(runs["doc_id"].alias("_id"), runs["version"].alias("_version"))
