@@ -11,9 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-mm-dd, alone or followed by 'T' or a space and more text.
-_DATE_SHAPE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$"
+_DATE_SHAPE = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?\z"
 # yyyy-mm-ddThh:mm:ss, an optional fraction, an optional trailing Z.
-_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$"
+_INSTANT_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?\z"
 
 
 def calendar_date(s: Column) -> Column:

@@ -36,21 +36,16 @@ DEFAULT_LEXICON = SentimentLexicon(
 
 def _map_literal(d: dict[str, float]) -> Column:
     keys = sorted(d)
-    return F.map_from_arrays(
-        F.lit(keys).cast("array<string>"), F.lit([float(d[k]) for k in keys]).cast("array<double>")
-    )
-
-
-# Map literals are searched linearly, so lexicons larger than this are scored
-# with hash lookups in Arrow batches instead (``sentiment_score_batched``).
-MAX_COMPILED_WORDS = 256
+    numbers = F.lit(" ".join(repr(float(d[k])) for k in keys))
+    return F.map_from_arrays(F.split(F.lit("\x1f".join(keys)), "\x1f"), F.split(numbers, " ").cast("array<double>"))
 
 
 def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
     """Mean adjusted polarity of the lexicon hits among ``words``; 0.0 without hits.
 
-    Small lexicons compile into the expression; larger ones are scored in
-    Arrow batches with hash lookups (same rule, same results).
+    The lexicon compiles into the expression, whatever its size.  Its words are
+    searched one by one, so for lexicons of thousands of words
+    ``sentiment_score_batched`` gives the same scores faster.
 
     ``words`` should be a column reference (not an inline expression): it is
     read once per token for the two preceding tokens.  The mean is folded in
@@ -58,8 +53,6 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
     """
     if not lexicon.polarity:
         raise ValueError("the polarity lexicon is empty")
-    if max(len(lexicon.polarity), len(lexicon.intensifiers), len(lexicon.negators)) > MAX_COMPILED_WORDS:
-        return sentiment_score_batched(words, lexicon)
     pol = _map_literal(lexicon.polarity)
     ints = _map_literal(lexicon.intensifiers) if lexicon.intensifiers else None
     negs = list(lexicon.negators)

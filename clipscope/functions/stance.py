@@ -37,10 +37,10 @@ NEWS_TOPIC_PRESET = StanceLexicon({
 # one expression per phrase, which keeps generated code small.
 _INLINE_PHRASES = 64
 
-# Above this many phrases in all, texts are matched against an Aho-Corasick
-# automaton in Arrow batches: one pass over each text instead of one
-# substring search per phrase (``stance_label_batched``).
-MAX_COMPILED_PHRASES = 256
+
+def _constant_array(phrases) -> Column:
+    """The phrases as one folded constant, however many there are."""
+    return F.split(F.lit("\x1f".join(phrases)), "\x1f")
 
 
 def phrase_score(clean: Column, phrases) -> Column:
@@ -49,7 +49,7 @@ def phrase_score(clean: Column, phrases) -> Column:
     if not phrases:
         return F.lit(0)
     if len(phrases) > _INLINE_PHRASES:
-        return F.size(F.filter(F.lit(phrases), lambda p: F.instr(clean, p) > 0))
+        return F.size(F.filter(_constant_array(phrases), lambda p: F.instr(clean, p) > 0))
     total = None
     for p in phrases:
         hit = F.when(F.instr(clean, F.lit(p)) > 0, 1).otherwise(0)
@@ -85,22 +85,20 @@ def stance_from_scores(clean: Column, scores: dict[str, Column]) -> Column:
 
 
 def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
-    """The winning label of ``clean`` text, or ``Neutral``, as one expression."""
-    if len(lexicon.pairs()) > MAX_COMPILED_PHRASES:
-        return stance_label_batched(clean, lexicon)
+    """The winning label of ``clean`` text, or ``Neutral``, as one expression.
+
+    For lexicons of thousands of phrases ``stance_label_batched`` gives the same labels faster.
+    """
     return stance_from_scores(clean, {label: phrase_score(clean, lexicon.phrases[label]) for label in lexicon.labels})
 
 
 def matched_phrases(clean: Column, lexicon: StanceLexicon) -> Column:
     """Array of ``struct(label, phrase)`` for every lexicon phrase found in ``clean``."""
     pairs = lexicon.pairs()
-    if len(pairs) > MAX_COMPILED_PHRASES:
-        return matched_phrases_batched(clean, lexicon)
     if not pairs:
         return F.array().cast("array<struct<label:string,phrase:string>>")
-    arr = F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(p).alias("phrase")) for label, p in pairs
-    ])
+    arr = F.arrays_zip(_constant_array([label for label, _ in pairs]).alias("label"),
+                       _constant_array([phrase for _, phrase in pairs]).alias("phrase"))
     return F.filter(arr, lambda e: F.coalesce(F.instr(clean, e["phrase"]) > 0, F.lit(False)))
 
 
@@ -121,12 +119,15 @@ def stance_label_batched(clean: Column, lexicon: StanceLexicon) -> Column:
             ahocorasick = None
         if ahocorasick is not None:
             automaton = ahocorasick.Automaton()
+            by_phrase = {}  # a phrase may stand under several labels
             for key, (li, phrase) in enumerate(pairs):
-                automaton.add_word(phrase, (li, key))
+                by_phrase.setdefault(phrase, []).append((li, key))
+            for phrase, hits in by_phrase.items():
+                automaton.add_word(phrase, hits)
             automaton.make_automaton()
 
             def found(text):
-                return {hit for _, hit in automaton.iter(text)}
+                return {hit for _, hits in automaton.iter(text) for hit in hits}
         else:
             def found(text):
                 return {(li, key) for key, (li, phrase) in enumerate(pairs) if phrase in text}
@@ -163,12 +164,15 @@ def matched_phrases_batched(clean: Column, lexicon: StanceLexicon) -> Column:
             ahocorasick = None
         if ahocorasick is not None:
             automaton = ahocorasick.Automaton()
+            by_phrase = {}  # a phrase may stand under several labels
             for key, (_, phrase) in enumerate(pairs):
-                automaton.add_word(phrase, key)
+                by_phrase.setdefault(phrase, []).append(key)
+            for phrase, keys in by_phrase.items():
+                automaton.add_word(phrase, keys)
             automaton.make_automaton()
 
             def found(text):
-                return sorted({key for _, key in automaton.iter(text)})
+                return sorted({key for _, keys in automaton.iter(text) for key in keys})
         else:
             def found(text):
                 return [key for key, (_, phrase) in enumerate(pairs) if phrase in text]

@@ -44,8 +44,6 @@ def with_stance(comments: DataFrame, lexicon: StanceLexicon, text_col: str = "te
     decision reads each score once.
     """
     df = comments.withColumn("_clean", tx.clean_text(F.col(text_col)))
-    if len(lexicon.pairs()) > st.MAX_COMPILED_PHRASES:
-        return df.withColumn("stance", st.stance_label(F.col("_clean"), lexicon)).drop("_clean")
     score_cols = {label: f"_score_{i}" for i, label in enumerate(lexicon.labels)}
     df = df.select("*", *[
         st.phrase_score(F.col("_clean"), lexicon.phrases[label]).alias(c) for label, c in score_cols.items()

@@ -304,12 +304,15 @@ def flatten_comment_threads(spark: SparkSession, base_dir: str) -> DataFrame:
     return pg.flatten_comment_threads(_pages(spark, base_dir, "thread_pages"))
 
 
-def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return pg.quarantine_bad_pages(
+def quarantine_bad_pages(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Rejected pages with their reasons, written as a new generation of the quarantine table."""
+    rejected = pg.quarantine_bad_pages(
         _pages(spark, base_dir, "search_pages"),
         _pages(spark, base_dir, "detail_pages"),
         _pages(spark, base_dir, "thread_pages"),
     )
+    target = quarantine_dir or paths.dataset_dir(spark, base_dir, "page_quarantine")
+    return spark.read.parquet(store.replace_table(rejected, target))
 
 
 def disabled_comment_videos(spark: SparkSession, base_dir: str) -> DataFrame:

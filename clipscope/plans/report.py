@@ -122,8 +122,8 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 def _settled(df: DataFrame) -> DataFrame:
     """A small result held as a local table, so a later run over the same folder cannot remove its files."""
-    # Facts are one row, round-trip results two, export counts one per written month.
-    return settle(df, "a job summary", 100_000)
+    # Facts are one row, round-trip results two, export counts one per written month (years 1 to 9999, and none).
+    return settle(df, "a job summary", 12 * 9999 + 1)
 
 
 def annotate_comments(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,9 +2,8 @@
 
 The merged table replaces the saved one as a new generation (see
 ``sources.store``): a failed run leaves the previous table readable, and a
-re-run recomputes the same generation.  The first run over an input folder
-starts from that folder's saved table; later runs merge into the newest
-generation, which gives the same result because merging is idempotent.
+re-run recomputes the same generation.  Every run starts from the input
+folder's saved table, so rows added to it since the last run take part.
 """
 
 from __future__ import annotations
@@ -20,15 +19,10 @@ from clipscope.sources import store
 from clipscope.sources.tables import read_table, spread
 
 
-def _saved(spark, table_dir, base_dir, name):
-    current = store.read_current(spark, table_dir)
-    return current if current is not None else read_table(spark, base_dir, name)
-
-
 def upsert_video_records(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge landed detail items into the saved videos; returns the new current table."""
     table_dir = table_dir or paths.dataset_dir(spark, base_dir, "videos")
-    saved = _saved(spark, table_dir, base_dir, "videos").select(*VIDEO_COLUMNS)
+    saved = read_table(spark, base_dir, "videos").select(*VIDEO_COLUMNS)
     items = pg.detail_items_from(pg.parsed_only(spread(read_table(spark, base_dir, "detail_pages")), "detail")).where(
         F.col("item_reason").isNull()
     )
@@ -39,7 +33,7 @@ def upsert_video_records(spark: SparkSession, base_dir: str, table_dir: str | No
 def upsert_comment_records(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge landed thread items into the saved comments; returns the new current table."""
     table_dir = table_dir or paths.dataset_dir(spark, base_dir, "video_comments")
-    saved = _saved(spark, table_dir, base_dir, "video_comments").select(*COMMENT_COLUMNS)
+    saved = read_table(spark, base_dir, "video_comments").select(*COMMENT_COLUMNS)
     items = pg.comment_items_from(pg.parsed_only(spread(read_table(spark, base_dir, "thread_pages")), "thread"))
     path = store.replace_table(up.merge_comment_records(saved, items), table_dir)
     return spark.read.parquet(path)

@@ -64,21 +64,20 @@ PAGE_SCHEMA = T.StructType([
 ])
 
 # Response bodies: only the fields the jobs read.
-SEARCH_BODY_SCHEMA = (
-    "nextPageToken string, items array<struct<id:struct<videoId:string>, "
-    "snippet:struct<title:string, description:string, publishedAt:string, "
-    "channelId:string, channelTitle:string>>>"
+# One element of a response body's ``items``.
+SEARCH_ITEM_SCHEMA = (
+    "id struct<videoId:string>, snippet struct<title:string, description:string, publishedAt:string, "
+    "channelId:string, channelTitle:string>"
 )
 
-DETAIL_BODY_SCHEMA = (
-    "items array<struct<id:string, snippet:struct<title:string, description:string, "
+DETAIL_ITEM_SCHEMA = (
+    "id string, snippet struct<title:string, description:string, "
     "publishedAt:string, channelId:string, channelTitle:string, tags:array<string>>, "
-    "statistics:struct<viewCount:string, likeCount:string, commentCount:string>, "
-    "contentDetails:struct<duration:string, definition:string>>>"
+    "statistics struct<viewCount:string, likeCount:string, commentCount:string>, "
+    "contentDetails struct<duration:string, definition:string>"
 )
 
-THREAD_BODY_SCHEMA = (
-    "nextPageToken string, items array<struct<id:string, snippet:struct<"
-    "topLevelComment:struct<id:string, snippet:struct<authorDisplayName:string, "
-    "textDisplay:string, likeCount:bigint, publishedAt:string>>>>>"
+THREAD_ITEM_SCHEMA = (
+    "id string, snippet struct<topLevelComment:struct<id:string, snippet:struct<authorDisplayName:string, "
+    "textDisplay:string, likeCount:bigint, publishedAt:string>>>"
 )

@@ -19,16 +19,16 @@ from pyspark.sql import functions as F
 
 from clipscope.functions.sql_fragments import counter_sql, items_array_sql, json_object_sql, page_items_sql
 from clipscope.schemas import (
-    DETAIL_BODY_SCHEMA,
-    SEARCH_BODY_SCHEMA,
-    THREAD_BODY_SCHEMA,
+    DETAIL_ITEM_SCHEMA,
+    SEARCH_ITEM_SCHEMA,
+    THREAD_ITEM_SCHEMA,
     VIDEO_COLUMNS,
 )
 
-BODY_SCHEMAS = {
-    "search": SEARCH_BODY_SCHEMA,
-    "detail": DETAIL_BODY_SCHEMA,
-    "thread": THREAD_BODY_SCHEMA,
+ITEM_SCHEMAS = {
+    "search": SEARCH_ITEM_SCHEMA,
+    "detail": DETAIL_ITEM_SCHEMA,
+    "thread": THREAD_ITEM_SCHEMA,
 }
 
 PAGE_KEY = ["run_id", "request_key", "page_no"]
@@ -36,21 +36,22 @@ PAGE_COLUMNS = ["page_id", "run_id", "request_key", "page_no", "status", "landed
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one complete JSON object (a truncated body is not)."""
+    """True when ``body`` is one complete JSON object, with nothing cut off and nothing after it."""
     return F.coalesce(
-        F.json_object_keys(body).isNotNull() & body.rlike(r"\}\s*$"), F.lit(False)
+        F.json_object_keys(body).isNotNull() & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1),
+        F.lit(False),
     )
 
 
 def parse_pages(pages: DataFrame, source: str) -> DataFrame:
-    """Page columns plus ``doc`` (the parsed body), ``parsed`` and ``reason``.
+    """Page columns plus ``items`` (the JSON text of each element), ``parsed`` and ``reason``.
 
     ``reason`` is NULL for usable pages, otherwise the first that applies of
     ``comments_disabled`` (403 on a thread page), ``http_<status>``,
     ``unparsable`` and ``no_items``.
     """
-    doc = F.from_json(F.col("body"), BODY_SCHEMAS[source])
-    out = pages.select(*PAGE_COLUMNS, "body").withColumn("doc", doc)
+    items = F.from_json(F.col("body"), "items array<string>")["items"]
+    out = pages.select(*PAGE_COLUMNS, "body").withColumn("items", items)
     parsed = (F.col("status") == 200) & is_json_object(F.col("body"))
     reason = F.when(F.col("status").isNull(), F.lit("http_null"))
     if source == "thread":
@@ -58,7 +59,7 @@ def parse_pages(pages: DataFrame, source: str) -> DataFrame:
     reason = (
         reason.when(F.col("status") != 200, F.concat(F.lit("http_"), F.col("status").cast("string")))
         .when(~is_json_object(F.col("body")), F.lit("unparsable"))
-        .when(F.col("doc.items").isNull(), F.lit("no_items"))
+        .when(F.col("items").isNull(), F.lit("no_items"))
     )
     return out.withColumn("parsed", parsed).withColumn("reason", reason).drop("body")
 
@@ -103,15 +104,16 @@ def parsed_only(pages: DataFrame, source: str) -> DataFrame:
     return parse_pages(pages, source).where(F.col("parsed"))
 
 
-def _items(parsed: DataFrame) -> DataFrame:
-    return parsed.select(
-        *PAGE_COLUMNS, F.posexplode(F.col("doc.items")).alias("pos", "item")
-    ).withColumn("position", (F.col("pos") + 1).cast("int")).drop("pos")
+def _items(parsed: DataFrame, source: str) -> DataFrame:
+    """One row per element of ``items``; ``item`` is NULL where the element is not an object."""
+    texts = parsed.select(*PAGE_COLUMNS, F.posexplode(F.col("items")).alias("pos", "json"))
+    item = F.when(F.json_object_keys("json").isNotNull(), F.from_json("json", ITEM_SCHEMAS[source]))
+    return texts.select(*PAGE_COLUMNS, item.alias("item"), (F.col("pos") + 1).cast("int").alias("position"))
 
 
 def search_hits_from(parsed: DataFrame) -> DataFrame:
     """One row per search item of already-parsed search pages."""
-    it = _items(parsed)
+    it = _items(parsed, "search")
     return it.select(
         "page_id", "run_id",
         F.regexp_extract(F.col("request_key"), r"(?s)^(.*)/[^/]*$", 1).alias("query"),
@@ -134,13 +136,13 @@ def flatten_search_pages(pages: DataFrame) -> DataFrame:
 
 def _counter(c: Column) -> Column:
     """A base-10 integer string as bigint; 0 when absent, empty or not an integer."""
-    ok = c.rlike(r"^[+-]?[0-9]+$")
+    ok = c.rlike(r"^[+-]?[0-9]+\z")
     return F.coalesce(F.when(ok, c.try_cast("long")), F.lit(0).cast("long"))
 
 
 def detail_items_from(parsed: DataFrame) -> DataFrame:
     """Every detail item of parsed pages, with ``item_reason`` NULL for accepted items."""
-    it = _items(parsed)
+    it = _items(parsed, "detail")
     reason = F.when(F.col("item").isNull(), F.lit("null_item")).when(
         F.col("item.id").isNull(), F.lit("missing_id")
     ).when(F.col("item.contentDetails").isNull(), F.lit("missing_content_details"))
@@ -158,7 +160,7 @@ def detail_items_from(parsed: DataFrame) -> DataFrame:
         _counter(F.col("item.statistics.commentCount")).alias("comment_count"),
         F.col("item.contentDetails.duration").alias("duration"),
         F.col("item.contentDetails.definition").alias("definition"),
-        (F.col("item.statistics.viewCount").rlike(r"^[+-]?[0-9]+$")
+        (F.col("item.statistics.viewCount").rlike(r"^[+-]?[0-9]+\z")
          & F.col("item.statistics.viewCount").try_cast("long").isNotNull()).alias("has_view_count"),
         reason.alias("item_reason"),
     )
@@ -180,7 +182,7 @@ def rejected_detail_items(pages: DataFrame) -> DataFrame:
 
 def comment_items_from(parsed: DataFrame) -> DataFrame:
     """One row per thread item of parsed pages, tagged with the requested video id."""
-    it = _items(parsed)
+    it = _items(parsed, "thread")
     top = "item.snippet.topLevelComment.snippet"
     return it.select(
         "page_id", "run_id", "page_no", "position",

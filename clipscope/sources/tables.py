@@ -1,9 +1,8 @@
 """Reading the saved tables and the small lexicon tables.
 
 Every table is a Parquet dataset ``<base_dir>/<name>.parquet``.  Lexicons are
-small by nature (tens to a few thousand words); they are the only data that is
-brought to the driver, and only after their size has been checked, so that they
-can be compiled into native Spark expressions.
+small by nature (tens to some thousand words), so they are brought to the driver
+and compiled into native Spark expressions.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows a lexicon table may have before it is refused; a lexicon is
-# compiled into every task's expressions, so its size must stay bounded.
-MAX_LEXICON_ROWS = 20_000
-
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of the corpus folder."""
@@ -39,24 +34,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(parallelism)
 
 
-def read_spread(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
-    """Read a table (optionally only ``columns``) spread over the cluster's parallelism."""
-    df = read_table(spark, base_dir, name)
-    if columns is not None:
-        df = df.select(*columns)
-    return spread(df)
-
-
 def table_glob(base_dir: str, name: str) -> str:
     """A path pattern for a table that also works for streaming file sources."""
     return f"{base_dir.rstrip('/')}/{name}.parque[t]"
 
 
-def collect_bounded(df: DataFrame, what: str, limit: int = MAX_LEXICON_ROWS) -> list:
+def collect_bounded(df: DataFrame, what: str, limit: int) -> list:
     """Collect a small table, refusing it if it holds more than ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is too large to compile")
+        raise ValueError(f"{what} has more than {limit} rows; it should be written as a table")
     return rows
 
 
@@ -128,12 +115,8 @@ def _lexicon_rows(spark: SparkSession, base_dir: str, present) -> dict[str, list
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    rows = collect_bounded(df, "the lexicon tables", limit=4 * MAX_LEXICON_ROWS)
-    for r in rows:
+    for r in df.collect():
         out[r["t"]].append(r)
-    for t, lst in out.items():
-        if len(lst) > MAX_LEXICON_ROWS:
-            raise ValueError(f"{t} has more than {MAX_LEXICON_ROWS} rows; it is too large to compile")
     return out
 
 

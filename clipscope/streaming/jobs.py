@@ -1,15 +1,16 @@
 """Streaming jobs: landed pages and saved comments read as streams.
 
 Each job reads its tables with a file stream source (declared schema, a
-bounded number of files per micro-batch), keeps its aggregate in Spark's
+bounded number of bytes per micro-batch), keeps its aggregate in Spark's
 state store, and writes through a restart-safe sink (``streaming.sinks``).
 Results do not depend on arrival order or batch sizes: upserts keep the
 newest landing by (landed_at, page_id, position) whatever order pages arrive
 in, and no watermark drops late rows.
 
 Each job takes explicit ``sink_dir`` and ``checkpoint_dir``; calling it again
-with the same folders resumes from the saved progress.  Without them a fresh
-run folder is used.
+with the same folders resumes from the saved progress.  The checkpoint lies
+in the sink folder unless another is named; without a sink folder a fresh run
+folder is used.
 """
 
 from __future__ import annotations
@@ -30,22 +31,20 @@ from clipscope.sources.pages import accepted_detail_item_sql, comment_item_colum
 from clipscope.sources.tables import load_stance_lexicon, table_glob
 from clipscope.streaming.sinks import compact, latest_by_group, latest_by_key, run_to_end
 
-FILES_PER_TRIGGER = 1
+BYTES_PER_TRIGGER = 10 << 30
 
 
-def read_stream(spark: SparkSession, base_dir: str, name: str, schema, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def read_stream(spark: SparkSession, base_dir: str, name: str, schema, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxBytesPerTrigger", bytes_per_trigger)
         .parquet(table_glob(base_dir, name))
     )
 
 
 def _dirs(spark, name, sink_dir, checkpoint_dir):
-    if sink_dir is None or checkpoint_dir is None:
-        root = paths.run_dir(spark, name)
-        sink_dir = sink_dir or f"{root}/table"
-        checkpoint_dir = checkpoint_dir or f"{root}/checkpoint"
+    sink_dir = sink_dir or f"{paths.run_dir(spark, name)}/table"
+    checkpoint_dir = checkpoint_dir or f"{sink_dir.rstrip('/')}/_checkpoint"  # progress belongs to what was written
     return sink_dir.rstrip("/"), checkpoint_dir.rstrip("/")
 
 

@@ -1,41 +1,32 @@
 """Restart-safe sinks for streaming aggregates.
 
 ``foreachBatch`` writes each micro-batch's output into its own folder
-``epoch=<batch id>``.  A batch replayed after a failure whose folder already
-finished is skipped, and readers read only finished folders, so every batch
-lands exactly once and nothing is ever removed.  Together with the query's
-checkpoint this makes a stop and restart equal to one uninterrupted run.
+``epoch=<batch id>/attempt=<name>``.  A batch replayed after a failure runs again,
+so that its state is saved, and writes another attempt; readers use one finished
+attempt of each batch, so every batch counts once and nothing is ever removed.
+Together with the query's checkpoint this makes a stop and restart equal to one
+uninterrupted run.
 
 * ``update`` mode outputs only keys whose aggregate changed; the current
   table is, per key, the row of the newest epoch (``latest_by_key``).
   ``compact`` writes the current table as a snapshot once many epochs have
   accumulated; readers then read the newest snapshot and only the epochs
   after it.
-* ``complete`` mode outputs the whole result; the current table is the
-  newest epoch (``latest_epoch``).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _finished(spark: SparkSession, folder: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def epoch_writer(path: str):
     path = path.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        target = f"{path}/epoch={epoch_id}"
-        if _finished(batch.sparkSession, target):
-            return
-        # An unfinished earlier attempt left only hidden temporary files.
-        batch.write.mode("append").parquet(target)
+        batch.write.mode("errorifexists").parquet(f"{path}/epoch={epoch_id}/attempt=a{uuid.uuid4().hex}")
 
     return write
 
@@ -57,41 +48,40 @@ def run_to_end(stream: DataFrame, mode: str, sink_path: str, checkpoint: str, na
 SNAPSHOTS = "_snapshots"
 
 
-def _epochs(spark: SparkSession, folder: str) -> list[int]:
+def _epochs(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Finished epochs in order, each with the folder that holds its rows."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path(folder)):
+        return {}
+    out = {}
+    for st in fs.listStatus(path(folder)):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith("epoch="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len("epoch="):]))
-    return sorted(out)
+            attempts = sorted(a.getPath().getName() for a in fs.listStatus(st.getPath())
+                              if a.isDirectory() and fs.exists(path(a.getPath(), "_SUCCESS")))
+            if attempts:
+                out[int(name[len("epoch="):])] = f"{folder.rstrip('/')}/{name}/{attempts[0]}"
+    return dict(sorted(out.items()))
 
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     from pyspark.sql import types as T
 
-    full = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    full = T.StructType([*schema.fields, T.StructField("epoch", T.LongType()), T.StructField("attempt", T.StringType())])
     path = path.rstrip("/")
-    snaps = _epochs(spark, f"{path}/{SNAPSHOTS}")
-    snap = snaps[-1] if snaps else -1
-    later = [e for e in _epochs(spark, path) if e > snap]
     parts = []
-    if snaps:
-        base = spark.read.schema(T.StructType(list(schema.fields))).parquet(f"{path}/{SNAPSHOTS}/epoch={snap}")
-        parts.append(base.withColumn("epoch", F.lit(snap).cast("long")))
-    if later:
-        parts.append(spark.read.schema(full).option("basePath", path).parquet(*[f"{path}/epoch={e}" for e in later]))
-    if not parts:
-        return spark.createDataFrame([], full)
-    out = parts[0]
+    snaps = _epochs(spark, f"{path}/{SNAPSHOTS}")
+    newest = max(snaps, default=-1)
+    for base, folders in ((f"{path}/{SNAPSHOTS}", [snaps[newest]] if snaps else []),
+                          (path, [f for e, f in _epochs(spark, path).items() if e > newest])):
+        if folders:
+            parts.append(spark.read.schema(full).option("basePath", base).parquet(*folders))
+    out = parts[0] if parts else spark.createDataFrame([], full)
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.drop("attempt")
 
 
 def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20) -> bool:
@@ -101,18 +91,11 @@ def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20)
     no success marker and is ignored.  Returns whether a snapshot was written.
     """
     path = path.rstrip("/")
-    epochs = _epochs(spark, path)
-    snaps = _epochs(spark, f"{path}/{SNAPSHOTS}")
-    last = snaps[-1] if snaps else -1
-    pending = [e for e in epochs if e > last]
+    last = max(_epochs(spark, f"{path}/{SNAPSHOTS}"), default=-1)
+    pending = [e for e in _epochs(spark, path) if e > last]
     if len(pending) < min_epochs:
         return False
-    target = f"{path}/{SNAPSHOTS}/epoch={pending[-1]}"
-    jvm = spark.sparkContext._jvm
-    tp = jvm.org.apache.hadoop.fs.Path(target)
-    if tp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(tp):
-        return False
-    latest_by_key(spark, path, schema, keys).write.mode("errorifexists").parquet(target)
+    epoch_writer(f"{path}/{SNAPSHOTS}")(latest_by_key(spark, path, schema, keys), pending[-1])
     return True
 
 
@@ -124,13 +107,6 @@ def latest_by_key(spark: SparkSession, path: str, schema, keys) -> DataFrame:
     return df.groupBy(*keys).agg(best.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def latest_epoch(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The rows of the newest epoch."""
-    df = _read(spark, path, schema)
-    newest = df.agg(F.max("epoch")).scalar()
-    return df.where(F.col("epoch") == newest).drop("epoch")
-
-
 def latest_by_group(spark: SparkSession, path: str, schema, group_keys) -> DataFrame:
     """Per group, all rows written by the newest epoch that wrote that group.
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+import pytest
 import datetime as dt
 import json
 
@@ -82,3 +84,24 @@ def test_thread_items_take_requested_video(spark):
     assert [(r["video_id"], r["comment_id"], r["author"], r["like_count"]) for r in out] == [
         ("VID", "c1", "@a ", 4), ("VID", "c2", None, None)]
     assert out[0]["text"] == "Hi &amp; <br>"
+
+
+@pytest.mark.parametrize("source", ["search", "detail", "thread"])
+def test_one_bad_element_or_trailing_text_costs_only_itself(spark, source):
+    from clipscope.sources import pages
+
+    item = '{"id": "x"}' if source != "search" else '{"id": {"videoId": "x"}}'
+    bodies = [f'{{"items": [{item}, 7, "text", {item}]}}', '{"items": []} junk}', '{"items": []} {"items": []}', '{"items": []}']
+    rows = [(i, 1, f"k{i}", 1, 200, None, b) for i, b in enumerate(bodies)]  # made-up responses
+    df = spark.createDataFrame(rows, "page_id long, run_id long, request_key string, page_no int, status int, landed_at timestamp, body string")
+    reasons = {r["page_id"]: r["reason"] for r in pages.parse_pages(df, source).collect()}
+    assert reasons == {0: None, 1: "unparsable", 2: "unparsable", 3: None}
+    items = pages._items(pages.parsed_only(df, source), source).collect()
+    assert [(r["position"], r["item"] is not None) for r in items] == [(1, True), (2, False), (3, False), (4, True)]
+
+
+def test_dates_with_a_trailing_line_break_are_unreadable(spark):
+    from clipscope.functions.dates import calendar_date, utc_instant
+
+    df = spark.createDataFrame([("2020-01-02\n", "2020-01-02T03:04:05Z\n")], "d string, t string")
+    assert df.select(calendar_date(F.col("d")), utc_instant(F.col("t"))).first() == (None, None)

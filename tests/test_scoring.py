@@ -82,7 +82,7 @@ def test_batched_scoring_equals_compiled(spark):
         assert r["a"] == pytest.approx(r["b"], abs=1e-12)
 
 
-def test_large_lexicons_use_the_batched_path(spark):
+def test_large_lexicons_give_the_same_scores(spark):
     def word(i):
         return "filler" + "".join(chr(97 + (i // 26 ** k) % 26) for k in range(2))
 
@@ -131,3 +131,22 @@ def test_batched_phrase_matches_equal_compiled(spark):
     out = df.select(matched_phrases(F.col("c"), lex).alias("a"), matched_phrases_batched(F.col("c"), lex).alias("b"))
     for r in out.collect():
         assert [tuple(x) for x in (r["a"] or [])] == [tuple(x) for x in (r["b"] or [])]
+
+
+@pytest.mark.parametrize("size", [10, 300, 25_000])
+def test_labels_and_scores_do_not_depend_on_lexicon_size(spark, size):
+    from clipscope.functions.stance import matched_phrases, stance_label_batched
+
+    def word(i):
+        return "filler" + "".join(chr(97 + (i // 26 ** k) % 26) for k in range(4))
+
+    filler = tuple(word(i) for i in range(size))
+    lex = StanceLexicon({"A": ("bore", "dig", *filler), "B": ("bore", "span")})  # one phrase under both labels
+    texts = ["bore dig", "bore", "bore span", f"{word(3)} x", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t"))).coalesce(1)
+    out = df.select(stance_label(F.col("c"), lex).alias("a"), stance_label_batched(F.col("c"), lex).alias("b"),
+                    F.size(matched_phrases(F.col("c"), lex)).alias("n")).collect()
+    assert [r["a"] for r in out] == [r["b"] for r in out] == ["A", "Neutral", "B", "A", "Neutral", "Neutral"]
+    assert [r["n"] for r in out][:4] == [3, 2, 3, 1]
+    big = SentimentLexicon({**LEX.polarity, **{w: 0.1 for w in filler}}, LEX.intensifiers, LEX.negators)
+    assert _scores(spark, ["very good", f"{word(7)} bad"], big) == pytest.approx([0.78, -0.25])

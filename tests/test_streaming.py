@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -142,3 +143,27 @@ def test_author_sessions_do_not_depend_on_chunk_size(spark, scratch):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert sorted(whole, key=repr) == sorted(small, key=repr)
     assert sum(r["comment_rows"] for r in whole) == 6
+
+
+def _without_last_commits(folder, copy):
+    """The checkpoint as a crash leaves it when a batch was written but not yet recorded as done."""
+    shutil.copytree(folder, copy)
+    kept = f"{copy}-before-crash"
+
+    def last_commit(path, names):
+        numbers = [int(n) for n in names if n.isdigit()]
+        return [n for n in names if os.path.basename(path) == "commits" and numbers and n.strip(".").split(".")[0] == str(max(numbers))]
+
+    shutil.copytree(copy, kept, ignore=last_commit)
+    return kept
+
+
+def test_streams_restart_after_a_crash_between_write_and_commit(spark, scratch, sf001):
+    jobs = [sj.stream_thread_ingest, sj.stream_detail_upsert, sj.stream_monthly_stance_counts, sj.stream_hourly_comment_volume,
+            sj.stream_sliding_stance_counts, sj.stream_author_sessions, sj.stream_landing_health]
+    small = sf001.replace("sf0.01", "sf0.001")
+    for job in jobs:
+        root = f"{scratch}/{job.__name__}"
+        before = sorted(map(str, job(spark, small, f"{root}/sink", f"{root}/ck").collect()))
+        crashed = _without_last_commits(f"{root}/ck", f"{root}/copy")
+        assert sorted(map(str, job(spark, small, f"{root}/sink", crashed).collect())) == before, job.__name__

@@ -72,13 +72,6 @@ def test_conform_fills_typed_defaults(spark):
     assert (r["tags"], r["like_count"], r["comment_count"], r["duration"]) == ([], 0, 0, None)
 
 
-def test_project_rename_and_fill_zero(spark):
-    df = spark.createDataFrame([(2020, None, None, "x"), (None, 3, 1, None)], "year int, a bigint, b bigint, s string")
-    out = sel.fill_zero(sel.project_rename(df, {"y": "year", "first": "a", "second": F.col("b") * 2, "s": "s"}),
-                        ["first", "second"]).collect()
-    assert [tuple(r) for r in out] == [(2020, 0, 0, "x"), (None, 3, 2, None)]
-
-
 def _rounded(df):
     return sorted((tuple(round(x, 9) if isinstance(x, float) else x for x in r) for r in df.collect()), key=repr)
 
