@@ -68,17 +68,20 @@ def find_lines(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(select, "line long, doc_id long, version long, place int")
 
 
-def _surroundings(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
-    """Hashes of the ``WINDOW - 1`` words before and after a run of each text (0 beyond the text)."""
+_BESIDE = 8 * (WINDOW - 1)  # bytes that the hashes of the words on one side of a place take
+
+
+def _surroundings(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """For each place in a text, the hashes of ``WINDOW - 1`` words before and as many from there on (0 beyond the text)."""
     out = []
     for a, b in text_slices(texts, 1 << 20):
         words = split_words(texts[a:b])
-        for i, (begin, end) in enumerate(zip(begins[a:b].to_pylist(), ends[a:b].to_pylist(), strict=True)):
+        for i, own_places in enumerate(places[a:b].to_pylist()):
             own = words.hash[words.first[i]: words.first[i + 1]]
-            padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), own, np.zeros(WINDOW - 1, np.uint64)])
-            out.append(np.concatenate([padded[begin: begin + WINDOW - 1],
-                                       padded[end + WINDOW - 1: end + 2 * WINDOW - 2]]).tobytes())
-    return pa.array(out, pa.binary())
+            edge = np.zeros(WINDOW - 1, np.uint64)
+            raw = np.concatenate([edge, own, edge]).tobytes()
+            out.append([{"edge": p, "beside": raw[8 * p: 8 * p + 2 * _BESIDE]} for p in own_places])
+    return pa.array(out, pa.list_(pa.struct([("edge", pa.int32()), ("beside", pa.binary())])))
 
 
 def repeated_spans(own: np.ndarray, runs: list[dict], least: int) -> list[tuple[int, int]]:
@@ -144,13 +147,23 @@ def delete_repeated_passages(docs: DataFrame, folder: str, least: int = LEAST_WO
     runs = settled(runs.withColumns({"from_begin": F.col("begin") - F.col("shift"), "from_end": F.col("end") - F.col("shift")}),
                    f"{folder}/runs")
 
-    wanted = runs.select("from_id", "from_version", "from_begin", "from_end").distinct()
-    beside = wanted.join(named, F.col("from_id").eqNullSafe(F.col("doc_id")) & (F.col("from_version") == F.col("version")))
-    beside = beside.select(*wanted.columns, F.arrow_udf(_surroundings, "binary")("text", "from_begin", "from_end").alias("beside"))
-    beside = settled(beside.dropDuplicates(wanted.columns), f"{folder}/beside")
-    same = [runs[c].eqNullSafe(beside[c]) for c in wanted.columns]
-    by_doc = (runs.join(beside, same).groupBy(runs["doc_id"].alias("_id"), runs["version"].alias("_version"))
-              .agg(F.collect_list(F.struct(runs["begin"], runs["end"], beside["beside"])).alias("_runs")))
+    # a source's places are no more than its words, however many texts repeat it
+    edges = (runs.select("from_id", "from_version", F.explode(F.array("from_begin", "from_end")).alias("edge"))
+             .groupBy("from_id", "from_version").agg(F.collect_set("edge").alias("edges")))
+    sources = edges.join(named, F.col("from_id").eqNullSafe(F.col("doc_id")) & (F.col("from_version") == F.col("version")))
+    around = F.arrow_udf(_surroundings, "array<struct<edge:int,beside:binary>>")("text", "edges")
+    beside = sources.select("from_id", "from_version", F.explode(around).alias("found")).select("from_id", "from_version", "found.*")
+    beside = settled(beside.dropDuplicates(["from_id", "from_version", "edge"]), f"{folder}/beside")
+
+    def with_side(rows: DataFrame, edge: str, first_byte: int) -> DataFrame:
+        side = beside.select(F.col("from_id").alias("_id"), F.col("from_version").alias("_version"), F.col("edge").alias("_edge"),
+                             F.substring("beside", first_byte, _BESIDE).alias(f"{edge}_side"))
+        same = F.col("from_id").eqNullSafe(F.col("_id")) & (F.col("from_version") == F.col("_version")) & (F.col(edge) == F.col("_edge"))
+        return rows.join(side, same).drop("_id", "_version", "_edge")
+
+    sided = with_side(with_side(runs, "from_begin", 1), "from_end", _BESIDE + 1)
+    run = F.struct("begin", "end", F.concat("from_begin_side", "from_end_side").alias("beside"))
+    by_doc = sided.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(run).alias("_runs"))
     cut = F.arrow_udf(lambda t, r: _without_runs(t, r, least), "struct<text:string,cut_words:int>")
     joined = docs.join(by_doc, docs["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version")), "left")
     return joined.withColumn("_cut", cut(docs["text"], F.col("_runs"))).select(
