@@ -135,7 +135,7 @@ def delete_repeated_passages(docs: DataFrame, folder: str, least: int = LEAST_WO
         raise ValueError(f"runs of under {LEAST_WORDS} words may share no fingerprint")
     ship_package(docs.sparkSession)
     named = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
-    lines = find_lines(named)
+    lines = settled(find_lines(named), f"{folder}/lines")  # used twice
     place = F.struct("doc_id", "version", "place")
     sources = lines.groupBy("line").agg(F.min(place).alias("source"), F.max(place).alias("last")).where("source <> last").drop("last")
     later = lines.join(sources, "line").where(~place.eqNullSafe(F.col("source")))
