@@ -21,8 +21,11 @@ from clipscope.llm.shipping import ship_package
 
 #: The codebooks are fitted on at most so many vectors, picked by a hash of their id; all vectors are indexed.
 SAMPLE = 20_000
-#: Vectors per cell aimed at, and the most centroids for a half.
-CELL, MOST_CENTROIDS = 50, 256
+#: Centroids for each half; their pairs are the cells.
+CENTROIDS = 8
+#: The part of all vectors that a query looks at.  Vectors that form no clusters need most of
+#: them for a recall above 0.9; clustered ones are found with far fewer.
+SHARE = 0.8
 
 
 def fit_codebook(points: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -79,13 +82,13 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("id")).agg(F.min_by("embedding", F.xxhash64("embedding")).alias("vector"))
 
 
-def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: int = 6000) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: str, k: int = 20, centroids: int = CENTROIDS,
+            share: float = SHARE) -> DataFrame:
     """The ``k`` vectors with the largest inner product for every row that ``is_query`` (SQL over ``id``) selects.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank`` from 1,
-    ``vec_id`` and ``score``; ties go to the smaller id.  Each query looks at the
-    cells that hold its ``wanted`` most promising vectors, or at all if there are fewer.  Vectors that
-    are null, zero, not finite or of another length than most take no part.
+    ``vec_id`` and ``score``; ties go to the smaller id.  Each query looks at its
+    most promising cells until they hold ``share`` of all vectors, and ``k`` others at least.  Vectors that are null, zero, not finite or of another length than most take no part.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -98,8 +101,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: int = 6000)
     half = max(1, lengths["d"] // 2)
     sample = usable.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()
     points = np.array([r["vector"] for r in sample], np.float64)
-    k_half = int(min(MOST_CENTROIDS, max(2, round((lengths["count"] / CELL) ** 0.5))))
-    one, two = fit_codebook(points[:, :half], k_half), fit_codebook(points[:, half:], k_half)
+    one, two = fit_codebook(points[:, :half], centroids), fit_codebook(points[:, half:], centroids)
+    wanted = max(k + 1, int(np.ceil(share * lengths["count"])))
 
     def cell(column: pa.Array) -> pa.Array:
         x = _matrix(column)
@@ -107,12 +110,12 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, wanted: int = 6000)
 
     placed = usable.withColumn("cell", F.arrow_udf(cell, "long")("vector"))
     sizes = np.zeros(len(one) * len(two), np.int64)
-    for r in placed.groupBy("cell").count().collect():  # at most MOST_CENTROIDS squared rows
+    for r in placed.groupBy("cell").count().collect():  # one row per pair of centroids
         sizes[r["cell"]] = r["count"]
 
     def visit(column: pa.Array) -> pa.Array:
         x = _matrix(column)
-        return pa.array([best_cells(a, b, sizes, wanted + 1) for a, b in zip(x[:, :half] @ one.T, x[:, half:] @ two.T, strict=True)],
+        return pa.array([best_cells(a, b, sizes, wanted) for a, b in zip(x[:, :half] @ one.T, x[:, half:] @ two.T, strict=True)],
                         pa.list_(pa.int64()))
 
     queries = usable.where(is_query).withColumn("cell", F.explode(F.arrow_udf(visit, "array<long>")("vector")))

@@ -135,7 +135,7 @@ def test_nearest_vectors_match_brute_force(spark):
     points[100:160] = points[100]  # ties
     rows = [(i, p.tolist()) for i, p in enumerate(points)]
     odd = [(700, None), (720, [0.0] * 8), (740, [float("nan")] * 8), (760, [None] * 8), (None, [1.0] * 8), (780, [1.0])]
-    got = nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), "id % 20 = 0", k=5).collect()
+    got = nearest(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), "id % 20 = 0", k=5, share=1.0).collect()
     found = {}
     for r in sorted(got, key=lambda r: (r.query_id, r.rank)):
         found.setdefault(r.query_id, []).append(r.vec_id)
@@ -144,6 +144,8 @@ def test_nearest_vectors_match_brute_force(spark):
         scores[q] = -np.inf
         assert found[q] == np.lexsort((np.arange(600), -scores))[:5].tolist()
     assert len(found) == 30
+    some = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 20 = 0", k=5).collect()
+    assert np.mean([r.vec_id in found[r.query_id] for r in some]) >= 0.9
     assert nearest(spark.createDataFrame([], "vec_id long, embedding array<double>"), "id % 20 = 0").count() == 0
 
 
