@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clipscope.functions.dates import calendar_date
+from clipscope.functions.dates import calendar_date, utc_instant
 from clipscope.functions.sql_fragments import date_sql
 from clipscope.schemas import COMMENT_SCHEMA, VIDEO_SCHEMA
 
@@ -77,6 +77,29 @@ def duplicate_record_report(videos: DataFrame, comments: DataFrame) -> DataFrame
     )
 
 
+def copied_comments(comments: DataFrame) -> DataFrame:
+    """Per text that two or more comments carry: its comments, authors, videos, first and last posting time.
+
+    Letter case and white space do not tell texts apart.  A comment is a distinct
+    (video_id, comment_id); null and blank texts are left out.
+    """
+    same = F.trim(F.regexp_replace(F.lower("text"), r"\p{IsWhite_Space}+", " "))
+    posted = utc_instant(F.col("published_at"))
+    return (
+        comments.select(same.alias("text"), "video_id", "comment_id", "author", posted.alias("posted"))
+        .where(F.col("text") != "")
+        .groupBy("text")
+        .agg(
+            F.count_distinct("video_id", "comment_id").alias("comment_count"),
+            F.count_distinct("author").alias("author_count"),
+            F.count_distinct("video_id").alias("video_count"),
+            F.min("posted").alias("first_posted_at"),
+            F.max("posted").alias("last_posted_at"),
+        )
+        .where(F.col("comment_count") > 1)
+    )
+
+
 # ---- reference SQL (DuckDB) over the corpus tables --------------------------
 
 DUPLICATE_RECORD_REPORT_SQL = """

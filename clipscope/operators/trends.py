@@ -47,6 +47,22 @@ def monthly_stance_counts(labelled: DataFrame) -> DataFrame:
     )
 
 
+def escalation_polarization(volume: DataFrame, stances: DataFrame) -> DataFrame:
+    """(months, correlation) between monthly videos and the share of comments that are not neutral.
+
+    Months are those with comments.  The correlation is NULL with fewer than two
+    months, or where one of the two is the same in all of them.
+    """
+    sided = F.sum(F.when(F.col("stance") != NEUTRAL, F.col("comment_count")).otherwise(0))
+    months = stances.where("year is not null and month is not null").groupBy("year", "month").agg(
+        (sided / F.sum("comment_count")).alias("polarization"))
+    both = months.join(volume, ["year", "month"], "left").select(
+        "polarization", F.coalesce("video_count", F.lit(0)).cast("double").alias("escalation"))
+    varies = (F.min("polarization") < F.max("polarization")) & (F.min("escalation") < F.max("escalation"))
+    r = F.least(F.greatest(F.corr("escalation", "polarization"), F.lit(-1.0)), F.lit(1.0))
+    return both.agg(F.count(F.lit(1)).alias("months"), F.when(varies, r).alias("correlation"))
+
+
 def stance_columns(labels) -> list[str]:
     """Every stance column of a pivot: the lexicon's labels and Neutral, by name."""
     return sorted(set(labels) | {NEUTRAL})

@@ -104,6 +104,16 @@ def monthly_stance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tr.monthly_stance_counts(labelled)
 
 
+def escalation_polarization(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely the share of comments that take a side follows the number of videos, month by month."""
+    return tr.escalation_polarization(monthly_video_volume(spark, base_dir), monthly_stance_counts(spark, base_dir))
+
+
+def copied_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts that two or more comments carry, with their comments, authors, videos and time span."""
+    return qa.copied_comments(_comments(spark, base_dir))
+
+
 def monthly_stance_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     labelled, lex = _labelled(spark, base_dir, cols=("text", "published_at"))
     return tr.monthly_stance_pivot(labelled, lex.labels)
@@ -210,8 +220,9 @@ def approx_monthly_distinct_commenters(spark: SparkSession, base_dir: str) -> Da
 
 def sampled_stance_distribution(spark: SparkSession, base_dir: str, fraction: float = 0.01,
                                 seed: int = 7) -> DataFrame:
-    labelled, _ = _labelled(spark, base_dir, cols=("text",))
-    return sk.sampled_stance_distribution(labelled, fraction, seed)
+    sample = _comments(spark, base_dir).select("text").sample(False, fraction, seed)  # only sampled texts are labelled
+    labelled = an.with_stance(sample, load_stance_lexicon(spark, base_dir))
+    return sk.sampled_stance_distribution(labelled, fraction)
 
 
 def _docs(spark, base_dir, cols=("video_id", "comment_id")):

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clipscope import paths
+from clipscope.operators.selection import first_per_group
 from clipscope.schemas import VIDEO_COLUMNS
 from clipscope.sources import pages as pg
 from clipscope.sources.tables import read_table, spread
@@ -53,12 +54,9 @@ def corpus_parts(search: DataFrame, detail: DataFrame, thread: DataFrame,
 
     thread_counted = pg.counted_pages(thread, "thread")
     items = pg.comment_items_from(thread_counted).join(selected, ["run_id", "video_id"], "left_semi")
-    wc = Window.partitionBy("run_id", "video_id").orderBy("page_no", "position", "page_id")
-    comments = (
-        items.withColumn("_rn", F.row_number().over(wc))
-        .where(F.col("_rn") <= comments_per_video)
-        .select(*CORPUS_COMMENT_COLUMNS)
-    )
+    order = [F.col(c) for c in ("page_no", "position", "page_id")]
+    comments = first_per_group(items, ["run_id", "video_id"], order, comments_per_video, spread_by="page_id").select(
+        *CORPUS_COMMENT_COLUMNS)
     return CorpusParts(quarantine, kept_hits, selected, videos, comments, detail_items, thread_counted)
 
 
