@@ -114,6 +114,29 @@ def test_repeated_passages_are_cut_from_later_texts_only(spark, scratch):
     assert delete_repeated_passages(table(spark, []), f"{scratch}/nothing").count() == 0
 
 
+def test_repeated_passages_are_compared_with_all_earlier_texts(spark, scratch):
+    """An earlier excerpt, too short to count, hides no later copy; every passage is held against brute force."""
+    rng = random.Random(6)
+    texts = []
+    for i in range(30):  # an excerpt before two whole copies
+        passage, at = words(100 + i, 51 + i % 10), rng.randrange(12)
+        texts += [words(200 + i, 30) + passage[at: at + 40] + words(300 + i, 30), words(400 + i, 30) + passage + words(500 + i, 30),
+                  words(600 + i, 30) + passage + words(700 + i, 30)]
+    for _ in range(60):  # pieces of one long text, and periodic text
+        at, period = rng.randrange(300), rng.randrange(1, 60)
+        texts.append(words(8, 400)[at: at + rng.randrange(20, 120)] + (words(9, period) * 200)[: rng.randrange(200)] + words(rng.random(), 9))
+    seen, expected = {}, []
+    for i, text in enumerate(texts):
+        gone = set()
+        for k in range(len(text) - 49):
+            text_before, place = seen.setdefault(tuple(text[k: k + 50]), (i, k))
+            if text_before < i or k >= place + 50:
+                gone.update(range(k, k + 50))
+        expected.append(" ".join(w for k, w in enumerate(text) if k not in gone))
+    rows = {r.doc_id: r.text for r in delete_repeated_passages(table(spark, [" ".join(t) for t in texts]), f"{scratch}/all").collect()}
+    assert [rows[i] for i in range(len(texts))] == expected
+
+
 def test_benchmark_items_are_found_with_slight_changes(spark):
     items = [" ".join(words(20 + i, n)) for i, n in enumerate((15, 22, 35, 59, 120))] + ["too short", None, ""]
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
