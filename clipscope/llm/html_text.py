@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -33,7 +35,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("nav footer aside form dialog menu".split())
+_FURNITURE = frozenset("nav footer aside dialog menu".split())
 #: Words in class, id and role that name what is not the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adbox advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
@@ -43,6 +45,16 @@ _FURNITURE_WORDS = frozenset(
     "toolbar widget widgets".split())
 _HEAD_WORDS = frozenset(("header", "topbar"))
 _BODY_WORDS = frozenset(("article", "main"))
+#: Words that say nothing about the content: "comment-list" names comments, "related-work" is a topic.
+_BOX_WORDS = frozenset(
+    "area articles bar block body bottom box btn button buttons container count group holder icon icons inner item items js left "
+    "link links list module outer panel post posts primary right row secondary section site slot stories top unit wp wrap wrapper".split())
+#: Names with these words describe how a wrapper arranges its parts: "has-sidebar".
+_LAYOUT_WORDS = frozenset("content has layout no with without".split())
+#: Furniture words that, on a section or heading of an article, are its topic.
+_TOPIC_WORDS = frozenset("advertising banner consent cookie cookies copyright dialog discussion form login menu navigation notice "
+                         "promotion reply search social sponsor subscription".split())
+_TOPIC_TAGS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 
 
 class Line(NamedTuple):
@@ -53,21 +65,30 @@ class Line(NamedTuple):
 
 class _Open(NamedTuple):
     tag: str
-    furniture: bool
+    furniture: bool  # by an element or a whole name
+    wrapper: bool  # by a part of a name, which an article inside disproves
+    inner: bool  # furniture within the article, whatever is around it
     article: bool
+    begun: bool  # within an element that is an article, not only named after one
+    form: int  # number of the form around, or 0
 
 
 def text_lines(html: str) -> list[Line]:
-    """The page's lines in order, one per block, with what the markup around each says."""
-    lines: list[Line] = []
-    stack = [_Open("", False, False)]
+    """The page's lines in order, one per block, with what the markup around each says.
+
+    A form with most of the page's text is no furniture: some sites wrap whole pages in one.
+    If all of a page seems to be furniture, what is around its article does not count.
+    """
+    found: list[tuple[str, _Open]] = []
+    stack = [_Open("", False, False, False, False, False, 0)]
     words: list[str] = []
+    forms = 0
 
     def end_line() -> None:
         text = " ".join(unescape("".join(words)).split())
         words.clear()
         if text:
-            lines.append(Line(text, stack[-1].furniture, stack[-1].article))
+            found.append((text, stack[-1]))
 
     at = 0
     for m in _MARKUP.finditer(html):
@@ -92,20 +113,46 @@ def text_lines(html: str) -> list[Line]:
                 if tag in ("p", "li", "tr", "td", "th", "dt", "dd", "option") and stack[-1].tag in (tag, "p"):
                     stack.pop()  # their end tags may be left out
             if tag not in _VOID and tag not in _INLINE:
-                stack.append(_inside(stack[-1], tag, m[4]))
+                forms += tag == "form"
+                stack.append(_inside(stack[-1], tag, m[4], forms))
     words.append(html[at:])
     end_line()
+
+    sizes: Counter[int] = Counter()
+    for text, x in found:
+        if not (x.furniture or x.wrapper):
+            sizes[x.form] += len(text)
+    pages = {0} | {form for form, size in sizes.items() if 2 * size > sizes.total()}
+    lines = [Line(text, x.furniture or x.wrapper or x.form not in pages, x.article) for text, x in found]
+    if all(x.furniture for x in lines):
+        lines = [Line(text, x.inner or not x.article, x.article) for text, x in found]
     return lines
 
 
-def _inside(outer: _Open, tag: str, attributes: str) -> _Open:
-    names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")} \
-        if "=" in attributes else set()
-    article = outer.article or tag in ("article", "main") or bool(names & _BODY_WORDS)
-    furniture = outer.furniture or tag in _FURNITURE or tag not in ("html", "body") and (
-        bool(names & _FURNITURE_WORDS) or not outer.article and (tag == "header" or bool(names & _HEAD_WORDS))
-        or bool(_HIDDEN.search(attributes)))
-    return _Open(tag, furniture, article)
+@lru_cache(1 << 14)
+def _names(attributes: str) -> frozenset[frozenset[str]]:
+    """The words of each name in class, id and role."""
+    return frozenset(frozenset(w.lower() for w in _WORD.findall(name))
+                     for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+
+
+def _inside(outer: _Open, tag: str, attributes: str, forms: int) -> _Open:
+    names = _names(attributes) if "=" in attributes else frozenset()
+    begins = tag in ("article", "main") or any(len(n) == 1 and n <= _BODY_WORDS for n in names)
+    article = outer.article or begins or any(n & _BODY_WORDS for n in names)
+    within = outer.article or begins
+    words = _FURNITURE_WORDS if within else _FURNITURE_WORDS | _HEAD_WORDS
+    if within and (tag in _TOPIC_TAGS or frozenset(("section",)) in names):
+        words -= _TOPIC_WORDS
+    if tag == "form":
+        words -= {"form"}
+    plain = tag not in ("html", "body")
+    own = tag in _FURNITURE or plain and (
+        not within and tag == "header" or bool(_HIDDEN.search(attributes))
+        or any(n & words and all(w in words or w in _BOX_WORDS or w.isdigit() for w in n) for n in names))
+    part = plain and not within and any(n & words and not n & _LAYOUT_WORDS for n in names)
+    return _Open(tag, outer.furniture or own, part or outer.wrapper and not begins, own or outer.inner and (outer.begun or not begins),
+                 article, outer.begun or begins, forms if tag == "form" else 0 if begins else outer.form)
 
 
 def common_lines(a: list[str], b: list[str], step: int = 256) -> set[int]:

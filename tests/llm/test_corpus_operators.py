@@ -187,6 +187,21 @@ def test_main_text_leaves_out_template_and_furniture(spark):
     assert {html_text.main_text(html_text.text_lines(a), html_text.text_lines(b)) for a, b in (plain, plain[::-1])} == {"Story 0", "Story 1"}
 
 
+def test_wrappers_and_topics_are_no_furniture():
+    body = "<nav>Menu</nav>{}<div class='comment-list'><p>First!</p></div><form><p>Your name</p></form><footer>(c)</footer>"
+    article = ("<article><p>A long enough story</p><section id='discussion'>It is discussed</section><div id=related-work>Others did it</div>"
+               "<div class='share-buttons'>Share</div></article>")
+    story = "A long enough story It is discussed Others did it"
+    for wrapper in ("<form id='form1'>{}</form>", "<div class='layout has-sidebar'>{}</div>", "<div class='search-page'>{}</div>",
+                    "<div class='sidebar'>{}</div>", "{}"):
+        assert html_text.main_text(html_text.text_lines(PAGE.format(wrapper.format(body.format(article)))), None) == story
+    for wrapper in ("<form id='form1'>{}</form>", "<div class='layout has-sidebar'>{}</div>"):
+        page = PAGE.format(wrapper.format("<nav>Menu</nav><p>A story without an article</p><footer>(c)</footer>"))
+        assert html_text.main_text(html_text.text_lines(page), None) == "A story without an article"
+    card = PAGE.format("<p>The story</p><aside><article>Another story</article></aside><div id=comments><article>First!</article></div>")
+    assert html_text.main_text(html_text.text_lines(card), None) == "The story"
+
+
 def test_archives_round_trip_with_one_response_per_payload(spark, scratch):
     pages = [(1, "http://a/ü?b=1\r\n", "same"), (2, "http://b", "same"), (3, None, None), (4, "http://d", ""), (5, "http://e", "<p>é\r\n\r\n</p>")]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch}/warc", bytes_per_file=400)
