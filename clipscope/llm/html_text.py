@@ -1,7 +1,7 @@
 """Main text of web pages, found by differencing pages with their nearest URL.
 
-Within a host, pages are sorted by URL path and each is paired with the nearer
-of its two neighbours.  The text lines of the pair are aligned by a longest
+Within a host, the different pages are sorted by URL path and each is paired with
+the nearer of its two neighbours.  The text lines of the pair are aligned by a longest
 common subsequence: lines that both pages share are the site's template and go.
 Two checks by markup follow: shared lines inside the article element stay
 (syndicated text is no template), and unshared lines in menus, headers, footers,
@@ -10,18 +10,21 @@ sidebars, notices, adverts, forms or reader comments go.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clipscope.llm.files import settled
 from clipscope.llm.shipping import ship_package
 
 _SILENT = "script|style|title|template|noscript|svg|iframe|object|canvas|select|textarea|button|math"
@@ -209,55 +212,106 @@ def main_text(lines: list[Line], near: list[Line] | None) -> str:
                     if not x.furniture and (x.article if marked else i not in shared))
 
 
+def _packed(lines: list[Line]) -> str:
+    """One line each, after a digit for its marks; texts hold no line feed."""
+    return "\n".join(f"{2 * x.article + x.furniture}{x.text}" for x in lines)
+
+
+def _unpacked(packed: str | None) -> list[Line]:
+    return [Line(x[1:], x[0] in "13", x[0] in "23") for x in packed.split("\n")] if packed else []
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds a page's packed lines, their digest, and its text if the markup settles it (null if not)."""
+    for batch in batches:
+        packed, digests, texts = [], [], []
+        for html in batch.column("html").to_pylist():
+            lines = text_lines(html or "")
+            settles = any(x.article and not x.furniture for x in lines) or all(x.furniture for x in lines)
+            packed.append(_packed(lines))
+            digests.append(hashlib.blake2b(packed[-1].encode(), digest_size=16).digest())
+            texts.append(main_text(lines, None) if settles else None)
+        kept = [batch.column(name) for name in ("page_id", "url", "host", "path")]
+        yield pa.RecordBatch.from_arrays(
+            [*kept, pa.array(digests, pa.binary()), pa.array(packed, pa.string()), pa.array(texts, pa.string())],
+            ["page_id", "url", "host", "path", "digest", "lines", "text"])
+
+
 class _Page(NamedTuple):
-    page_id: int | None
-    url: str | None
+    part: int
     host: str
     path: str
-    lines: list[Line]
+    digest: bytes
+    asks: bool
+
+
+def _nearest(page: _Page, others: list[_Page | None]) -> bytes | None:
+    """Digest of the neighbour on the same host with the longest common start of the path."""
+    near = [o for o in others if o and (o.part, o.host) == (page.part, page.host)]
+    return max(near, key=lambda o: len(os.path.commonprefix([o.path, page.path]))).digest if near else None
+
 
+def _pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    before: _Page | None = None
+    page: _Page | None = None
 
-def _nearest(page: _Page, others: list[_Page | None]) -> list[Line] | None:
-    """Lines of the neighbour on the same host with the longest common start of the path; exact copies tell nothing."""
-    near = [o for o in others if o and o.host == page.host and o.lines != page.lines]
-    return max(near, key=lambda o: len(os.path.commonprefix([o.path, page.path]))).lines if near else None
+    def pairs(done: list[tuple]) -> pa.RecordBatch:
+        hosts, digests, near = zip(*done, strict=True) if done else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.binary()), pa.array(near, pa.binary())],
+                                          ["host", "digest", "near"])
 
+    for batch in batches:
+        done = []
+        for r in batch.to_pylist():
+            after = _Page(**r)
+            if page and page.asks:
+                done.append((page.host, page.digest, _nearest(page, [before, after])))
+            before, page = page, after
+        yield pairs(done)
+    if page and page.asks:
+        yield pairs([(page.host, page.digest, _nearest(page, [before]))])
 
-def extract_main_text(pages: DataFrame) -> DataFrame:
+
+def _compare(lines: pa.Array, near: pa.Array) -> pa.Array:
+    both = zip(lines.to_pylist(), near.to_pylist(), strict=True)
+    return pa.array([main_text(_unpacked(a), _unpacked(b)) for a, b in both], pa.string())
+
+
+def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page, from its whole ``html``.
 
-    A null or empty html gives an empty text.  Pages are sorted over the cluster
-    by host and path, so a large host is spread over many tasks; a page at a
-    task's edge is paired with its neighbour on the inner side.  A page alone on
-    its host, or whose neighbours are exact copies, is judged by markup only.
+    A null or empty html gives an empty text.  Pages of a host with the same lines
+    are compared once, at the first of their paths, and share the text.  The
+    different pages are sorted over the cluster by host and path, so a large host is
+    spread over many tasks; each task also gets the pages next to its own.  A host's
+    only page is judged by markup alone.
+
+    Pages are parsed again rather than stored: only the lines of pages that the markup
+    does not settle, and of their neighbours, are written below ``folder``.
     """
     ship_package(pages.sparkSession)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before: _Page | None = None
-        page: _Page | None = None
-        for batch in batches:
-            done = []
-            for r in batch.to_pylist():
-                after = _Page(r["page_id"], r["url"], r["host"], r["path"], text_lines(r["html"] or ""))
-                if page:
-                    done.append((page.page_id, page.url, main_text(page.lines, _nearest(page, [before, after]))))
-                before, page = page, after
-            yield _rows(done)
-        if page:
-            yield _rows([(page.page_id, page.url, main_text(page.lines, _nearest(page, [before])))])
-
     url = F.coalesce("url", F.lit(""))
-    keyed = pages.select(
+    parsed = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", "html",
         F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)).alias("host"),
-        F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "").alias("path"))
-    order = ["host", "path", "page_id"]
-    return (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
-            .mapInArrow(extract, "page_id long, url string, text string"))
-
-
-def _rows(done: list[tuple]) -> pa.RecordBatch:
-    ids, urls, texts = zip(*done, strict=True) if done else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-                                      ["page_id", "url", "text"])
+        F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "").alias("path"),
+    ).mapInArrow(_parse, "page_id long, url string, host string, path string, digest binary, lines string, text string")
+
+    order, key = ["host", "path", "digest"], ["host", "digest"]
+    distinct = parsed.groupBy(key).agg(F.min("path").alias("path"), F.max(F.col("text").isNull()).alias("asks"))
+    parts = settled(distinct.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), f"{folder}/parts")
+    place = F.struct(*order)
+    edges = parts.groupBy("part").agg(F.min(place).alias("low"), F.max(place).alias("high")).orderBy("part").collect()
+    beside = [(b.part, *a.high, False) for a, b in pairwise(edges)] + [(a.part, *b.low, False) for a, b in pairwise(edges)]
+    guests = pages.sparkSession.createDataFrame(beside, "part int, host string, path string, digest binary, asks boolean")
+    pairs = settled(parts.unionByName(guests).repartition("part").sortWithinPartitions("part", *order)
+                    .select("part", *order, "asks").mapInArrow(_pair, "host string, digest binary, near binary"), f"{folder}/pairs")
+
+    wanted = settled(pairs.select(key).union(pairs.where("near is not null").select("host", "near")).distinct(), f"{folder}/wanted")
+    lines = settled(parsed.select(*key, "lines").join(wanted, key, "left_semi").groupBy(key).agg(F.first("lines").alias("lines")),
+                    f"{folder}/lines")
+    near = lines.select("host", F.col("digest").alias("near"), F.col("lines").alias("near_lines"))
+    compare = F.arrow_udf(_compare, "string")
+    compared = settled(pairs.join(lines, key).join(near, ["host", "near"], "left")
+                       .select(*key, compare("lines", "near_lines").alias("compared")), f"{folder}/compared")
+    return parsed.join(compared, key, "left").select("page_id", "url", F.coalesce("text", "compared").alias("text"))

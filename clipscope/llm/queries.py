@@ -53,7 +53,7 @@ def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every page, without its site's template."""
-    texts = extract_main_text(_table(spark, base_dir, "pages"))
+    texts = extract_main_text(_table(spark, base_dir, "pages"), run_dir(spark, "page-texts"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

@@ -175,18 +175,31 @@ def test_nearest_vectors_match_brute_force(spark):
 PAGE = "<html><head><title>t</title><script>var a='</p>';</script></head><body>{}</body></html>"
 
 
-def test_main_text_leaves_out_template_and_furniture(spark):
+def test_main_text_leaves_out_template_and_furniture(spark, scratch):
     marked = PAGE.format("<nav><a>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>A &amp; B</h1><p>One <b>bold</b>"
                          " word<br>more<p>Two</article><div id=comments><p>First!</p></div><footer>(c)</footer>")
     plain = [PAGE.format(f"<div>Site menu</div><p>Story {i}</p><div>All rights</div>") for i in range(2)]
     pages = [(1, "http://a.example/x", marked), (2, "http://b.example/n/1", plain[0]), (3, "http://b.example/n/2", plain[1]),
              (4, None, None), (5, "no url", ""), (6, "http://c.example/", "<p>alone &lt;3 <!-- gone --> here")]
-    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)).collect()}
+    got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/pages").collect()}
     assert got[1] == "A & B One bold word more Two" and got[6] == "alone <3 here"
     assert got[4] == got[5] == ""
     assert {html_text.main_text(html_text.text_lines(a), html_text.text_lines(b)) for a, b in (plain, plain[::-1])} == {"Story 0", "Story 1"}
 
 
+def test_template_goes_from_copies_and_at_the_edges_of_tasks(spark, scratch):
+    stories = [0, 1, 1, 1, 1, *range(2, 30)]
+    pages = [(i, f"http://a.example/{i:02d}", PAGE.format(f"<div>Site menu</div><p>Story {k}</p><div>All rights</div>")) for i, k in enumerate(stories)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # many tasks with few pages each
+    try:
+        got = {r.page_id: r.text for r in html_text.extract_main_text(table, f"{scratch}/copies").collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert got == {i: f"Story {k}" for i, k in enumerate(stories)}
+    assert html_text.extract_main_text(table.limit(0), f"{scratch}/no-pages").count() == 0
+
+
 def test_wrappers_and_topics_are_no_furniture():
     body = "<nav>Menu</nav>{}<div class='comment-list'><p>First!</p></div><form><p>Your name</p></form><footer>(c)</footer>"
     article = ("<article><p>A long enough story</p><section id='discussion'>It is discussed</section><div id=related-work>Others did it</div>"
