@@ -67,8 +67,8 @@ def may_reach(similarity: float, above: np.ndarray, below: np.ndarray, n_a: np.n
 
 
 def _slack(similarity: float) -> float:
-    """Four standard deviations below the threshold."""
-    return max(0.0, similarity - 4 * (similarity * (1 - similarity) / REGISTERS) ** 0.5)
+    """Six standard deviations below the threshold: fewer pairs are lost here than share no band."""
+    return max(0.0, similarity - 6 * (similarity * (1 - similarity) / REGISTERS) ** 0.5)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clipscope.llm import bpe, contamination, html_text, perfect_hash, sharding, toxicity, warc
+from clipscope.llm import bpe, contamination, html_text, near_duplicates, perfect_hash, sharding, toxicity, warc
 from clipscope.llm.near_duplicates import near_duplicate_groups
 from clipscope.llm.nearest_vectors import nearest
 from clipscope.llm.repeated_passages import delete_repeated_passages
@@ -102,6 +102,12 @@ def test_near_duplicate_groups_match_brute_force(spark, scratch):
     assert near_duplicate_groups(table(spark, []), f"{scratch}/no-rows").count() == 0
 
 
+def test_unlucky_sketches_of_near_duplicates_reach_the_exact_check():
+    """At similarity 0.85, fewer than 66 of 100 registers agree in about one of a million pairs."""
+    least, differ, size = near_duplicates._slack(0.85), np.array([17]), np.array([1000.0])
+    assert near_duplicates.may_reach(least, differ, differ, size, size).all()
+
+
 def test_repeated_passages_are_cut_from_later_texts_only(spark, scratch):
     passage, own = " ".join(words(3, 70)), [" ".join(words(10 + i, 60)) for i in range(4)]
     short = " ".join(words(4, 40))
