@@ -6,18 +6,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clipscope.llm import bpe, toxicity
+from clipscope.llm.byte_bpe import byte_token_digests
 from clipscope.llm.contamination import find_items
+from clipscope.llm.hard_negatives import mine_hard_negatives
 from clipscope.llm.html_text import extract_main_text
 from clipscope.llm.near_duplicates import near_duplicate_groups
 from clipscope.llm.nearest_vectors import nearest
 from clipscope.llm.repeated_passages import delete_repeated_passages
 from clipscope.llm.sharding import write_shards
+from clipscope.llm.token_alignment import token_link_counts
 from clipscope.llm.token_files import ids_crc32, read_documents, write_token_files
 from clipscope.llm.warc import read_records, write_archives
 from clipscope.paths import run_dir
 
 #: The tokenizer whose ids the corpus jobs write.
 TOKENIZER = "word_bpe_49k.json"
+#: Ranks of a byte-level vocabulary for many languages, and the two vocabularies whose tokens are aligned.
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 #: Documents with at least this toxicity score count as toxic.
 TOXIC_FROM = 0.3
 
@@ -96,3 +102,24 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth one."""
     return nearest(_table(spark, base_dir, "embeddings"), "id % 20 = 0")
+
+
+def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every fiftieth embedding and each of its nearest five of the same label, up to three near ones of another.
+
+    So that some near vectors disagree, the labels of every seventh one are moved up by one (of ten).
+    """
+    vectors = _table(spark, base_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0, run_dir(spark, "hard-negatives"))
+
+
+def token_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where two tokenizers agree on every document, and how common its linked token pairs are in the corpus."""
+    return token_link_counts(_table(spark, base_dir, "documents"), *map(bpe.tokenizer_path, ALIGNED),
+                             run_dir(spark, "token-alignments"))
+
+
+def byte_digests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode and decode every document at the level of bytes; token counts and digests of ids and bytes."""
+    return byte_token_digests(_table(spark, base_dir, "documents"), bpe.tokenizer_path(BYTE_RANKS))

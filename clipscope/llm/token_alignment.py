@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,7 @@ from clipscope.llm.words import text_slices
 #: Contractions, letters, digits or other signs with a space before them, and white space: the words of byte-level BPE.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Window alignments that one Python worker keeps; beyond that it forgets those not met again.
-KEPT_WINDOWS = 200_000
+KEPT_WINDOWS = 400_000
 _SLICE = 1 << 20
 _PAIRS_PER_FILE = 1 << 16
 
@@ -70,6 +71,8 @@ class Aligner:
             tokens[i] = token
         self._pieces = pieces
         self._lengths = [np.array([len(t) for t in v]) for v in (tokens, pieces)]
+        self._names = [str(i) for i in range(max(len(tokens), len(pieces)))]
+        self._length_lists = [n.tolist() for n in self._lengths]
         self._spaced = [np.array([t.startswith(b" ") for t in v]) for v in (tokens, pieces)]
         self._known: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
         self._older: dict[tuple[bytes, bytes], tuple[str, int, bytes]] = {}
@@ -128,19 +131,26 @@ class Aligner:
 
     def _align_window(self, a: bytes, b: bytes) -> tuple[str, int, bytes]:
         """Groups as text, their number, and the links of one window."""
-        ids = [np.frombuffer(x, "<i4") for x in (a, b)]
-        ends = [np.cumsum(length[i]).tolist() for length, i in zip(self._lengths, ids, strict=True)]
-        own_a, own_b = (i.tolist() for i in ids)
+        own_a, own_b = memoryview(a).cast("i").tolist(), memoryview(b).cast("i").tolist()
+        length_a, length_b = self._length_lists
+        name = self._names
         links, groups, i, j, first_i, first_j = [], [], 0, 0, 0, 0
-        while i < len(own_a):
+        ahead = length_a[own_a[0]] - length_b[own_b[0]]  # by how many bytes the token of A ends after that of B
+        while True:
             links.append(own_a[i] << 16 | own_b[j])
-            end_a, end_b = ends[0][i], ends[1][j]
-            i += end_a <= end_b
-            j += end_b <= end_a
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, own_a[first_i:i]))}|{','.join(map(str, own_b[first_j:j]))}")
+            if ahead > 0:
+                j += 1
+                ahead -= length_b[own_b[j]]
+            elif ahead < 0:
+                i += 1
+                ahead += length_a[own_a[i]]
+            else:
+                i, j = i + 1, j + 1
+                groups.append(f"{','.join([name[x] for x in own_a[first_i:i]])}|{','.join([name[x] for x in own_b[first_j:j]])}")
+                if i == len(own_a):
+                    return ";".join(groups), len(groups), array("I", links).tobytes()
                 first_i, first_j = i, j
-        return ";".join(groups), len(groups), np.array(links, "<u4").tobytes()
+                ahead = length_a[own_a[i]] - length_b[own_b[j]]
 
 
 def _models(byte_bpe: str, pieces: str) -> tuple[str, bytes]:
