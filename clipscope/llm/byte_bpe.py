@@ -28,10 +28,9 @@ _WHITE = r"\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x
 #: that goes with the next word.  Letters that the JVM's Unicode version does not know yet count as signs.
 SPLIT_PATTERN = (r"'(?:[stmd]|re|ve|ll)| ?+(?:\p{L}++|\p{N}++|[^" + _WHITE + r"\p{L}\p{N}]++)"
                  rf"|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-#: Distinct words whose ids travel with the plan, and the share of documents searched for them.
-#: Neither changes the result: every other word is encoded where it stands.
-KEPT_WORDS = 300_000
-KEPT_WORDS_SHARE = 0.05
+#: Distinct words whose ids travel with the plan: the most frequent of all documents.
+#: The number does not change the result, since every other word is encoded where it stands.
+KEPT_WORDS = 200_000
 
 _BUCKETS = 1 << 14
 _FIRST = 0x10000  # the character of rank 0
@@ -106,10 +105,9 @@ class ByteBpe:
         merged = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step).signs
         return F.transform(F.split(merged, ""), lambda s: F.ascii(s) - _FIRST)
 
-    def frequent_words(self, docs: DataFrame, text: str, most: int = KEPT_WORDS,
-                       share: float = KEPT_WORDS_SHARE) -> LiteralMap:
-        """The ids of the ``most`` most frequent words in about this share of the documents."""
-        words = docs.sample(share, seed=1).select(F.explode(split_words(text)).alias("word"))
+    def frequent_words(self, docs: DataFrame, text: str, most: int = KEPT_WORDS) -> LiteralMap:
+        """The ids of the ``most`` most frequent words."""
+        words = docs.select(F.explode(split_words(text)).alias("word"))
         often = words.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most)
         # dealt out anew, since the limit leaves one partition
         folded = often.select("word").repartition("word").select("word", self.word_ids(F.col("word")).alias("ids"))
