@@ -9,6 +9,7 @@ linear machine is trained.  A text is as toxic as its most toxic word.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clipscope.llm.bpe import per_worker
 from clipscope.llm.shipping import ship_package
 from clipscope.llm.words import text_slices
 
@@ -150,7 +152,7 @@ def train(texts: list[str], toxic: list[int]) -> WordScorer:
 
     Words found much more often in toxic texts than in clean ones are the
     examples of one side, words of clean texts those of the other.  With no such
-    word every text gets the same score.
+    word, or no labels at all, nothing speaks for an insult and every text scores near 0.
     """
     bags = [{w for c in text_words(t or "") if len(w := plain_word(c)) > 2} for t in texts]
     bad, good = Counter(), Counter()
@@ -159,9 +161,8 @@ def train(texts: list[str], toxic: list[int]) -> WordScorer:
     n_bad, n_good = max(1, sum(toxic)), max(1, len(toxic) - sum(toxic))
     odds = {w: math.log((n + 0.1) / n_bad) - math.log((good[w] + 0.1) / n_good) for w, n in bad.items()}
     telling = sorted((w for w, n in bad.items() if n >= 3 and odds[w] > 2.5), key=lambda w: (-bad[w] * odds[w], w))[:2000]
-    rate = (sum(toxic) + 1) / (len(toxic) + 2)
     if not telling or not good:
-        return WordScorer({}, 0.0, 0.0, math.log(rate / (1 - rate)))
+        return WordScorer({}, 0.0, 0.0, -10.0)
     clean = [w for w in sorted(good) if odds.get(w, -9.0) < 0.5]
     guide = [_parts(w)[0] for w in telling[: LANDMARKS // 2]]
     scorer = WordScorer(Landmarks(guide).combined(np.full(len(guide), 1.0 / len(guide))), 0.0)
@@ -240,13 +241,17 @@ def fit(labels: DataFrame, docs: DataFrame, most: int = TRAINING_TEXTS) -> WordS
     return train([r["text"] or "" for r in sample], [int(r["toxic"] > 0) for r in sample])
 
 
+def _read_scorer(model: str) -> WordScorer:
+    return WordScorer(*json.loads(model))
+
+
 def toxicity_score(text: str | Column, scorer: WordScorer) -> Column:
     """The score of every whole text, 0 to 1; null and empty texts get that of a text without insults."""
     ship_package()
-    model = (scorer.terms, scorer.bias, scorer.slope, scorer.offset)
+    model = json.dumps([scorer.terms, scorer.bias, scorer.slope, scorer.offset])
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = WordScorer(*model)
+        own = per_worker(_read_scorer, model)
         for texts in batches:
             yield pa.array([s for a, b in text_slices(texts) for s in own.score(texts[a:b].to_pylist())], pa.float64())
 
