@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from clipscope.schemas import COMMENT_COLUMNS, VIDEO_COLUMNS
 
+#: Where a landed record came from, kept with it in merged tables.
+LANDING = {"landed_at": "timestamp", "page_id": "bigint", "position": "int"}
+
+
 def _page_priority() -> list:
     # Newest landing first, then larger page id, then later position.
     return [
@@ -31,58 +35,35 @@ def latest_item_per_key(items: DataFrame, key_cols, value_cols) -> DataFrame:
     )
 
 
+def _merge(saved: DataFrame, items: DataFrame, keys: list[str], columns: list[str], counters: list[str]) -> DataFrame:
+    """Per key the newest landed item, else the saved row with the largest counters; with its landing place.
+
+    Rows that tie are decided by their own values in table order, NULLs first, so no column is carried twice.
+    """
+    landing, values = list(LANDING), [c for c in columns if c not in keys]
+    none = [F.lit(None).cast(t).alias(c) for c, t in LANDING.items()]
+    priority = F.struct(
+        F.col("landed_at").isNull().alias("is_saved"), *_page_priority(),
+        *[F.when(F.col("landed_at").isNull(), -F.col(c)).alias(f"most_{c}") for c in counters], *values, *landing)
+    rows = saved.select(*columns, *none).unionByName(items.select(*columns, *landing))
+    best = rows.groupBy(*keys).agg(F.min(priority).alias("b"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"b.{c}").alias(c) for c in columns],
+                       *[F.col(f"b.{c}").alias(c) for c in landing])
+
+
 def merge_video_records(saved: DataFrame, page_items: DataFrame) -> DataFrame:
     """One record per video id: the newest landed item if any, else the best saved row.
 
     The best saved row has the largest view, like and comment counts, then is
-    the smallest in its remaining columns in table order (NULLs first).
+    the smallest in its remaining columns in table order (NULLs first).  ``landed_at``, ``page_id`` and ``position``
+    say where a landed record came from and are NULL for a saved one.
     """
-    others = [c for c in VIDEO_COLUMNS if c not in ("video_id", "view_count", "like_count", "comment_count")]
-    from_pages = page_items.select(
-        "video_id", F.lit(0).alias("src"), *_page_priority(),
-        F.lit(0).cast("long").alias("s1"), F.lit(0).cast("long").alias("s2"), F.lit(0).cast("long").alias("s3"),
-        *[F.lit(None).cast(saved.schema[c].dataType).alias(f"o_{c}") for c in others],
-        *VIDEO_COLUMNS[1:],
-    )
-    from_saved = saved.select(
-        "video_id", F.lit(1).alias("src"),
-        F.lit(0).cast("long").alias("p1"), F.lit(0).cast("long").alias("p2"), F.lit(0).alias("p3"),
-        (-F.col("view_count")).alias("s1"), (-F.col("like_count")).alias("s2"), (-F.col("comment_count")).alias("s3"),
-        *[F.col(c).alias(f"o_{c}") for c in others],
-        *VIDEO_COLUMNS[1:],
-    )
-    cand = from_pages.unionByName(from_saved)
-    order = ["src", "p1", "p2", "p3", "s1", "s2", "s3", *[f"o_{c}" for c in others]]
-    best = F.min(F.struct(*order, *VIDEO_COLUMNS[1:]))
-    return cand.groupBy("video_id").agg(best.alias("b")).select(
-        "video_id", *[F.col(f"b.{c}").alias(c) for c in VIDEO_COLUMNS[1:]]
-    )
+    return _merge(saved, page_items, ["video_id"], VIDEO_COLUMNS, ["view_count", "like_count", "comment_count"])
 
 
 def merge_comment_records(saved: DataFrame, page_items: DataFrame) -> DataFrame:
-    """One row per (video_id, comment_id): the newest landed item, else the most liked saved row."""
-    values = ["author", "text", "like_count", "published_at"]
-    from_pages = page_items.select(
-        "video_id", "comment_id", F.lit(0).alias("src"), *_page_priority(),
-        F.lit(0).cast("long").alias("s1"),
-        F.lit(None).cast("string").alias("o_author"), F.lit(None).cast("string").alias("o_text"),
-        F.lit(None).cast("string").alias("o_published_at"),
-        *values,
-    )
-    from_saved = saved.select(
-        "video_id", "comment_id", F.lit(1).alias("src"),
-        F.lit(0).cast("long").alias("p1"), F.lit(0).cast("long").alias("p2"), F.lit(0).alias("p3"),
-        (-F.col("like_count")).alias("s1"),
-        F.col("author").alias("o_author"), F.col("text").alias("o_text"),
-        F.col("published_at").alias("o_published_at"),
-        *values,
-    )
-    cand = from_pages.unionByName(from_saved)
-    order = ["src", "p1", "p2", "p3", "s1", "o_author", "o_text", "o_published_at"]
-    best = F.min(F.struct(*order, *values))
-    return cand.groupBy("video_id", "comment_id").agg(best.alias("b")).select(
-        "video_id", "comment_id", *[F.col(f"b.{c}").alias(c) for c in values]
-    ).select(*COMMENT_COLUMNS)
+    """One row per (video_id, comment_id): the newest landed item, else the most liked saved row; as for videos."""
+    return _merge(saved, page_items, ["video_id", "comment_id"], COMMENT_COLUMNS, ["like_count"])
 
 
 def view_count_growth(saved: DataFrame, page_items: DataFrame) -> DataFrame:

@@ -9,8 +9,10 @@ written tables.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +22,7 @@ from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, COMMENT_MO
 from clipscope.operators import annotate as an
 from clipscope.operators import engagement as eg
 from clipscope.operators import trends as tr
+from clipscope.plans import upserts
 from clipscope.schemas import COMMENT_COLUMNS, COMMENT_SCHEMA, VIDEO_SCHEMA
 from clipscope.sources import json_files as jf
 from clipscope.sources import store
@@ -99,14 +102,10 @@ def analysis_tables(videos: DataFrame, comments: DataFrame, stance_lexicon, sent
     }
 
 
-def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_report(videos: DataFrame, comments: DataFrame, stance_lexicon, sentiment_lexicon, out_dir: str) -> DataFrame:
     """Write the report's tables below ``out_dir`` and return its headline facts."""
-    out_dir = (out_dir or paths.run_dir(spark, "analysis_report")).rstrip("/")
-    tables = analysis_tables(
-        read_table(spark, base_dir, "videos"),
-        spread(read_table(spark, base_dir, "video_comments").select("text", "published_at")),
-        *load_lexicons(spark, base_dir),
-    )
+    spark, out_dir = videos.sparkSession, out_dir.rstrip("/")
+    tables = analysis_tables(videos, comments, stance_lexicon, sentiment_lexicon)
     try:
         for name in REPORT_TABLES:
             tables[name].write.mode("errorifexists").parquet(f"{out_dir}/{name}")
@@ -120,6 +119,50 @@ def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return _settled(facts)
 
 
+def analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report over the saved tables ``videos`` and ``video_comments``."""
+    return write_report(
+        read_table(spark, base_dir, "videos"),
+        spread(read_table(spark, base_dir, "video_comments").select("text", "published_at")),
+        *load_lexicons(spark, base_dir), out_dir or paths.run_dir(spark, "analysis_report"),
+    )
+
+
+def saved_json_report(spark: SparkSession, videos_path: str, comments_path: str, lexicon_dir: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """The report straight from the collector's saved files, indented JSON arrays of videos and of comments.
+
+    Only the columns that the report uses are parsed; ``lexicon_dir`` holds the lexicon tables.
+    """
+    videos = T.StructType([VIDEO_SCHEMA[c] for c in ("video_id", "published_at", "channel_title", "view_count")])
+    comments = T.StructType([COMMENT_SCHEMA[c] for c in ("text", "published_at")])
+    return write_report(
+        jf.read_saved_array(spark, videos_path, videos), jf.read_saved_array(spark, comments_path, comments),
+        *load_lexicons(spark, lexicon_dir), out_dir or paths.run_dir(spark, "saved_json_report"),
+    )
+
+
+def refresh_corpus_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge everything newly landed into the saved tables, then renew the report from the merged ones.
+
+    One row: rows of the merged tables, how many of them are new, and the top stance.  A
+    re-run merges the same records again and gives the same row.
+    """
+    videos = upserts.upsert_video_records(spark, base_dir)
+    comments = upserts.upsert_comment_records(spark, base_dir)
+    facts = write_report(videos, comments.select("text", "published_at"), *load_lexicons(spark, base_dir),
+                         out_dir or paths.run_dir(spark, "refresh_corpus_report"))
+
+    def new(merged: DataFrame, name: str, *key: str) -> Column:
+        known = read_table(spark, base_dir, name).select(*[F.col(c).alias(f"known_{c}") for c in key])
+        same = functools.reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in key])
+        return merged.join(known, same, "left_anti").agg(F.count("*")).scalar()
+
+    return _settled(facts.select(
+        "video_count", "comment_count", new(videos, "videos", "video_id").alias("new_videos"),
+        new(comments, "video_comments", "video_id", "comment_id").alias("new_comments"), "top_stance", "top_stance_count"))
+
+
 def _settled(df: DataFrame) -> DataFrame:
     """A small result held as a local table, so a later run over the same folder cannot remove its files."""
     # Facts are one row, round-trip results two, export counts one per written month (years 1 to 9999, and none).
