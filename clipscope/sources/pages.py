@@ -44,14 +44,14 @@ def is_json_object(body: Column) -> Column:
 
 
 def parse_pages(pages: DataFrame, source: str) -> DataFrame:
-    """Page columns plus ``items`` (the JSON text of each element), ``parsed`` and ``reason``.
+    """Page columns plus ``items`` (the JSON text of each element), ``next_page_token``, ``parsed`` and ``reason``.
 
     ``reason`` is NULL for usable pages, otherwise the first that applies of
     ``comments_disabled`` (403 on a thread page), ``http_<status>``,
     ``unparsable`` and ``no_items``.
     """
-    items = F.from_json(F.col("body"), "items array<string>")["items"]
-    out = pages.select(*PAGE_COLUMNS, "body").withColumn("items", items)
+    page = F.from_json(F.col("body"), "items array<string>, nextPageToken string")
+    out = pages.select(*PAGE_COLUMNS, "body", page["items"].alias("items"), page["nextPageToken"].alias("next_page_token"))
     parsed = (F.col("status") == 200) & is_json_object(F.col("body"))
     reason = F.when(F.col("status").isNull(), F.lit("http_null"))
     if source == "thread":
@@ -70,24 +70,35 @@ def newest_first() -> list[Column]:
 
 def with_superseded(parsed: DataFrame) -> DataFrame:
     """Marks usable pages that a newer usable landing of the same page replaces."""
-    w = Window.partitionBy(*PAGE_KEY).orderBy(*newest_first())
-    usable = parsed.where(F.col("reason").isNull()).withColumn("_rn", F.row_number().over(w))
-    usable = usable.withColumn("reason", F.when(F.col("_rn") > 1, F.lit("superseded"))).drop("_rn")
-    return parsed.where(F.col("reason").isNotNull()).unionByName(usable)
+    w = Window.partitionBy(*PAGE_KEY, F.col("reason").isNull()).orderBy(*newest_first())
+    older = F.col("reason").isNull() & (F.row_number().over(w) > 1)
+    return parsed.withColumn("reason", F.when(older, F.lit("superseded")).otherwise(F.col("reason")))
 
 
-def counted_pages(pages: DataFrame, source: str) -> DataFrame:
-    """The usable, newest landing of every (run, request, page number)."""
-    return with_superseded(parse_pages(pages, source)).where(F.col("reason").isNull())
+def write_parsed_pages(pages: DataFrame, source: str, path: str) -> DataFrame:
+    """Parse a page table once, write it, and return it with every reason, superseded pages included.
+
+    The newest landing of each page is chosen from the key columns alone; the
+    items are not shuffled for it.
+    """
+    parse_pages(pages, source).withColumn("row", F.monotonically_increasing_id()).write.mode("errorifexists").parquet(path)
+    parsed = pages.sparkSession.read.parquet(path)
+    newest = parsed.where("reason is null").groupBy(*PAGE_KEY).agg(
+        F.max_by("row", F.struct("landed_at", "page_id", "row")).alias("row")).select("row", F.lit(True).alias("newest"))
+    older = F.col("reason").isNull() & F.col("newest").isNull()
+    return parsed.join(newest, "row", "left").withColumn(
+        "reason", F.when(older, F.lit("superseded")).otherwise(F.col("reason"))).drop("row", "newest")
+
+
+def rejections(marked: DataFrame, source: str) -> DataFrame:
+    """(source, page_id, run_id, request_key, page_no, status, reason) of the pages that have a reason."""
+    return marked.where(F.col("reason").isNotNull()).select(
+        F.lit(source).alias("source"), "page_id", "run_id", "request_key", "page_no", "status", "reason")
 
 
 def rejected_pages(pages: DataFrame, source: str) -> DataFrame:
-    """(source, page_id, run_id, request_key, page_no, status, reason) of every unusable page."""
-    return (
-        with_superseded(parse_pages(pages, source))
-        .where(F.col("reason").isNotNull())
-        .select(F.lit(source).alias("source"), "page_id", "run_id", "request_key", "page_no", "status", "reason")
-    )
+    """Every unusable page of a page table with its reason."""
+    return rejections(with_superseded(parse_pages(pages, source)), source)
 
 
 def quarantine_bad_pages(search: DataFrame, detail: DataFrame, thread: DataFrame) -> DataFrame:
