@@ -9,7 +9,7 @@ Rule, over the tokens of the cleaned text (stop words kept):
    negator, ``p`` is multiplied by -0.5.
 4. The score is the mean of the hits, or 0.0 with no hits or NULL text.
 
-The lexicons are compiled into map literals and evaluated with Spark's
+The lexicons are compiled into hashed map literals and evaluated with Spark's
 higher-order array functions, so scoring runs in the JVM with no join and no
 Python worker.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clipscope.functions.lookup import LiteralMap
 from clipscope.sources.tables import SentimentLexicon
 
 # A small general-purpose English lexicon for callers without their own.
@@ -34,18 +35,11 @@ DEFAULT_LEXICON = SentimentLexicon(
 )
 
 
-def _map_literal(d: dict[str, float]) -> Column:
-    keys = sorted(d)
-    numbers = F.lit(" ".join(repr(float(d[k])) for k in keys))
-    return F.map_from_arrays(F.split(F.lit("\x1f".join(keys)), "\x1f"), F.split(numbers, " ").cast("array<double>"))
-
-
 def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
     """Mean adjusted polarity of the lexicon hits among ``words``; 0.0 without hits.
 
-    The lexicon compiles into the expression, whatever its size.  Its words are
-    searched one by one, so for lexicons of thousands of words
-    ``sentiment_score_batched`` gives the same scores faster.
+    The lexicon compiles into the expression.  A token is looked up by its hash, so
+    the time hardly depends on the number of lexicon words.
 
     ``words`` should be a column reference (not an inline expression): it is
     read once per token for the two preceding tokens.  The mean is folded in
@@ -53,8 +47,8 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
     """
     if not lexicon.polarity:
         raise ValueError("the polarity lexicon is empty")
-    pol = _map_literal(lexicon.polarity)
-    ints = _map_literal(lexicon.intensifiers) if lexicon.intensifiers else None
+    pol = LiteralMap(lexicon.polarity, "double")
+    ints = LiteralMap(lexicon.intensifiers, "double") if lexicon.intensifiers else None
     negs = list(lexicon.negators)
 
     def is_negator(tok: Column) -> Column:
@@ -69,9 +63,9 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
             f = F.lit(None).cast("double")
             neg2 = F.lit(False)
         else:
-            f = ints[prev]
+            f = ints.get(prev)
             neg2 = is_negator(F.get(words, i - 2))
-        p = pol[tok]
+        p = pol.get(tok)
         return F.when(p.isNotNull(), F.struct(p.alias("p"), f.alias("f"), is_negator(prev).alias("n1"), neg2.alias("n2")))
 
     def value(t: Column) -> Column:

@@ -8,12 +8,13 @@ row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clipscope.functions import sentiment as sent
 from clipscope.functions import stance as st
 from clipscope.functions import text as tx
+from clipscope.functions.lookup import LiteralMap
 from clipscope.sources.tables import SentimentLexicon, StanceLexicon
 from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, DOCUMENTS_CTE, clean_sql
 
@@ -86,6 +87,36 @@ def annotate_comments(
     )
 
 
+def sentiment_lexicon_coverage(comments: DataFrame, lexicon: SentimentLexicon, polarity: DataFrame) -> DataFrame:
+    """Per row of ``polarity`` (``word``, ``polarity``): the comments that use the word, and how often it is changed.
+
+    ``hits`` are all its uses, ``intensified_hits`` those just after an intensifier, and
+    ``negated_hits`` those just after a negator or after a negator and an intensifier.  Words never used have zeros.
+    """
+    known, factors = LiteralMap(lexicon.polarity, "double"), LiteralMap(lexicon.intensifiers, "double")
+
+    def is_negator(token: Column) -> Column:
+        return F.coalesce(token.isin(list(lexicon.negators)), F.lit(False))
+
+    words = F.col("words")
+
+    def use(token: Column, i: Column) -> Column:
+        stronger = factors.get(F.get(words, i - 1)).isNotNull()
+        negated = is_negator(F.get(words, i - 1)) | (stronger & is_negator(F.get(words, i - 2)))
+        return F.when(known.get(token).isNotNull(), F.struct(token.alias("word"), stronger.alias("stronger"), negated.alias("negated")))
+
+    hits = comments.select(tx.tokenize(tx.clean_text(F.col("text"))).alias("words")).select(
+        F.filter(F.transform(words, use), lambda h: h.isNotNull()).alias("hits"))
+    # a comment counts where it uses the word first
+    uses = hits.select(F.explode(F.transform("hits", lambda h, i: F.struct(
+        h.alias("hit"), (F.array_position(F.col("hits.word"), h["word"]) == i + 1).alias("first")))).alias("u"))
+    counted = uses.select("u.hit.*", "u.first").groupBy("word").agg(
+        F.count_if("first").alias("comment_rows"), F.count("*").alias("hits"),
+        F.count_if("stronger").alias("intensified_hits"), F.count_if("negated").alias("negated_hits"))
+    return polarity.select("word", "polarity").join(counted, "word", "left").na.fill(
+        0, ["comment_rows", "hits", "intensified_hits", "negated_hits"])
+
+
 # ---- reference SQL (DuckDB) over the corpus tables --------------------------
 
 
@@ -111,3 +142,17 @@ SELECT video_id, comment_id, author, text, like_count, published_at, _clean AS c
        sentiment_score, stance
 FROM docs
 """
+
+SENTIMENT_LEXICON_COVERAGE_SQL = f"""
+WITH {ANNOTATED_COMMENTS_CTE},
+used AS (
+  SELECT _rid, words[i] AS word, i > 1 AND words[i - 1] IN (SELECT word FROM intensifier_words) AS stronger,
+         i > 1 AND words[i - 1] IN (SELECT word FROM negator_words) AS before,
+         i > 2 AND words[i - 2] IN (SELECT word FROM negator_words) AS earlier
+  FROM tok
+)
+SELECT p.word, p.polarity, count(DISTINCT _rid) AS comment_rows, count(_rid) AS hits,
+       count(*) FILTER (WHERE stronger) AS intensified_hits,
+       count(*) FILTER (WHERE before OR (stronger AND earlier)) AS negated_hits
+FROM polarity_words p LEFT JOIN used u ON u.word = p.word GROUP BY 1, 2
+"""

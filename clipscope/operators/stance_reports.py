@@ -29,17 +29,17 @@ def dominant_stance(distribution: DataFrame) -> DataFrame:
 
 def stance_phrase_hits(comments: DataFrame, lexicon: StanceLexicon, phrases: DataFrame) -> DataFrame:
     """Per lexicon phrase: comments containing it, and how many of those it decided."""
-    clean = tx.clean_text(F.col("text"))
-    hits = comments.select(
+    clean = F.col("clean")
+    hits = comments.select(tx.clean_text(F.col("text")).alias("clean")).select(
         stance_label(clean, lexicon).alias("stance"),
         F.explode(matched_phrases(clean, lexicon)).alias("m"),
     ).select("stance", "m.label", "m.phrase")
-    counted = hits.groupBy("phrase").agg(
+    counted = hits.groupBy("label", "phrase").agg(
         F.count(F.lit(1)).alias("comment_rows"),
         F.count_if(F.col("stance") == F.col("label")).alias("decisive_rows"),
     )
     lex = phrases.select("label", "phrase").distinct()
-    return lex.join(counted, "phrase", "left").select(
+    return lex.join(counted, ["label", "phrase"], "left").select(
         "label", "phrase",
         F.coalesce("comment_rows", F.lit(0)).cast("long").alias("comment_rows"),
         F.coalesce("decisive_rows", F.lit(0)).cast("long").alias("decisive_rows"),

@@ -150,6 +150,12 @@ def monthly_sentiment_by_stance(spark: SparkSession, base_dir: str) -> DataFrame
     return tr.monthly_sentiment_by_stance(annotated)
 
 
+def sentiment_lexicon_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often comments use each polarity word, and how often an intensifier or a negator changes it."""
+    return an.sentiment_lexicon_coverage(_text_rows(spark, base_dir, ["text"]), load_sentiment_lexicon(spark, base_dir),
+                                         read_table(spark, base_dir, "polarity_words"))
+
+
 def stance_phrase_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     lex = load_stance_lexicon(spark, base_dir)
     return sr.stance_phrase_hits(_text_rows(spark, base_dir, ["text"]), lex,
@@ -235,8 +241,7 @@ def approx_term_frequencies(spark: SparkSession, base_dir: str, eps: float = 0.0
     """Count-min estimates of every vocabulary term; text is tokenized once for both passes."""
     docs = _docs(spark, base_dir, cols=()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vocab = spark.createDataFrame(tp.vocabulary(docs).collect(),
-                                      "term_index int, term string, total_count bigint, doc_count bigint")
+        vocab = tp.bounded_vocabulary(docs)
         tokens = docs.select(F.explode("filtered_words").alias("term"))
         # One row per vocabulary term: at most the vocabulary size.
         return settle(sk.approx_term_frequencies(tokens, vocab, eps), "term estimates", tp.VOCAB_SIZE)
@@ -357,9 +362,7 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _bounded_vocabulary(spark, base_dir):
-    """The vocabulary computed once and kept as a small local table."""
-    rows = vocabulary(spark, base_dir).collect()
-    return spark.createDataFrame(rows, "term_index int, term string, total_count bigint, doc_count bigint")
+    return tp.bounded_vocabulary(_docs(spark, base_dir, cols=()))
 
 
 def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -367,7 +370,7 @@ def term_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def idf_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tp.idf_weights(_comments(spark, base_dir), vocabulary(spark, base_dir))
+    return tp.idf_weights(_comments(spark, base_dir), _bounded_vocabulary(spark, base_dir))
 
 
 def tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
