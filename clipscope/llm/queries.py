@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from clipscope.llm import bpe, toxicity
 from clipscope.llm.byte_bpe import byte_token_digests
 from clipscope.llm.contamination import find_items
-from clipscope.llm.hard_negatives import mine_hard_negatives
 from clipscope.llm.html_text import extract_main_text
 from clipscope.llm.near_duplicates import near_duplicate_groups
 from clipscope.llm.nearest_vectors import nearest
@@ -104,16 +103,6 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest(_table(spark, base_dir, "embeddings"), "id % 20 = 0")
 
 
-def hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every fiftieth embedding and each of its nearest five of the same label, up to three near ones of another.
-
-    So that some near vectors disagree, the labels of every seventh one are moved up by one (of ten).
-    """
-    vectors = _table(spark, base_dir, "embeddings")
-    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return mine_hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % 50 == 0, run_dir(spark, "hard-negatives"))
-
-
 def token_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where two tokenizers agree on every document, and how common its linked token pairs are in the corpus."""
     return token_link_counts(_table(spark, base_dir, "documents"), *map(bpe.tokenizer_path, ALIGNED),
