@@ -28,11 +28,10 @@ def _page_priority() -> list:
 
 
 def latest_item_per_key(items: DataFrame, key_cols, value_cols) -> DataFrame:
-    """Per key, the value columns of the item from the newest page (then page id, then position)."""
-    best = F.min(F.struct(*_page_priority(), *[F.col(c) for c in value_cols], "landed_at", "page_id"))
-    return items.groupBy(*key_cols).agg(best.alias("b")).select(
-        *key_cols, *[F.col(f"b.{c}").alias(c) for c in value_cols], "b.landed_at", "b.page_id"
-    )
+    """Per key, the item from the newest page (then page id, then position): value columns and landing place."""
+    columns = [*value_cols, *LANDING]
+    best = F.min(F.struct(*_page_priority(), *columns))
+    return items.groupBy(*key_cols).agg(best.alias("b")).select(*key_cols, *[F.col(f"b.{c}").alias(c) for c in columns])
 
 
 def _merge(saved: DataFrame, items: DataFrame, keys: list[str], columns: list[str], counters: list[str]) -> DataFrame:

@@ -1,11 +1,11 @@
 """Streaming jobs: landed pages and saved comments read as streams.
 
 Each job reads its tables with a file stream source (declared schema, a
-bounded number of bytes per micro-batch), keeps its aggregate in Spark's
-state store, and writes through a restart-safe sink (``streaming.sinks``).
-Results do not depend on arrival order or batch sizes: upserts keep the
-newest landing by (landed_at, page_id, position) whatever order pages arrive
-in, and no watermark drops late rows.
+bounded number of bytes per micro-batch) and writes through a restart-safe
+sink (``streaming.sinks``).  Counts and sessions are kept in Spark's state store; the ingest
+of comments and videos needs none, since it appends each batch's records to a log.
+Results do not depend on arrival order or batch sizes: of several records of a key
+the newest landing by (landed_at, page_id, position) counts, and no watermark drops late rows.
 
 Each job takes explicit ``sink_dir`` and ``checkpoint_dir``; calling it again
 with the same folders resumes from the saved progress.  The checkpoint lies
@@ -25,11 +25,12 @@ from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, instant_sq
 from clipscope.functions.stance import stance_label
 from clipscope.functions.text import clean_text
 from clipscope.operators.trends import MONTHLY_STANCE_COUNTS_SQL, with_comment_month
+from clipscope.operators.upsert import latest_item_per_key
 from clipscope.schemas import COMMENT_SCHEMA, PAGE_SCHEMA, VIDEO_COLUMNS, VIDEO_SCHEMA
 from clipscope.sources import pages as pg
 from clipscope.sources.pages import accepted_detail_item_sql, comment_item_columns_sql, detail_item_columns_sql
 from clipscope.sources.tables import load_stance_lexicon, table_glob
-from clipscope.streaming.sinks import compact, latest_by_group, latest_by_key, run_to_end
+from clipscope.streaming.sinks import append_to_log, compact, latest_by_group, latest_by_key, newest_records, run_to_end
 
 BYTES_PER_TRIGGER = 10 << 30
 
@@ -48,44 +49,34 @@ def _dirs(spark, name, sink_dir, checkpoint_dir):
     return sink_dir.rstrip("/"), checkpoint_dir.rstrip("/")
 
 
-def _newest_landing(items: DataFrame, keys, values) -> DataFrame:
-    prio = [
-        (-F.unix_micros(F.col("landed_at"))).alias("p1"),
-        (-F.col("page_id")).alias("p2"),
-        (-F.col("position")).alias("p3"),
-    ]
-    best = F.min(F.struct(*prio, *[F.col(c) for c in values], "page_id", "landed_at"))
-    return items.groupBy(*keys).agg(best.alias("b")).select(
-        *keys, *[F.col(f"b.{c}").alias(c) for c in values], "b.page_id", "b.landed_at"
-    )
+_LANDING = [T.StructField("landed_at", T.TimestampType()), T.StructField("page_id", T.LongType()),
+            T.StructField("position", T.IntegerType())]
+INGESTED_COMMENT_SCHEMA = T.StructType([*COMMENT_SCHEMA.fields, *_LANDING])
+UPSERTED_VIDEO_SCHEMA = T.StructType([*VIDEO_SCHEMA.fields, *_LANDING])
+COMMENT_KEY = ["video_id", "comment_id"]
 
 
-INGESTED_COMMENT_SCHEMA = T.StructType(
-    list(COMMENT_SCHEMA.fields) + [T.StructField("page_id", T.LongType()), T.StructField("landed_at", T.TimestampType())]
-)
-QUARANTINE_SCHEMA = "source string, page_id bigint, run_id bigint, request_key string, page_no int, status int, reason string, landed_at timestamp"
+def _newest_per_key(items: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    values = [f.name for f in schema.fields if f not in _LANDING and f.name not in keys]
+    return latest_item_per_key(items, keys, values)
 
 
 def ingest_threads(spark: SparkSession, base_dir: str, sink_dir: str, checkpoint_dir: str) -> None:
-    """Stream thread pages into the keyed comments table and the page quarantine."""
-    parsed = pg.parse_pages(read_stream(spark, base_dir, "thread_pages", PAGE_SCHEMA), "thread")
-    items = pg.comment_items_from(parsed.where(F.col("parsed")))
-    values = ["author", "text", "like_count", "published_at"]
-    table = _newest_landing(items, ["video_id", "comment_id"], values)
-    run_to_end(table, "update", f"{sink_dir}/comments", f"{checkpoint_dir}/comments")
-    compact(spark, f"{sink_dir}/comments", INGESTED_COMMENT_SCHEMA, ["video_id", "comment_id"])
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        F.lit("thread").alias("source"), "page_id", "run_id", "request_key", "page_no", "status", "reason", "landed_at"
-    )
-    q = (
-        bad.writeStream.format("parquet").option("path", f"{sink_dir}/quarantine")
-        .option("checkpointLocation", f"{checkpoint_dir}/quarantine").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
+    """Stream thread pages into the log of comments and the page quarantine; each page is parsed once."""
+    def tables(parsed: DataFrame) -> dict[str, DataFrame]:
+        return {
+            "quarantine": parsed.where(F.col("reason").isNotNull()).select(
+                F.lit("thread").alias("source"), "page_id", "run_id", "request_key", "page_no", "status", "reason", "landed_at"),
+            "comments": _newest_per_key(pg.comment_items_from(parsed.where("parsed")), COMMENT_KEY, INGESTED_COMMENT_SCHEMA),
+        }
+
+    append_to_log(pg.parse_pages(read_stream(spark, base_dir, "thread_pages", PAGE_SCHEMA), "thread"),
+                  tables, sink_dir, f"{checkpoint_dir}/pages")
+    compact(spark, f"{sink_dir}/comments", INGESTED_COMMENT_SCHEMA, COMMENT_KEY, current=newest_records)
 
 
 def ingested_comments(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_by_key(spark, f"{sink_dir.rstrip('/')}/comments", INGESTED_COMMENT_SCHEMA, ["video_id", "comment_id"])
+    return newest_records(spark, f"{sink_dir.rstrip('/')}/comments", INGESTED_COMMENT_SCHEMA, COMMENT_KEY)
 
 
 def stream_thread_ingest(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
@@ -112,23 +103,18 @@ def stream_hourly_comment_volume(spark: SparkSession, base_dir: str, sink_dir: s
     )
 
 
-UPSERTED_VIDEO_SCHEMA = T.StructType(
-    list(VIDEO_SCHEMA.fields) + [T.StructField("page_id", T.LongType()), T.StructField("landed_at", T.TimestampType())]
-)
-
-
 def stream_detail_upsert(spark: SparkSession, base_dir: str, sink_dir: str | None = None,
                          checkpoint_dir: str | None = None) -> DataFrame:
     """Video records keyed by video_id, each from its newest landed detail item."""
     sink_dir, checkpoint_dir = _dirs(spark, "stream_detail_upsert", sink_dir, checkpoint_dir)
-    parsed = pg.parse_pages(read_stream(spark, base_dir, "detail_pages", PAGE_SCHEMA), "detail")
-    items = pg.detail_items_from(parsed.where(F.col("parsed"))).where(F.col("item_reason").isNull())
-    table = _newest_landing(items, ["video_id"], VIDEO_COLUMNS[1:])
-    run_to_end(table, "update", f"{sink_dir}/videos", f"{checkpoint_dir}/videos")
-    compact(spark, f"{sink_dir}/videos", UPSERTED_VIDEO_SCHEMA, ["video_id"])
-    return latest_by_key(spark, f"{sink_dir}/videos", UPSERTED_VIDEO_SCHEMA, ["video_id"]).select(
-        *VIDEO_COLUMNS, "landed_at"
-    )
+    def tables(parsed: DataFrame) -> dict[str, DataFrame]:
+        items = pg.detail_items_from(parsed.where("parsed")).where(F.col("item_reason").isNull())
+        return {"videos": _newest_per_key(items, ["video_id"], UPSERTED_VIDEO_SCHEMA)}
+
+    append_to_log(pg.parse_pages(read_stream(spark, base_dir, "detail_pages", PAGE_SCHEMA), "detail"),
+                  tables, sink_dir, f"{checkpoint_dir}/pages")
+    compact(spark, f"{sink_dir}/videos", UPSERTED_VIDEO_SCHEMA, ["video_id"], current=newest_records)
+    return newest_records(spark, f"{sink_dir}/videos", UPSERTED_VIDEO_SCHEMA, ["video_id"]).select(*VIDEO_COLUMNS, "landed_at")
 
 
 def _labelled_comment_stream(spark, base_dir):

@@ -12,15 +12,22 @@ uninterrupted run.
   ``compact`` writes the current table as a snapshot once many epochs have
   accumulated; readers then read the newest snapshot and only the epochs
   after it.
+* A log (``append_to_log``) takes the records of each batch as they are, with
+  their landing place.  Readers and snapshots choose the newest record per key (``newest_records``), so the
+  stream keeps no state and batches may arrive in any order.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clipscope.operators.upsert import LANDING, latest_item_per_key
+
 
 def epoch_writer(path: str):
     path = path.rstrip("/")
@@ -45,6 +52,20 @@ def run_to_end(stream: DataFrame, mode: str, sink_path: str, checkpoint: str, na
     q.awaitTermination()
 
 
+def append_to_log(stream: DataFrame, tables: Callable[[DataFrame], dict[str, DataFrame]], sink_dir: str, checkpoint: str) -> None:
+    """Process everything available now; each micro-batch is computed once and appended to every one of its ``tables``."""
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, rows in tables(batch).items():
+                epoch_writer(f"{sink_dir}/{name}")(rows, epoch_id)
+        finally:
+            batch.unpersist()
+
+    stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(
+        availableNow=True).start().awaitTermination()
+
+
 SNAPSHOTS = "_snapshots"
 
 
@@ -84,18 +105,19 @@ def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     return out.drop("attempt")
 
 
-def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20) -> bool:
+def compact(spark: SparkSession, path: str, schema, keys, min_epochs: int = 20, current: Callable | None = None) -> bool:
     """Snapshot the current table when ``min_epochs`` epochs have landed since the last snapshot.
 
     The snapshot is written under the epoch it covers; a failed snapshot has
-    no success marker and is ignored.  Returns whether a snapshot was written.
+    no success marker and is ignored.  ``current`` reads the table, by default
+    ``latest_by_key``.  Returns whether a snapshot was written.
     """
     path = path.rstrip("/")
     last = max(_epochs(spark, f"{path}/{SNAPSHOTS}"), default=-1)
     pending = [e for e in _epochs(spark, path) if e > last]
     if len(pending) < min_epochs:
         return False
-    epoch_writer(f"{path}/{SNAPSHOTS}")(latest_by_key(spark, path, schema, keys), pending[-1])
+    epoch_writer(f"{path}/{SNAPSHOTS}")((current or latest_by_key)(spark, path, schema, keys), pending[-1])
     return True
 
 
@@ -107,6 +129,12 @@ def latest_by_key(spark: SparkSession, path: str, schema, keys) -> DataFrame:
     return df.groupBy(*keys).agg(best.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def newest_records(spark: SparkSession, path: str, schema, keys) -> DataFrame:
+    """Per key, the record of a log with the newest landing, whatever batch brought it."""
+    values = [f.name for f in schema.fields if f.name not in (*keys, *LANDING)]
+    return latest_item_per_key(_read(spark, path, schema), keys, values)
+
+
 def latest_by_group(spark: SparkSession, path: str, schema, group_keys) -> DataFrame:
     """Per group, all rows written by the newest epoch that wrote that group.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clipscope.schemas import COMMENT_SCHEMA, PAGE_SCHEMA
 from clipscope.streaming import jobs as sj
+from clipscope.streaming import sinks
 
 T0 = dt.datetime(2025, 7, 1, 12, 0, 0)
 
@@ -56,6 +57,19 @@ def test_thread_ingest_newest_landing_wins_across_restarts(spark, scratch):
     two = sj.stream_thread_ingest(spark, base2, f"{scratch}/b/sink", f"{scratch}/b/ck")
     again = sj.stream_thread_ingest(spark, base2, f"{scratch}/b/sink", f"{scratch}/b/ck")
     assert sorted(two.collect()) == sorted(one.collect()) == sorted(again.collect())
+    assert not any("state" in folders for _, folders, _ in os.walk(f"{scratch}/b/ck"))  # the log needs no state store
+
+
+def test_a_compacted_log_still_takes_late_pages(spark, scratch):
+    schema, key = sj.INGESTED_COMMENT_SCHEMA, sj.COMMENT_KEY
+    sink = f"{scratch}/log"
+    for epoch, (comment, likes, hours) in enumerate([("a", 1, 5), ("b", 2, 1), ("a", 9, 3), ("b", 3, 7)]):
+        row = ("v", comment, "x", "t", likes, None, T0 + dt.timedelta(hours=hours), 1, 1)
+        sinks.epoch_writer(sink)(spark.createDataFrame([row], schema), epoch)
+        if epoch == 1:
+            assert sinks.compact(spark, sink, schema, key, min_epochs=2, current=sinks.newest_records)
+    got = {r.comment_id: r.like_count for r in sinks.newest_records(spark, sink, schema, key).collect()}
+    assert got == {"a": 1, "b": 3}
 
 
 # Made-up comments for the test.
@@ -118,8 +132,6 @@ def test_author_sessions_resume_after_restart(spark, scratch):
 
 
 def test_compaction_keeps_the_current_table(spark, scratch):
-    from clipscope.streaming import sinks
-
     schema = spark.createDataFrame([], "k string, v bigint").schema
     path = f"{scratch}/sink"
     for epoch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", 4)]]):
