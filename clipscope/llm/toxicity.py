@@ -85,6 +85,14 @@ def _length(weights: dict[str, float]) -> float:
     return math.sqrt(sum(w * w for w in weights.values())) or 1.0
 
 
+#: Lengths of parts without a repeated character, by their number of characters.
+_PLAIN_LENGTHS = [_length(subsequences("".join(map(chr, range(n))))) for n in range(_LONGEST + 1)]
+
+
+def _part_length(part: str) -> float:
+    return _PLAIN_LENGTHS[len(part)] if len(set(part)) == len(part) else _length(subsequences(part))
+
+
 class Landmarks:
     """Normalized kernel values between words and the landmark words."""
 
@@ -131,7 +139,7 @@ class WordScorer:
                 for j, k, w in _SHAPES[min(n - i, _SPAN)]:
                     total += w * term(first + part[i + j] + part[i + k], 0.0)
             if total > 0:  # else the word is no insult, however long
-                best = max(best, total / _length(subsequences(part)))
+                best = max(best, total / _part_length(part))
         return best + self.bias
 
     def score(self, texts: list[str | None]) -> list[float]:
@@ -140,7 +148,11 @@ class WordScorer:
         new = set().union(*words).difference(self._known)
         if len(self._known) + len(new) > _KEPT_WORDS:
             self._known, new = {}, set().union(*words)
-        self._known.update((c, self.margin(c)) for c in new)
+        for c in new:  # chunks that differ only in case and punctuation are one word
+            word = plain_word(c)
+            if word not in self._known:
+                self._known[word] = self.margin(word)
+            self._known[c] = self._known[word]
         return [self.probability(max(map(self._known.__getitem__, w), default=self.bias)) for w in words]
 
     def probability(self, margin: float) -> float:
