@@ -1,9 +1,9 @@
 """Main text of web pages, found by differencing pages with their nearest URL.
 
 Within a host, the different pages are sorted by URL path and each is paired with
-the nearer of its two neighbours.  The text lines of the pair are aligned by a longest
+the nearer of its two neighbours.  The text lines of every pair are aligned by a longest
 common subsequence: lines that both pages share are the site's template and go.
-Two checks by markup follow: shared lines inside the article element stay
+Two corrections by markup follow: shared lines inside the article element stay
 (syndicated text is no template), and unshared lines in menus, headers, footers,
 sidebars, notices, adverts, forms or reader comments go.
 """
@@ -14,12 +14,13 @@ import hashlib
 import os
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Hashable, Iterator
 from functools import lru_cache
 from html import unescape
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,9 @@ _TOPIC_WORDS = frozenset("advertising banner consent cookie cookies copyright di
 _TOPIC_TAGS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 
 
+_HASH_BYTES = 8
+
+
 class Line(NamedTuple):
     text: str
     furniture: bool
@@ -158,7 +162,7 @@ def _inside(outer: _Open, tag: str, attributes: str, forms: int) -> _Open:
                  article, outer.begun or begins, forms if tag == "form" else 0 if begins else outer.form)
 
 
-def common_lines(a: list[str], b: list[str], step: int = 256) -> set[int]:
+def common_lines(a: list[Hashable], b: list[Hashable], step: int = 256) -> set[int]:
     """Places in ``a`` of a longest common subsequence of both lists.
 
     The table of lengths is kept as one bit vector per line of ``b``, of which
@@ -167,12 +171,12 @@ def common_lines(a: list[str], b: list[str], step: int = 256) -> set[int]:
     both = set(a) & set(b)
     places = [i for i, x in enumerate(a) if x in both]
     b = [x for x in b if x in both]
-    where: dict[str, int] = {}
+    where: dict[Hashable, int] = {}
     for bit, i in enumerate(places):
         where[a[i]] = where.get(a[i], 0) | 1 << bit
     full = (1 << len(places)) - 1
 
-    def rows(v: int, part: list[str]) -> list[int]:
+    def rows(v: int, part: list[Hashable]) -> list[int]:
         out = [v]
         for x in part:
             u = v & where[x]
@@ -199,17 +203,17 @@ def common_lines(a: list[str], b: list[str], step: int = 256) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], near: list[Line] | None) -> str:
+def main_text(lines: list[Line], shared: Container[int] | None) -> str:
     """The lines that are neither template nor furniture, joined by one space.
 
-    ``near`` are the lines of the page with the nearest URL.  If the page marks
-    an article, only its lines count.
+    ``shared`` holds the places of the lines that the page with the nearest URL has
+    too; of these only lines of the article stay.  Without such a page (None) the
+    markup alone decides: if it marks an article, only its lines count.
     """
-    texts = [x.text for x in lines]
-    shared = common_lines(texts, [x.text for x in near]) if near else set()
-    marked = any(x.article and not x.furniture for x in lines)
-    return " ".join(x.text for i, x in enumerate(lines)
-                    if not x.furniture and (x.article if marked else i not in shared))
+    if shared is None:
+        marked = any(x.article and not x.furniture for x in lines)
+        return " ".join(x.text for x in lines if not x.furniture and (x.article or not marked))
+    return " ".join(x.text for i, x in enumerate(lines) if not x.furniture and (x.article or i not in shared))
 
 
 def _packed(lines: list[Line]) -> str:
@@ -217,24 +221,23 @@ def _packed(lines: list[Line]) -> str:
     return "\n".join(f"{2 * x.article + x.furniture}{x.text}" for x in lines)
 
 
-def _unpacked(packed: str | None) -> list[Line]:
+def _unpacked(packed: str) -> list[Line]:
     return [Line(x[1:], x[0] in "13", x[0] in "23") for x in packed.split("\n")] if packed else []
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds a page's packed lines, their digest, and its text if the markup settles it (null if not)."""
+    """Adds a page's packed lines, a hash of each line's text, and a digest of these hashes."""
     for batch in batches:
-        packed, digests, texts = [], [], []
+        packed, hashes, digests = [], [], []
         for html in batch.column("html").to_pylist():
             lines = text_lines(html or "")
-            settles = any(x.article and not x.furniture for x in lines) or all(x.furniture for x in lines)
             packed.append(_packed(lines))
-            digests.append(hashlib.blake2b(packed[-1].encode(), digest_size=16).digest())
-            texts.append(main_text(lines, None) if settles else None)
+            hashes.append(b"".join(hashlib.blake2b(x.text.encode("utf-8", "replace"), digest_size=_HASH_BYTES).digest() for x in lines))
+            digests.append(hashlib.blake2b(hashes[-1], digest_size=16).digest())
         kept = [batch.column(name) for name in ("page_id", "url", "host", "path")]
         yield pa.RecordBatch.from_arrays(
-            [*kept, pa.array(digests, pa.binary()), pa.array(packed, pa.string()), pa.array(texts, pa.string())],
-            ["page_id", "url", "host", "path", "digest", "lines", "text"])
+            [*kept, pa.array(digests, pa.binary()), pa.array(hashes, pa.binary()), pa.array(packed, pa.string())],
+            ["page_id", "url", "host", "path", "digest", "hashes", "lines"])
 
 
 class _Page(NamedTuple):
@@ -242,52 +245,66 @@ class _Page(NamedTuple):
     host: str
     path: str
     digest: bytes
-    asks: bool
+    hashes: bytes
+    guest: bool
 
+    def lines(self) -> list[int]:
+        return np.frombuffer(self.hashes, np.uint64).tolist()
 
-def _nearest(page: _Page, others: list[_Page | None]) -> bytes | None:
-    """Digest of the neighbour on the same host with the longest common start of the path."""
+
+def _shared(page: _Page, others: list[_Page | None]) -> bytes | None:
+    """One bit per line of the page: whether the nearer neighbour on its host has it too; None without a neighbour."""
     near = [o for o in others if o and (o.part, o.host) == (page.part, page.host)]
-    return max(near, key=lambda o: len(os.path.commonprefix([o.path, page.path]))).digest if near else None
+    if not near:
+        return None
+    nearest = max(near, key=lambda o: len(os.path.commonprefix([o.path, page.path])))
+    bits = np.zeros(len(page.hashes) // _HASH_BYTES, bool)
+    bits[list(common_lines(page.lines(), nearest.lines()))] = True
+    return np.packbits(bits).tobytes()
 
 
-def _pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Aligns each page with its nearest one; pages come in order, and only three are looked at at a time."""
     before: _Page | None = None
     page: _Page | None = None
 
-    def pairs(done: list[tuple]) -> pa.RecordBatch:
-        hosts, digests, near = zip(*done, strict=True) if done else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.binary()), pa.array(near, pa.binary())],
-                                          ["host", "digest", "near"])
+    def rows(done: list[tuple]) -> pa.RecordBatch:
+        hosts, digests, shared = zip(*done, strict=True) if done else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(digests, pa.binary()), pa.array(shared, pa.binary())],
+                                          ["host", "digest", "shared"])
 
     for batch in batches:
         done = []
         for r in batch.to_pylist():
             after = _Page(**r)
-            if page and page.asks:
-                done.append((page.host, page.digest, _nearest(page, [before, after])))
+            if page and not page.guest:
+                done.append((page.host, page.digest, _shared(page, [before, after])))
             before, page = page, after
-        yield pairs(done)
-    if page and page.asks:
-        yield pairs([(page.host, page.digest, _nearest(page, [before]))])
+        yield rows(done)
+    if page and not page.guest:
+        yield rows([(page.host, page.digest, _shared(page, [before]))])
 
 
-def _compare(lines: pa.Array, near: pa.Array) -> pa.Array:
-    both = zip(lines.to_pylist(), near.to_pylist(), strict=True)
-    return pa.array([main_text(_unpacked(a), _unpacked(b)) for a, b in both], pa.string())
+def _texts(lines: pa.Array, shared: pa.Array) -> pa.Array:
+    out = []
+    for packed, bits in zip(lines.to_pylist(), shared.to_pylist(), strict=True):
+        places = None if bits is None else set(np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))).tolist())
+        out.append(main_text(_unpacked(packed), places))
+    return pa.array(out, pa.string())
 
 
 def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
     """``page_id``, ``url`` and main ``text`` of every page, from its whole ``html``.
 
     A null or empty html gives an empty text.  Pages of a host with the same lines
-    are compared once, at the first of their paths, and share the text.  The
-    different pages are sorted over the cluster by host and path, so a large host is
-    spread over many tasks; each task also gets the pages next to its own.  A host's
-    only page is judged by markup alone.
-
-    Pages are parsed again rather than stored: only the lines of pages that the markup
-    does not settle, and of their neighbours, are written below ``folder``.
+    are aligned once, at the first of their paths.  The different pages are
+    sorted over the cluster by host and path, so a large host is spread over many
+    tasks; each task also gets the pages next to its own.  A host's only page is
+    judged by markup alone.
+
+    Pages are parsed twice rather than stored: for the alignment a page is a list of
+    hashes, one per line, and what comes back is one bit per line.  Only these are
+    written below ``folder``.
     """
     ship_package(pages.sparkSession)
     url = F.coalesce("url", F.lit(""))
@@ -295,23 +312,19 @@ def extract_main_text(pages: DataFrame, folder: str) -> DataFrame:
         F.col("page_id").cast("long").alias("page_id"), "url", "html",
         F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)).alias("host"),
         F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "").alias("path"),
-    ).mapInArrow(_parse, "page_id long, url string, host string, path string, digest binary, lines string, text string")
+    ).mapInArrow(_parse, "page_id long, url string, host string, path string, digest binary, hashes binary, lines string")
 
     order, key = ["host", "path", "digest"], ["host", "digest"]
-    distinct = parsed.groupBy(key).agg(F.min("path").alias("path"), F.max(F.col("text").isNull()).alias("asks"))
+    distinct = parsed.groupBy(key).agg(F.min("path").alias("path"), F.first("hashes").alias("hashes"))
     parts = settled(distinct.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), f"{folder}/parts")
     place = F.struct(*order)
     edges = parts.groupBy("part").agg(F.min(place).alias("low"), F.max(place).alias("high")).orderBy("part").collect()
-    beside = [(b.part, *a.high, False) for a, b in pairwise(edges)] + [(a.part, *b.low, False) for a, b in pairwise(edges)]
-    guests = pages.sparkSession.createDataFrame(beside, "part int, host string, path string, digest binary, asks boolean")
-    pairs = settled(parts.unionByName(guests).repartition("part").sortWithinPartitions("part", *order)
-                    .select("part", *order, "asks").mapInArrow(_pair, "host string, digest binary, near binary"), f"{folder}/pairs")
-
-    wanted = settled(pairs.select(key).union(pairs.where("near is not null").select("host", "near")).distinct(), f"{folder}/wanted")
-    lines = settled(parsed.select(*key, "lines").join(wanted, key, "left_semi").groupBy(key).agg(F.first("lines").alias("lines")),
-                    f"{folder}/lines")
-    near = lines.select("host", F.col("digest").alias("near"), F.col("lines").alias("near_lines"))
-    compare = F.arrow_udf(_compare, "string")
-    compared = settled(pairs.join(lines, key).join(near, ["host", "near"], "left")
-                       .select(*key, compare("lines", "near_lines").alias("compared")), f"{folder}/compared")
-    return parsed.join(compared, key, "left").select("page_id", "url", F.coalesce("text", "compared").alias("text"))
+    beside = [(b.part, a.high.host, a.high.digest) for a, b in pairwise(edges)] + [(a.part, b.low.host, b.low.digest) for a, b in pairwise(edges)]
+    beside = pages.sparkSession.createDataFrame(beside, "part int, host string, digest binary")
+    guests = parts.drop("part").join(F.broadcast(beside), key).withColumn("guest", F.lit(True))  # two per part
+    columns = ["part", *order, "hashes", "guest"]
+    shared = settled(parts.withColumn("guest", F.lit(False)).select(columns).union(guests.select(columns))
+                     .repartition("part").sortWithinPartitions("part", *order)
+                     .mapInArrow(_align, "host string, digest binary, shared binary"), f"{folder}/shared")
+    text = F.arrow_udf(_texts, "string")("lines", "shared")
+    return parsed.join(shared, key, "left").select("page_id", "url", text.alias("text"))

@@ -190,7 +190,29 @@ def test_main_text_leaves_out_template_and_furniture(spark, scratch):
     got = {r.page_id: r.text for r in html_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/pages").collect()}
     assert got[1] == "A & B One bold word more Two" and got[6] == "alone <3 here"
     assert got[4] == got[5] == ""
-    assert {html_text.main_text(html_text.text_lines(a), html_text.text_lines(b)) for a, b in (plain, plain[::-1])} == {"Story 0", "Story 1"}
+    assert got[2] == "Story 0" and got[3] == "Story 1"
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(4)
+    for _ in range(300):
+        a, b = ([rng.randrange(6) for _ in range(rng.randrange(25))] for _ in "ab")
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        shared = [a[i] for i in sorted(html_text.common_lines(a, b, step=rng.choice((1, 4, 256))))]
+        rest = iter(b)
+        assert len(shared) == best[-1][-1] and all(x in rest for x in shared)
+
+
+def test_the_nearest_page_decides_on_marked_pages_too(spark, scratch):
+    """Lines beside the article go only if the next page has them; shared lines of the article stay."""
+    pages = [(i, f"http://a.example/{i}", PAGE.format(f"<div>Site line</div><div>By writer {i}</div><article><p>Agency text</p><p>Story {i}</p>"
+                                                      f"</article><footer>No. {i}</footer>")) for i in range(6)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_main_text(table, f"{scratch}/marked").collect()}
+    assert got == {i: f"By writer {i} Agency text Story {i}" for i in range(6)}
 
 
 def test_template_goes_from_copies_and_at_the_edges_of_tasks(spark, scratch):
