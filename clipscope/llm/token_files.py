@@ -22,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clipscope.llm.bpe import ChunkIds, id_lists, per_worker
+from clipscope.llm.bpe import ChunkIds, per_worker
 from clipscope.llm.files import fresh_name, settled, storage
 from clipscope.llm.perfect_hash import PerfectHash
 from clipscope.llm.shipping import ship_package
@@ -109,17 +110,20 @@ class Shard:
         end = n if end is None else end
         return np.frombuffer(self._in.read_at((end - begin) * width, at + begin * width), dtype)
 
-    def ids(self, first: int, last: int) -> np.ndarray:
-        """The ids of documents ``first`` to ``last - 1`` one after another."""
-        return self._part("ids", int(self.ends[first - 1]) if first else 0,
-                          int(self.ends[last - 1]) if last else 0).astype("<i4")
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """The place of the first document with each id, by the perfect hash; -1 if the file has none."""
+        first = self.index.find(keys.astype(np.int64).view(np.uint64))
+        first[first >= 0] = np.where(self.doc_ids[first[first >= 0]] == keys[first >= 0], first[first >= 0], -1)
+        return first
 
-    def rows(self, doc_id: int) -> range:
-        """Places of the documents with this id, by the perfect hash; none if the file has none."""
-        first = int(self.index.find(np.array([doc_id], np.int64).view(np.uint64))[0])
-        if first < 0 or self.doc_ids[first] != doc_id:
-            return range(0)
-        return range(first, int(np.searchsorted(self.doc_ids[self.nulls:], doc_id, "right")) + self.nulls)
+    def lists(self, places: np.ndarray) -> pa.Array:
+        """The id lists of the documents at these ascending places; what lies between them is read along."""
+        if not len(places):
+            return pa.array([], pa.list_(pa.int32()))
+        low, high = int(places[0]), int(places[-1]) + 1
+        ends = np.concatenate([self.ends[low - 1: low] if low else [0], self.ends[low:high]])
+        ids = pa.array(self._part("ids", int(ends[0]), int(ends[-1])).astype("<i4"))
+        return pa.ListArray.from_arrays(pa.array((ends - ends[0]).astype(np.int32)), ids).take(pa.array(places - low))
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int | None = None,
@@ -169,26 +173,30 @@ _READ_IDS = 1 << 20
 
 
 def read_documents(files: DataFrame) -> DataFrame:
-    """Every document in the files: ``doc_id``, ``start`` (ids of all documents before it), ``token_ids``."""
+    """Every document in the files: ``doc_id``, ``start`` (ids of all documents before it), ``token_ids``.
+
+    Each document is looked up by its id in its file's perfect hash; those without an id come by their place.
+    """
     ship_package(files.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(row["file"])
-                n = len(shard.doc_ids)
+                keys = shard.doc_ids[shard.nulls:]
+                found = shard.places(keys)
+                if (found < 0).any():
+                    raise ValueError(f"the index of {row['file']} does not know all its documents")
+                again = np.arange(len(keys)) - np.searchsorted(keys, keys)  # the how-manieth document with its id
+                places = np.concatenate([np.arange(shard.nulls), found + again])
                 starts = np.concatenate([[0], shard.ends])
-                found = shard.index.find(shard.doc_ids[shard.nulls:].view(np.uint64))
-                if (shard.doc_ids[found] != shard.doc_ids[shard.nulls:]).any():
-                    raise ValueError(f"the index of {row['file']} does not match its documents")
                 at = 0
-                while at < n:
+                while at < len(places):
                     to = max(at + 1, int(np.searchsorted(shard.ends, starts[at] + _READ_IDS, "right")))
-                    ids = pa.array(shard.ids(at, to))
-                    lists = pa.ListArray.from_arrays(pa.array((starts[at: to + 1] - starts[at]).astype(np.int32)), ids)
-                    keys = pa.array(shard.doc_ids[at:to], mask=np.arange(at, to) < shard.nulls)
+                    part = places[at:to]
                     yield pa.RecordBatch.from_arrays(
-                        [keys, pa.array(starts[at:to] + row["start"]), lists], ["doc_id", "start", "token_ids"])
+                        [pa.array(shard.doc_ids[part], mask=part < shard.nulls), pa.array(starts[part] + row["start"]), shard.lists(part)],
+                        ["doc_id", "start", "token_ids"])
                     at = to
 
     spread = files.select("file", "start").repartition(max(1, files.count()))
@@ -203,26 +211,35 @@ def find_documents(files: DataFrame, keys: DataFrame, key: str = "doc_id") -> Da
     fall into.  Unknown and null keys give no row, repeated keys count once.
     """
     ship_package(files.sparkSession)
-    where = [tuple(r) for r in files.where("first_id is not null").select("first_id", "last_id", "file").collect()]
-
-    @F.udf("array<string>")
-    def candidates(k):
-        return [f for a, b, f in where if a <= k <= b]
+    rows = files.where("first_id is not null").orderBy("part", "piece").select("first_id", "last_id", "file").collect()
+    first, last = (np.array([r[i] for r in rows], np.int64) for i in (0, 1))
+    names = pa.array([r.file for r in rows], pa.string())
+
+    def candidates(ids: pa.Array) -> pa.Array:
+        """The files whose range of ids holds each id: one, or several if it is repeated where they meet."""
+        low = np.searchsorted(last, ids.to_numpy())
+        n = np.maximum(0, np.searchsorted(first, ids.to_numpy(), "right") - low)
+        cuts = np.concatenate([[0], np.cumsum(n)])
+        which = np.repeat(low - cuts[:-1], n) + np.arange(cuts[-1])
+        return pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), names.take(pa.array(which)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, shard = None, None
         for batch in batches:
-            ids, rows = [], []
-            for row in batch.to_pylist():
-                if row["file"] != name:
-                    name, shard = row["file"], Shard(row["file"])
-                for i in shard.rows(row["doc_id"]):
-                    ids.append(row["doc_id"])
-                    rows.append(shard.ids(i, i + 1).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), id_lists(rows)], ["doc_id", "token_ids"])
+            ids, lists = [pa.array([], pa.int64())], [pa.array([], pa.list_(pa.int32()))]
+            for file in batch.column("file").unique().to_pylist():
+                if file != name:
+                    name, shard = file, Shard(file)
+                keys = batch.filter(pc.equal(batch.column("file"), file)).column("doc_id").to_numpy()
+                begin = shard.places(keys)
+                keys, begin = keys[begin >= 0], begin[begin >= 0]
+                end = np.searchsorted(shard.doc_ids[shard.nulls:], keys, "right") + shard.nulls
+                ids.append(pa.array(np.repeat(keys, end - begin)))
+                lists += [shard.lists(np.arange(a, b)) for a, b in zip(begin.tolist(), end.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(lists)], ["doc_id", "token_ids"])
 
     wanted = keys.select(F.col(key).cast("long").alias("doc_id")).where("doc_id is not null").distinct()
-    placed = wanted.select("doc_id", F.explode(candidates("doc_id")).alias("file"))
+    placed = wanted.select("doc_id", F.explode(F.arrow_udf(candidates, "array<string>")("doc_id")).alias("file"))
     return (placed.repartitionByRange("file", "doc_id").sortWithinPartitions("file", "doc_id")
             .mapInArrow(read, "doc_id long, token_ids array<int>"))
 

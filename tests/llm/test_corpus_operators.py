@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from clipscope.llm import bpe, contamination, html_text, near_duplicates, perfec
 from clipscope.llm.near_duplicates import near_duplicate_groups
 from clipscope.llm.nearest_vectors import nearest
 from clipscope.llm.repeated_passages import delete_repeated_passages
-from clipscope.llm.token_files import find_documents, read_documents, write_token_files
+from clipscope.llm.token_files import find_documents, ids_crc32, read_documents, write_token_files
 
 DOCS = "doc_id long, text string, token_ids string, cut_words string, slot string, component string"
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -59,7 +60,11 @@ def test_token_files_hold_every_document_in_order_and_by_key(spark, library, scr
     rows = sorted(read_documents(files).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in rows] == [None, 0, 0, 1, 1, 2, 3, 4, 5, 6, 7, 8]
     assert [r.start for r in rows] == np.cumsum([0] + [len(r.token_ids) for r in rows])[:-1].tolist()
-    assert rows[7].token_ids == [*library.encode(ODD[4], add_special_tokens=False).ids, 2]
+    texts = ["no id", *(t for i, first in enumerate(ODD) for t in ([first, (None, "twice")[i]] if i < 2 else [first]))]
+    encoded = [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert sorted((r.doc_id or 0, r.token_ids) for r in rows) == sorted(zip([r.doc_id or 0 for r in rows], encoded, strict=True))
+    sums = read_documents(files).select("start", ids_crc32("token_ids").alias("crc")).collect()
+    assert {r.start: r.crc for r in sums} == {r.start: zlib.crc32(b"".join(i.to_bytes(4, "little") for i in r.token_ids)) for r in rows}
     keys = spark.createDataFrame([(1,), (1,), (6,), (77,), (None,)], "doc_id long")
     found = find_documents(files, keys).collect()
     assert sorted((r.doc_id, len(r.token_ids)) for r in found) == sorted(
