@@ -82,52 +82,3 @@ def sentiment_score(words: Column, lexicon: SentimentLexicon) -> Column:
         lambda acc: F.when(acc["n"] == 0, F.lit(0.0)).otherwise(acc["s"] / acc["n"]),
     )
     return F.coalesce(folded, F.lit(0.0))
-
-
-def sentiment_score_batched(words: Column, lexicon: SentimentLexicon) -> Column:
-    """The same score computed per Arrow batch with vectorized hash lookups.
-
-    Each batch's token arrays are flattened once; polarity, intensifier and
-    negator lookups are ``Series.map``/``isin`` calls over the flat tokens,
-    and the per-row mean is a grouped sum.  No shuffle and no per-token Python.
-    """
-    if not lexicon.polarity:
-        raise ValueError("the polarity lexicon is empty")
-    from pyspark.sql.functions import pandas_udf
-
-    polarity = dict(lexicon.polarity)
-    factors = dict(lexicon.intensifiers)
-    negators = list(lexicon.negators)
-
-    # Defined here so that it is shipped to Python workers with the job.
-    @pandas_udf("double")
-    def score(batch):
-        import numpy as np
-        import pandas as pd
-
-        arrays = [a if a is not None else [] for a in batch]
-        lengths = np.fromiter((len(a) for a in arrays), dtype=np.int64, count=len(arrays))
-        out = np.zeros(len(arrays))
-        total = int(lengths.sum())
-        if total == 0:
-            return pd.Series(out)
-        tokens = pd.Series(np.concatenate([np.asarray(a, dtype=object) for a in arrays if len(a)]))
-        row = np.repeat(np.arange(len(arrays)), lengths)
-        starts = np.repeat(np.cumsum(lengths) - lengths, lengths)
-        pos = np.arange(total) - starts
-        prev = tokens.shift(1).where(pos >= 1)
-        prev2 = tokens.shift(2).where(pos >= 2)
-        p = tokens.map(polarity)
-        hit = p.notna().to_numpy()
-        if not hit.any():
-            return pd.Series(out)
-        f = prev.map(factors)
-        boosted = np.where(f.notna(), np.clip(p * f, -1.0, 1.0), p)
-        negated = prev.isin(negators).to_numpy() | (f.notna().to_numpy() & prev2.isin(negators).to_numpy())
-        value = np.where(negated, boosted * -0.5, boosted)
-        sums = np.bincount(row[hit], weights=value[hit], minlength=len(arrays))
-        counts = np.bincount(row[hit], minlength=len(arrays))
-        np.divide(sums, counts, out=out, where=counts > 0)
-        return pd.Series(out)
-
-    return score(words)

@@ -6,18 +6,20 @@ wins; a shared highest score (0 to 0 included) gives ``Neutral``.  This
 detects keywords, not opinions: negation and context are ignored, and a
 phrase matches inside longer words (``bore`` matches ``bored``).
 
-The lexicon is compiled into the expression, so labelling runs inside
-whole-stage code generation with no join, shuffle or Python worker.
+The lexicon is compiled into the expression, so labelling needs no join, shuffle
+or Python worker.  A large lexicon is compiled into an index of short character
+sequences: those of the text pick the few phrases worth searching for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections import Counter
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clipscope.functions.lookup import LiteralMap
 from clipscope.sources.tables import StanceLexicon
 
 NEUTRAL = "Neutral"
@@ -33,14 +35,38 @@ NEWS_TOPIC_PRESET = StanceLexicon({
     ),
 })
 
-# Above this many phrases per label, matching uses one array filter instead of
-# one expression per phrase, which keeps generated code small.
+# Above this many phrases in a lexicon, matching uses the index instead of one expression
+# per phrase, which keeps generated code small.
 _INLINE_PHRASES = 64
+_GRAM = 4
 
 
-def _constant_array(phrases) -> Column:
-    """The phrases as one folded constant, however many there are."""
-    return F.split(F.lit("\x1f".join(phrases)), "\x1f")
+def _grams(phrase: str) -> list[str]:
+    """Its sequences of four characters; a shorter phrase is its own."""
+    return [phrase[i: i + _GRAM] for i in range(max(1, len(phrase) - _GRAM + 1))]
+
+
+def _found_pairs(clean: Column, pairs: list[tuple[str, str]]) -> Column:
+    """The ``(label, phrase)`` pairs whose phrase occurs in ``clean``, as structs with their place ``at`` in the list.
+
+    Every phrase is filed under the one of its sequences that the fewest phrases
+    have, so a text's sequences lead to few phrases that it does not hold.
+    """
+    shared = Counter(g for _, phrase in pairs for g in set(_grams(phrase)))
+    index: dict[str, list[dict]] = {}
+    for at, (label, phrase) in enumerate(pairs):
+        rarest = min(_grams(phrase), key=lambda g: (shared[g], g))
+        index.setdefault(rarest, []).append({"at": at, "label": label, "phrase": phrase})
+    filed = LiteralMap(index, "array<struct<at:int,label:string,phrase:string>>")
+
+    def sequences(size: int) -> Column:
+        last = F.greatest(F.lit(1), F.length(clean) - size + 1)
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(clean, i, F.lit(size)))
+
+    met = F.array_distinct(F.concat(*[sequences(size) for size in sorted({len(g) for g in index})]))
+    candidates = F.flatten(F.filter(F.transform(met, filed.get), lambda c: c.isNotNull()))
+    found = F.filter(candidates, lambda c: F.instr(clean, c["phrase"]) > 0)
+    return F.coalesce(found, F.array().cast("array<struct<at:int,label:string,phrase:string>>"))
 
 
 def phrase_score(clean: Column, phrases) -> Column:
@@ -48,8 +74,6 @@ def phrase_score(clean: Column, phrases) -> Column:
     phrases = list(dict.fromkeys(phrases))
     if not phrases:
         return F.lit(0)
-    if len(phrases) > _INLINE_PHRASES:
-        return F.size(F.filter(_constant_array(phrases), lambda p: F.instr(clean, p) > 0))
     total = None
     for p in phrases:
         hit = F.when(F.instr(clean, F.lit(p)) > 0, 1).otherwise(0)
@@ -84,103 +108,38 @@ def stance_from_scores(clean: Column, scores: dict[str, Column]) -> Column:
     )
 
 
-def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
-    """The winning label of ``clean`` text, or ``Neutral``, as one expression.
+def is_large(lexicon: StanceLexicon) -> bool:
+    """Whether the lexicon is searched by its index rather than phrase by phrase."""
+    return len(lexicon.pairs()) > _INLINE_PHRASES
 
-    For lexicons of thousands of phrases ``stance_label_batched`` gives the same labels faster.
-    """
-    return stance_from_scores(clean, {label: phrase_score(clean, lexicon.phrases[label]) for label in lexicon.labels})
 
+def found_labels(clean: Column, lexicon: StanceLexicon) -> Column:
+    """The label of every phrase of a large lexicon that occurs in ``clean``; its array gives all scores at once."""
+    return F.transform(_found_pairs(clean, lexicon.pairs()), lambda m: m["label"])
 
-def matched_phrases(clean: Column, lexicon: StanceLexicon) -> Column:
-    """Array of ``struct(label, phrase)`` for every lexicon phrase found in ``clean``."""
-    pairs = lexicon.pairs()
-    if not pairs:
-        return F.array().cast("array<struct<label:string,phrase:string>>")
-    arr = F.arrays_zip(_constant_array([label for label, _ in pairs]).alias("label"),
-                       _constant_array([phrase for _, phrase in pairs]).alias("phrase"))
-    return F.filter(arr, lambda e: F.coalesce(F.instr(clean, e["phrase"]) > 0, F.lit(False)))
-
-
-def stance_label_batched(clean: Column, lexicon: StanceLexicon) -> Column:
-    """The same label computed in Arrow batches with a multi-phrase automaton."""
-    from pyspark.sql.functions import pandas_udf
-
-    labels = lexicon.labels
-    pairs = [(labels.index(label), phrase) for label, phrase in lexicon.pairs()]
-    neutral = NEUTRAL
-
-    # Defined here so that it is shipped to Python workers with the job.
-    @pandas_udf("string")
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        try:
-            import ahocorasick
-        except ImportError:
-            ahocorasick = None
-        if ahocorasick is not None:
-            automaton = ahocorasick.Automaton()
-            by_phrase = {}  # a phrase may stand under several labels
-            for key, (li, phrase) in enumerate(pairs):
-                by_phrase.setdefault(phrase, []).append((li, key))
-            for phrase, hits in by_phrase.items():
-                automaton.add_word(phrase, hits)
-            automaton.make_automaton()
-
-            def found(text):
-                return {hit for _, hits in automaton.iter(text) for hit in hits}
-        else:
-            def found(text):
-                return {(li, key) for key, (li, phrase) in enumerate(pairs) if phrase in text}
-
-        def decide(text):
-            if text is None or text == "":
-                return neutral
-            scores = [0] * len(labels)
-            for li, _ in found(text):
-                scores[li] += 1
-            best = max(scores)
-            if best > 0 and scores.count(best) == 1:
-                return labels[scores.index(best)]
-            return neutral
-
-        for batch in batches:
-            yield pd.Series([decide(t) for t in batch], dtype=object)
-
-    return label(clean)
-
-
-def matched_phrases_batched(clean: Column, lexicon: StanceLexicon) -> Column:
-    """The same matches found in Arrow batches with a multi-phrase automaton, in lexicon order."""
-    from pyspark.sql.functions import pandas_udf
 
-    pairs = lexicon.pairs()
+def scores_of_found(found: Column, lexicon: StanceLexicon) -> dict[str, Column]:
+    def score(label: str) -> Column:
+        return F.size(F.filter(found, lambda x: x == label))
+
+    return {label: score(label) for label in lexicon.labels}
 
-    # Defined here so that it is shipped to Python workers with the job.
-    @pandas_udf("array<struct<label:string,phrase:string>>")
-    def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        try:
-            import ahocorasick
-        except ImportError:
-            ahocorasick = None
-        if ahocorasick is not None:
-            automaton = ahocorasick.Automaton()
-            by_phrase = {}  # a phrase may stand under several labels
-            for key, (_, phrase) in enumerate(pairs):
-                by_phrase.setdefault(phrase, []).append(key)
-            for phrase, keys in by_phrase.items():
-                automaton.add_word(phrase, keys)
-            automaton.make_automaton()
-
-            def found(text):
-                return sorted({key for _, keys in automaton.iter(text) for key in keys})
-        else:
-            def found(text):
-                return [key for key, (_, phrase) in enumerate(pairs) if phrase in text]
-
-        for batch in batches:
-            yield pd.Series([
-                [] if t is None else [{"label": pairs[k][0], "phrase": pairs[k][1]} for k in found(t)]
-                for t in batch
-            ], dtype=object)
-
-    return matches(clean)
+
+def stance_label(clean: Column, lexicon: StanceLexicon) -> Column:
+    """The winning label of ``clean`` text, or ``Neutral``, as one expression."""
+    if not is_large(lexicon):
+        return stance_from_scores(clean, {label: phrase_score(clean, lexicon.phrases[label]) for label in lexicon.labels})
+    # arrays of one element hold what is used more than once
+    scores = F.transform(F.array(found_labels(clean, lexicon)), lambda f: F.array(*scores_of_found(f, lexicon).values()))
+    return F.get(F.transform(scores, lambda s: stance_from_scores(
+        clean, {label: F.get(s, i) for i, label in enumerate(lexicon.labels)})), 0)
+
+
+def matched_phrases(clean: Column, lexicon: StanceLexicon) -> Column:
+    """Array of ``struct(label, phrase)`` for every lexicon phrase found in ``clean``, in lexicon order."""
+    pairs = lexicon.pairs()
+    if not is_large(lexicon):
+        every = F.from_json(F.lit(json.dumps([{"label": label, "phrase": phrase} for label, phrase in pairs])),
+                            "array<struct<label:string,phrase:string>>")
+        return F.filter(every, lambda m: F.coalesce(F.instr(clean, m["phrase"]) > 0, F.lit(False)))
+    return F.transform(F.array_sort(_found_pairs(clean, pairs)), lambda m: F.struct(m["label"], m["phrase"]))

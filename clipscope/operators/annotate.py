@@ -46,13 +46,16 @@ def with_stance(comments: DataFrame, lexicon: StanceLexicon, text_col: str = "te
     """
     df = comments.withColumn("_clean", tx.clean_text(F.col(text_col)))
     score_cols = {label: f"_score_{i}" for i, label in enumerate(lexicon.labels)}
-    df = df.select("*", *[
-        st.phrase_score(F.col("_clean"), lexicon.phrases[label]).alias(c) for label, c in score_cols.items()
-    ])
+    if st.is_large(lexicon):
+        df = df.withColumn("_found", st.found_labels(F.col("_clean"), lexicon))
+        scores = st.scores_of_found(F.col("_found"), lexicon)
+    else:
+        scores = {label: st.phrase_score(F.col("_clean"), lexicon.phrases[label]) for label in lexicon.labels}
+    df = df.select("*", *[scores[label].alias(c) for label, c in score_cols.items()])
     df = df.withColumn(
         "stance", st.stance_from_scores(F.col("_clean"), {label: F.col(c) for label, c in score_cols.items()})
     )
-    return df.drop("_clean", *score_cols.values())
+    return df.drop("_clean", "_found", *score_cols.values())
 
 
 def with_sentiment(comments: DataFrame, lexicon: SentimentLexicon, text_col: str = "text") -> DataFrame:

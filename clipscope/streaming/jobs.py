@@ -22,8 +22,7 @@ from pyspark.sql import types as T
 from clipscope import paths
 from clipscope.functions.dates import utc_instant
 from clipscope.functions.sql_fragments import ANNOTATED_COMMENTS_CTE, instant_sql, json_object_sql, page_items_sql
-from clipscope.functions.stance import stance_label
-from clipscope.functions.text import clean_text
+from clipscope.operators.annotate import with_stance
 from clipscope.operators.trends import MONTHLY_STANCE_COUNTS_SQL, with_comment_month
 from clipscope.operators.upsert import latest_item_per_key
 from clipscope.schemas import COMMENT_SCHEMA, PAGE_SCHEMA, VIDEO_COLUMNS, VIDEO_SCHEMA
@@ -120,7 +119,7 @@ def stream_detail_upsert(spark: SparkSession, base_dir: str, sink_dir: str | Non
 def _labelled_comment_stream(spark, base_dir):
     lex = load_stance_lexicon(spark, base_dir)
     c = read_stream(spark, base_dir, "video_comments", COMMENT_SCHEMA)
-    return c.withColumn("stance", stance_label(clean_text(F.col("text")), lex))
+    return with_stance(c, lex)
 
 
 def stream_monthly_stance_counts(spark: SparkSession, base_dir: str, sink_dir: str | None = None,

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from clipscope.functions import text as tx
 from clipscope.functions.sentiment import sentiment_score
-from clipscope.functions.stance import NEWS_TOPIC_PRESET, stance_label
+from clipscope.functions.stance import NEWS_TOPIC_PRESET, matched_phrases, stance_label
 from clipscope.sources.tables import SentimentLexicon, StanceLexicon
 
 LEX = SentimentLexicon(
@@ -66,20 +66,27 @@ def test_empty_polarity_lexicon_is_an_error():
         sentiment_score(F.col("w"), SentimentLexicon(polarity={}))
 
 
-def test_batched_scoring_equals_compiled(spark):
-    import random
+def plain_score(words, lexicon):
+    """The scoring rule, word by word."""
+    hits = []
+    for i, word in enumerate(words):
+        if word in lexicon.polarity:
+            value, before = lexicon.polarity[word], words[max(0, i - 2): i][::-1]
+            negated = before[:1] and before[0] in lexicon.negators
+            if before and before[0] in lexicon.intensifiers:
+                value = max(-1.0, min(1.0, value * lexicon.intensifiers[before[0]]))
+                negated = negated or before[1:] and before[1] in lexicon.negators
+            hits.append(value * -0.5 if negated else value)
+    return sum(hits) / len(hits) if hits else 0.0
+
 
-    from clipscope.functions.sentiment import sentiment_score_batched
+def test_scores_equal_the_rule_applied_word_by_word(spark):
+    import random
 
     rng = random.Random(5)
     vocab = ["good", "great", "excellent", "bad", "awful", "very", "not", "no", "dont", "bridge", "tunnel", "x"]
-    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) for _ in range(400)] + [None, ""]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn(
-        "w", tx.tokenize(tx.clean_text(F.col("t")))
-    )
-    out = df.select(sentiment_score(F.col("w"), LEX).alias("a"), sentiment_score_batched(F.col("w"), LEX).alias("b"))
-    for r in out.collect():
-        assert r["a"] == pytest.approx(r["b"], abs=1e-12)
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 12))) for _ in range(400)] + ["", None]
+    assert _scores(spark, texts) == pytest.approx([plain_score((t or "").split(), LEX) for t in texts], abs=1e-12)
 
 
 def test_large_lexicons_give_the_same_scores(spark):
@@ -95,18 +102,32 @@ def test_large_lexicons_give_the_same_scores(spark):
     assert got == pytest.approx([0.78, -0.5, -0.25, 0.0])
 
 
-def test_batched_stance_equals_compiled(spark):
-    import random
+def plain_matches(text, lexicon):
+    return [(label, p) for label in lexicon.labels for p in lexicon.phrases[label] if text and p in text]
+
+
+def plain_label(text, lexicon):
+    counts = [sum(found == label for found, _ in plain_matches(text, lexicon)) for label in lexicon.labels]
+    best = max(counts)
+    return lexicon.labels[counts.index(best)] if best and counts.count(best) == 1 else "Neutral"
 
-    from clipscope.functions.stance import stance_label_batched
+
+@pytest.mark.parametrize("filler", [0, 100, 3000])
+def test_labels_and_matches_equal_a_search_for_every_phrase(spark, filler):
+    """Small lexicons are searched phrase by phrase, larger ones by the index."""
+    import random
 
     rng = random.Random(9)
-    lex = StanceLexicon({"A": ("bore", "dig it", "tunnel"), "B": ("span", "bridge now", "toll free"), "C": ("ferry",)})
+    more = ["".join(rng.choice("abdeginoprst ") for _ in range(rng.randint(1, 7))).strip() or "q" for _ in range(filler)]
+    lex = StanceLexicon({"A": tuple(dict.fromkeys(["bore", "dig it", "tunnel", *more[::2]])),
+                         "B": tuple(dict.fromkeys(["span", "bridge now", "toll free", *more[1::2]])), "C": ("ferry", "bore")})
     vocab = ["bore", "bored", "dig", "it", "span", "spans", "bridge", "now", "toll", "free", "ferry", "x", "tunnel"]
-    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 10))) for _ in range(400)] + [None, ""]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t")))
-    out = df.select(stance_label(F.col("c"), lex).alias("a"), stance_label_batched(F.col("c"), lex).alias("b"))
-    assert all(r["a"] == r["b"] for r in out.collect())
+    texts = [" ".join(rng.choice(vocab) for _ in range(rng.randint(0, 10))) for _ in range(400)] + [None, "", "q", "ab", " "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    out = df.select("i", stance_label(F.col("t"), lex).alias("label"), matched_phrases(F.col("t"), lex).alias("found"))
+    for r in out.collect():
+        assert r.label == plain_label(texts[r.i], lex)
+        assert [tuple(m) for m in r.found] == plain_matches(texts[r.i], lex)
 
 
 def test_missing_lexicon_tables_count_as_empty(spark, scratch):
@@ -122,21 +143,8 @@ def test_missing_lexicon_tables_count_as_empty(spark, scratch):
         batch.sentiment_score(spark, base)
 
 
-def test_batched_phrase_matches_equal_compiled(spark):
-    from clipscope.functions.stance import matched_phrases, matched_phrases_batched
-
-    lex = StanceLexicon({"A": ("bore", "dig it"), "B": ("span", "toll free")})
-    texts = ["bored span", "dig it toll free bore", "", None, "nothing here", "spanspan"]
-    df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t")))
-    out = df.select(matched_phrases(F.col("c"), lex).alias("a"), matched_phrases_batched(F.col("c"), lex).alias("b"))
-    for r in out.collect():
-        assert [tuple(x) for x in (r["a"] or [])] == [tuple(x) for x in (r["b"] or [])]
-
-
 @pytest.mark.parametrize("size", [10, 300, 25_000])
 def test_labels_and_scores_do_not_depend_on_lexicon_size(spark, size):
-    from clipscope.functions.stance import matched_phrases, stance_label_batched
-
     def word(i):
         return "filler" + "".join(chr(97 + (i // 26 ** k) % 26) for k in range(4))
 
@@ -144,9 +152,8 @@ def test_labels_and_scores_do_not_depend_on_lexicon_size(spark, size):
     lex = StanceLexicon({"A": ("bore", "dig", *filler), "B": ("bore", "span")})  # one phrase under both labels
     texts = ["bore dig", "bore", "bore span", f"{word(3)} x", "", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("c", tx.clean_text(F.col("t"))).coalesce(1)
-    out = df.select(stance_label(F.col("c"), lex).alias("a"), stance_label_batched(F.col("c"), lex).alias("b"),
-                    F.size(matched_phrases(F.col("c"), lex)).alias("n")).collect()
-    assert [r["a"] for r in out] == [r["b"] for r in out] == ["A", "Neutral", "B", "A", "Neutral", "Neutral"]
+    out = df.select(stance_label(F.col("c"), lex).alias("a"), F.size(matched_phrases(F.col("c"), lex)).alias("n")).collect()
+    assert [r["a"] for r in out] == ["A", "Neutral", "B", "A", "Neutral", "Neutral"]
     assert [r["n"] for r in out][:4] == [3, 2, 3, 1]
     big = SentimentLexicon({**LEX.polarity, **{w: 0.1 for w in filler}}, LEX.intensifiers, LEX.negators)
     assert _scores(spark, ["very good", f"{word(7)} bad"], big) == pytest.approx([0.78, -0.25])
