@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clipscope.llm.blocks import compare_blocks
 from clipscope.llm.files import settled
-from clipscope.llm.shipping import ship_package
+from clipscope.shipping import ship_package
 
 #: Matrices with a side of at most this length are multiplied directly.
 _LEAF = 16
