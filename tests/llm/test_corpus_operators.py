@@ -3,10 +3,12 @@
 All texts here are made up for the tests.
 """
 
+import gc
 import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -286,3 +288,19 @@ def test_toxicity_is_learned_from_labels_and_tolerates_inserted_characters():
     insult, spaced, clean, empty = scorer.score(["you z-w-o-x-e-k!", "z w o x e k", plain[0], None])
     assert min(insult, spaced) >= 0.3 > max(clean, empty)
     assert len(set(toxicity.train(["a"], [0]).score(["x", ""]))) == 1
+
+
+def test_a_worker_keeps_only_what_its_last_tasks_used():
+    from clipscope.llm.bpe import per_worker
+
+    class Kept(str):
+        pass
+
+    first = per_worker(Kept, "first")
+    second = per_worker(Kept, "second")
+    assert per_worker(Kept, "first") is first  # used again, so the second one goes next
+    gone = weakref.ref(second)
+    del second
+    per_worker(Kept, "third")
+    gc.collect()
+    assert gone() is None and per_worker(Kept, "first") is first
