@@ -59,3 +59,15 @@ def test_a_kept_topic_model_scores_as_before(spark, scratch):
     kept = topics.TopicModel.load(spark, f"{scratch}/kept")
     before, after = ({r["id"]: r["topic_weights"] for r in m.topic_mix(docs).collect()} for m in (model, kept))
     assert before == after and before[4] == [0.0, 0.0]
+
+
+def test_a_topic_model_kept_by_mllib_is_read(spark, scratch):
+    from pyspark.ml.clustering import LDA
+    from pyspark.ml.linalg import Vectors
+
+    vectors = spark.createDataFrame([(Vectors.dense(2.0, 0.0),), (Vectors.dense(0.0, 3.0),)] * 5, ["features"])
+    LDA(k=2, maxIter=5, seed=1, subsamplingRate=1.0).fit(vectors).write().save(f"{scratch}/old/lda")
+    spark.createDataFrame([(0, "sea", 1.0), (1, "tax", 1.0)], "term_index int, term string, idf double").write.parquet(f"{scratch}/old/terms")
+    docs = spark.createDataFrame([(["sea", "sea"],), (["other"],)], "filtered_words array<string>")
+    known, unknown = (r["topic_weights"] for r in topics.TopicModel.load(spark, f"{scratch}/old").topic_mix(docs).collect())
+    assert sum(known) == pytest.approx(1.0) and unknown == [0.0, 0.0]
