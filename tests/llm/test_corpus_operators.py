@@ -12,6 +12,7 @@ import weakref
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -304,3 +305,17 @@ def test_a_worker_keeps_only_what_its_last_tasks_used():
     per_worker(Kept, "third")
     gc.collect()
     assert gone() is None and per_worker(Kept, "first") is first
+
+
+def test_many_words_are_valued_together_as_each_alone(monkeypatch):
+    terms = {t: w for t, w in zip(("^ab", "abb", "bab", "éab", "b$a", "ba$"), (0.5, -0.2, 0.3, 0.7, 0.1, 0.4), strict=True)}
+    scorer = toxicity.WordScorer(terms, -0.25)
+    rng = random.Random(3)
+    words = ["", "ab", "zzzz", "éab", "😀ab", "ab" * 40] + ["".join(rng.choices("abcé", k=rng.randrange(3, 30))) for _ in range(200)]
+    expected = []
+    for word in words:
+        parts = [toxicity.subsequences(p) for p in toxicity._parts(word)] if len(word) > 2 else []
+        totals = [sum(w * terms.get(t, 0.0) for t, w in p.items()) / sum(w * w for w in p.values()) ** 0.5 for p in parts]
+        expected.append(max([0.0, *totals]) - 0.25)
+    monkeypatch.setattr(toxicity, "_AT_ONCE", 7)
+    assert np.allclose(scorer.margins(words), expected, atol=1e-12)
