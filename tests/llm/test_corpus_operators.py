@@ -319,3 +319,10 @@ def test_many_words_are_valued_together_as_each_alone(monkeypatch):
         expected.append(max([0.0, *totals]) - 0.25)
     monkeypatch.setattr(toxicity, "_AT_ONCE", 7)
     assert np.allclose(scorer.margins(words), expected, atol=1e-12)
+
+
+def test_tokens_of_id_lists_are_joined_by_one_space():
+    from clipscope.llm.bpe import id_lists, join_tokens
+
+    rows = [np.array(ids, "<i4").tobytes() for ids in ([2, 0, 0], [], [1])]
+    assert join_tokens(pa.array(["a", "", "é</w>"]), id_lists(rows)).to_pylist() == ["é</w> a a", "", ""]
