@@ -326,3 +326,9 @@ def test_tokens_of_id_lists_are_joined_by_one_space():
 
     rows = [np.array(ids, "<i4").tobytes() for ids in ([2, 0, 0], [], [1])]
     assert join_tokens(pa.array(["a", "", "é</w>"]), id_lists(rows)).to_pylist() == ["é</w> a a", "", ""]
+
+
+def test_long_texts_are_worked_on_a_megabyte_at_a_time():
+    from clipscope.llm.words import text_slices
+
+    assert list(text_slices(pa.array(["x" * 600_000, None, "y" * 600_000, "z" * 3_000_000]))) == [(0, 2), (2, 3), (3, 4)]
