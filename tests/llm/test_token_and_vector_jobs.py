@@ -6,6 +6,7 @@ All texts and vectors here are made up for the tests.
 import collections
 import hashlib
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clipscope.llm import byte_bpe, token_alignment
 from clipscope.llm.hard_negatives import mine_hard_negatives, strassen
+from clipscope.llm.token_files import LibraryIds
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
@@ -144,3 +146,20 @@ def test_hard_negatives_agree_with_brute_force(spark, scratch):
 def test_no_vectors_give_no_negatives(spark, scratch):
     none = spark.createDataFrame([], "vec_id long, label int, embedding array<float>")
     assert mine_hard_negatives(none, F.col("vec_id") % 10 == 0, scratch).count() == 0
+
+
+def test_the_library_gets_each_distinct_word_once_and_whole_texts_keep_its_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(FOLDER, "word_bpe_49k.json")
+    encoder, given = LibraryIds(Path(path).read_text(encoding="utf-8")), []
+    encode_words = encoder._words._encode
+    encoder._words._encode = lambda words: given.extend(words) or encode_words(words)
+    texts = ["Harbour, harbour. (HARBOUR) harbour's", "harbour\u00a0harbour!'s", None, "", " \n"]
+    # made up for this test: special tokens, separators, letters with long lower-case forms, unknown characters
+    texts += ["a<|endoftext|>b", "x\x1cy\x85z", "\u0130\u03a3 cafe\u0301 12\u00bd", "\U0001f600\u4e2d\u6587 \u0378"]
+    rows = encoder.encode(texts) + encoder.encode(texts[:2])
+    assert given.count("harbour") == 1 and len(given) == len(set(given))
+    library = Tokenizer.from_file(path)
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts + texts[:2]]
+    assert [np.frombuffer(r, "<i4").tolist() for r in rows] == expected
